@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kestrel.operators import raster
+from kestrel.operators import palette, raster
 from kestrel.session import job_dir, write_table
 from kestrel.sources import images as src
 
@@ -72,6 +72,19 @@ def palette_stride_seeds(spark: SparkSession, data_dir: str, k: int = raster.PAL
                         chans[0].alias("r"), chans[1].alias("g"), chans[2].alias("b"))
 
 
+def image_color_quantize(spark: SparkSession, data_dir: str, k: int = raster.PALETTE_SIZE,
+                         out: str | None = None) -> DataFrame:
+    """Whole palette job: decode (quarantining truncated frames), fit a k-colour palette
+    per image from density seeds until the centroids stop moving, repaint every pixel
+    and write the repainted table."""
+    out = out or job_dir(spark, "image_color_quantize")
+    decoded = write_table(src.decode_frames(_frames(spark, data_dir)), f"{out}/decoded", partition_by=["kind"])
+    pixels = decoded.where(F.col("kind") == "pixel").select(*src.PIXEL_COLUMNS)
+    seeds = write_table(palette.density_seeds(pixels, k), f"{out}/seeds")
+    fitted = write_table(palette.fit_palettes(pixels, seeds), f"{out}/palettes")
+    return write_table(palette.repaint(pixels, fitted), f"{out}/repainted")
+
+
 # DuckDB reference queries over ``image_frames``; bytes are read from the hex text.
 _PIXELS_SQL = """
 frames AS (

@@ -49,3 +49,49 @@ def test_jobs_match_duckdb(spark, sf001):
     for name in ["decode_image_pixels", "pack_pixels", "image_box_blur", "pixel_nearest_lattice_color",
                  "lattice_palette_snr", "palette_update_step", "palette_stride_seeds"]:
         assert_same(getattr(images, name)(spark, sf001), getattr(images, name.upper() + "_SQL"), sf001, digits=6)
+
+
+def _brute_quantize(pix, k=32, eta=0.001):
+    """Straight transcription of the palette rules for one image (pixels in x-then-y order)."""
+    pts = [(r / 256, g / 256, b / 256) for _, _, r, g, b in sorted(pix)]
+    n = len(pts)
+    cands = []
+    for R in range(0, 256, 32):
+        for G in range(0, 256, 32):
+            for B in range(0, 256, 32):
+                inside = [p for p in pts if R / 255 <= p[0] <= (R + 32) / 255 and G / 255 <= p[1] <= (G + 32) / 255
+                          and B / 255 <= p[2] <= (B + 32) / 255]
+                m = len(inside)
+                c = 3 * k * m // n
+                if c >= 1:
+                    cands += [inside[j * (m // c)] for j in range(c)]
+    means = [cands[i * len(cands) // k] for i in range(k)]
+    while True:
+        groups = {}
+        for p in pts:
+            best = min(range(k), key=lambda i: (sum((a - b) ** 2 for a, b in zip(p, means[i])), i))
+            groups.setdefault(best, []).append(p)
+        new = [tuple(sum(v) / len(groups[i]) for v in zip(*groups[i])) if i in groups else means[i] for i in range(k)]
+        moves = [sum((a - b) ** 2 for a, b in zip(o, m)) for o, m in zip(means, new)]
+        means = new
+        if all(mv < eta for mv in moves):
+            break
+    out = {}
+    for x, y, r, g, b in pix:
+        p = (r / 256, g / 256, b / 256)
+        best = min(range(k), key=lambda i: (sum((a - c) ** 2 for a, c in zip(p, means[i])), i))
+        out[(x, y)] = tuple(min(255, int(256 * v)) for v in means[best])
+    return out
+
+
+def test_quantize_matches_brute_force(spark):
+    import random
+    from kestrel.operators import palette
+    rnd = random.Random(5)
+    pix = [(x, y, rnd.randrange(256), rnd.randrange(0, 256, 17), (x * 40) % 256) for x in range(12) for y in range(9)]
+    df = spark.createDataFrame([(1, x, y, r, g, b, 255) for x, y, r, g, b in pix],
+                               "image_id long, x int, y int, r int, g int, b int, a int")
+    seeds = palette.density_seeds(df)
+    fitted = palette.fit_palettes(df, seeds)
+    got = {(r.x, r.y): (r.r, r.g, r.b) for r in palette.repaint(df, fitted).collect()}
+    assert got == _brute_quantize(pix)
