@@ -26,14 +26,15 @@ def running_max(df: DataFrame, key: str, order_col: str, value: Column, out_col:
     Rows where ``value`` is null contribute nothing (the result may be null
     until a first value appears).
     """
-    parted = df.withColumn("_v", value).withColumn("_chunk", _chunk(order_col, chunk)) \
-        .repartition(key, "_chunk")
-    within = Window.partitionBy(key, "_chunk").orderBy(order_col) \
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    scanned = parted.withColumn("_run", F.max("_v").over(within))
-    chunk_max = scanned.groupBy(key, "_chunk").agg(F.max("_v").alias("_cmax"))
+    base = df.withColumn("_v", value).withColumn("_chunk", _chunk(order_col, chunk))
+    # chunk maxima straight from the input: combined map-side, so only one row per
+    # (key, chunk) and task is shuffled for them
+    chunk_max = base.groupBy(key, "_chunk").agg(F.max("_v").alias("_cmax"))
     earlier = Window.partitionBy(key).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
     carry = chunk_max.select(key, "_chunk", F.max("_cmax").over(earlier).alias("_carry"))
+    within = Window.partitionBy(key, "_chunk").orderBy(order_col) \
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    scanned = base.repartition(key, "_chunk").withColumn("_run", F.max("_v").over(within))
     joined = scanned.join(carry, [key, "_chunk"])
     both = F.when(F.col("_carry").isNull(), F.col("_run")) \
         .when(F.col("_run").isNull(), F.col("_carry")) \

@@ -6,12 +6,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from kestrel.operators import spatial
+from kestrel.session import materialize
 
 
 def _bodies(spark: SparkSession, data_dir: str) -> DataFrame:
     return spatial.distinct_points(spark.read.parquet(f"{data_dir}/bodies.parquet"))
 
 
+def _bodies_for_two_passes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct bodies written once, since the system statistics and the per-body pass
+    both read them (the input is then scanned and deduplicated a single time)."""
+    return materialize(_bodies(spark, data_dir))
+
+
 def system_bounding_box(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extremes, width, height, centre and enclosing-square side of every system."""
     return spatial.bounding_boxes(_bodies(spark, data_dir))
@@ -19,20 +26,20 @@ def system_bounding_box(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def body_grid_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every body's cell in the 8 x 8 grid over its system's bounding square."""
-    bodies = _bodies(spark, data_dir)
+    bodies = _bodies_for_two_passes(spark, data_dir)
     cells = spatial.grid_cells(bodies, spatial.group_stats(bodies))
     return cells.select("system_id", "body_id", "cell_x", "cell_y")
 
 
 def system_spatial_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, mass and centre of mass of every non-empty quadtree cell, levels 0 to 3."""
-    bodies = _bodies(spark, data_dir)
+    bodies = _bodies_for_two_passes(spark, data_dir)
     return spatial.spatial_rollup(bodies, spatial.group_stats(bodies))
 
 
 def escaping_bodies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bodies to drop as outliers: border cell, far from the centre, receding fast."""
-    bodies = _bodies(spark, data_dir)
+    bodies = _bodies_for_two_passes(spark, data_dir)
     return spatial.escaping_points(bodies, spatial.group_stats(bodies))
 
 

@@ -39,8 +39,12 @@ def parse_postings(spark: SparkSession, data_dir: str, out: str | None = None) -
 
 
 def question_answer_threads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every (question, answer) pair; identical lines count once."""
-    return threads.join_threads(_distinct_postings(spark, data_dir))
+    """Every (question, answer) pair; identical lines count once.
+
+    The deduplicated postings are written once and both sides of the join read
+    them, instead of parsing and deduplicating the dump twice.
+    """
+    return threads.join_threads(materialize(_distinct_postings(spark, data_dir)))
 
 
 def question_best_scores(spark: SparkSession, data_dir: str) -> DataFrame:
