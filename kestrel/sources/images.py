@@ -73,7 +73,10 @@ def frame_rows(frames: DataFrame) -> DataFrame:
 
 def decode_frames(frames: DataFrame, spread: bool = True) -> DataFrame:
     """``kind, image_id, x, y, r, g, b, a, reason``: pixels of valid frames
-    (``kind = 'pixel'``) and one ``'quarantine'`` row per invalid frame."""
+    (``kind = 'pixel'``) and one ``'quarantine'`` row per invalid frame (x = y = -1).
+
+    The rows leave hash-partitioned by ``(image_id, y)``, which a following
+    per-row window (such as the horizontal blur pass) reuses without a shuffle."""
     rows = frame_rows(frames)
     if spread:
         rows = rows.repartition("image_id", "y")
@@ -85,8 +88,8 @@ def decode_frames(frames: DataFrame, spread: bool = True) -> DataFrame:
     return px.select(
         F.when(ok, "pixel").otherwise("quarantine").alias("kind"),
         "image_id",
-        F.when(ok, F.col("x")).cast("int").alias("x"),
-        F.when(ok, F.col("y")).cast("int").alias("y"),
+        F.col("x").cast("int").alias("x"),
+        "y",
         *[F.when(ok, c).alias(c_name) for c, c_name in zip(_channels(F.col("hex_row"), base, F.col("n_channels")),
                                                               ["r", "g", "b", "a"])],
         "reason",
