@@ -36,6 +36,21 @@ def grid_edges(cells: DataFrame, moves=UNIT_MOVES) -> DataFrame:
         .select("level_id", "src_row", "src_col", "label", "dst_row", "dst_col")
 
 
+def expand_frontier(frontier: DataFrame, edges: DataFrame, visited: DataFrame) -> DataFrame:
+    """One hop of a level-synchronous search as Spark joins.
+
+    ``frontier`` holds ``level_id, row, col, path`` (labels so far), ``edges`` the
+    move graph and ``visited`` the ``level_id, row, col`` already reached.  Returns
+    the newly reached cells, each with its smallest extended path.
+    """
+    stepped = frontier.join(
+        edges.withColumnRenamed("src_row", "row").withColumnRenamed("src_col", "col"), ["level_id", "row", "col"]
+    ).select("level_id", F.col("dst_row").alias("row"), F.col("dst_col").alias("col"),
+             F.concat("path", F.array("label")).alias("path"))
+    fresh = stepped.join(visited, ["level_id", "row", "col"], "left_anti")
+    return fresh.groupBy("level_id", "row", "col").agg(F.min("path").alias("path"))
+
+
 def _bfs(open_set: set, start: tuple) -> dict:
     dist = {start: 0}
     queue = deque([start])

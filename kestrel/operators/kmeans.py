@@ -122,5 +122,8 @@ def uniform_sample(df: DataFrame, id_col: str, k: int, seed: int) -> DataFrame:
 
 
 def cache_points(points: DataFrame) -> DataFrame:
-    """Materialize the loop input once so rounds do not recompute its lineage."""
-    return materialize(points)
+    """Checkpoint the loop input (lineage cut, survives lost executors) and keep it in
+    memory for the rounds; a lost cached block is re-read from the checkpoint."""
+    kept = materialize(points).cache()
+    kept.count()
+    return kept

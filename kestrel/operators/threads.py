@@ -42,26 +42,15 @@ def join_threads(postings: DataFrame) -> DataFrame:
 def best_scores(postings: DataFrame, floor: int = 0) -> DataFrame:
     """``question_id, tag, n_answers, best_score`` for every answered question.
 
-    ``best_score`` is the top answer score, never below ``floor``.  Questions and
-    answers meet in one aggregation keyed by question id (answers by their
-    parent), so the postings are read once and a question with millions of
-    answers is combined map-side.  Distinct question postings that share an id
-    each get a row.
+    ``best_score`` is the top answer score, never below ``floor``.  Answers are
+    aggregated per parent first (combined map-side), so a question with millions
+    of answers meets its question row as a single pre-aggregated row.
     """
-    is_q = F.col("posting_type") == QUESTION
-    is_a = (F.col("posting_type") == ANSWER) & F.col("parent_id").isNotNull()
-    keyed = postings.where(is_q | is_a).select(
-        F.when(is_q, F.col("id")).otherwise(F.col("parent_id")).alias("question_id"),
-        is_q.alias("is_q"), "score",
-        F.when(is_q, F.struct("accepted_answer", "parent_id", "score", "tag")).alias("q"))
-    per_id = keyed.groupBy("question_id").agg(
-        F.count_if(~F.col("is_q")).alias("n_answers"),
-        F.max(F.when(~F.col("is_q"), F.col("score"))).alias("top"),
-        # question postings sharing one id: a handful at most
-        F.collect_set("q").alias("qs"))
-    answered = per_id.where(F.col("n_answers") > 0)
-    return answered.select("question_id", F.explode("qs").alias("q"), "n_answers", "top").select(
-        "question_id", F.col("q.tag").alias("tag"), F.col("n_answers").cast("long").alias("n_answers"),
+    per_parent = answers(postings).groupBy("parent_id").agg(
+        F.count(F.lit(1)).alias("n_answers"), F.max("score").alias("top"))
+    q = questions(postings).select(F.col("id").alias("question_id"), "tag")
+    return q.join(per_parent.withColumnRenamed("parent_id", "question_id"), "question_id").select(
+        "question_id", "tag", "n_answers",
         F.greatest(F.col("top"), F.lit(floor)).cast("int").alias("best_score"))
 
 

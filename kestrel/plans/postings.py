@@ -48,8 +48,12 @@ def question_answer_threads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def question_best_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Best answer score (never below 0) and answer count of each answered question."""
-    return threads.best_scores(_distinct_postings(spark, data_dir))
+    """Best answer score (never below 0) and answer count of each answered question.
+
+    Questions and per-parent answer aggregates both come from the deduplicated
+    postings, written once so the dump is parsed and deduplicated a single time.
+    """
+    return threads.best_scores(materialize(_distinct_postings(spark, data_dir)))
 
 
 def question_score_vectors(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -60,3 +60,10 @@ def test_global_rank_many_partitions(spark):
     df = spark.range(0, 5000).select((F.col("id") * 7919 % 5000).alias("v")).repartition(13)
     ranked = global_rank(df, [F.col("v").desc()]).collect()
     assert sorted((r.rank, r.v) for r in ranked) == [(i + 1, 4999 - i) for i in range(5000)]
+
+
+def test_list_members(spark):
+    from kestrel.operators.keyed import list_members
+    df = spark.createDataFrame([(1, 13), (1, 0), (1, 5), (1, 5), (2, 7)], "k long, h int")
+    got = {r.k: r.members for r in list_members(df, ["k"], "h").collect()}
+    assert got == {1: "{0,5,13}", 2: "{7}"}

@@ -46,3 +46,22 @@ def test_bfs_consistent_with_edges(spark, sf001):
 def test_jobs_match_duckdb(spark, sf001):
     assert_same(levels.parse_level_cells(spark, sf001), levels.PARSE_LEVEL_CELLS_SQL, sf001)
     assert_same(levels.level_grid_edges(spark, sf001), levels.LEVEL_GRID_EDGES_SQL, sf001)
+
+
+def test_expand_frontier_matches_search(spark):
+    from pyspark.sql import functions as F
+    cells = src.level_cells(_rows(spark, {1: ["Sooo", "-o-o", "oooT"]}))
+    edges = graph.grid_edges(cells)
+    frontier = spark.createDataFrame([(1, 0, 0)], "level_id long, row int, col int") \
+        .withColumn("path", F.array().cast("array<string>"))
+    visited = frontier.select("level_id", "row", "col")
+    hops = {}
+    depth = 0
+    while not frontier.isEmpty():
+        for r in frontier.collect():
+            hops[(r.row, r.col)] = depth
+        frontier = graph.expand_frontier(frontier, edges, visited).cache()
+        visited = visited.unionByName(frontier.select("level_id", "row", "col")).cache()
+        depth += 1
+    bfs = {(r.row, r.col): r.hops for r in graph.bfs_distances(cells).collect()}
+    assert hops == bfs

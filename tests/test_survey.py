@@ -45,3 +45,16 @@ def test_jobs_match_duckdb(spark, sf001):
     fams = {r.column_name: r.family for r in survey.survey_column_families(spark, sf001).collect()}
     assert fams["t180101"] == "primaryNeeds" and fams["t180501"] == "work" and fams["t180201"] == "other"
     assert "t500101" not in fams and "tucaseid" not in fams
+
+
+def test_read_wide_csv(spark, tmp_path):
+    path = tmp_path / "survey.csv"
+    path.write_text("tucaseid,telfs,tesex,teage,t010101,t050101\n1,1,1,30,60,120\n2,5,2,70,0,0\n")
+    df = src.read_wide_csv(spark, str(path))
+    assert [f.dataType.simpleString() for f in df.schema.fields] == ["string"] + ["double"] * 5
+    rows = cohorts.respondent_summary(df).collect()
+    assert [(r.tucaseid, r.primaryNeeds, r.work) for r in rows] == [("1", 1.0, 2.0)]
+    bad = tmp_path / "bad.csv"
+    bad.write_text("tucaseid,telfs\n1,abc\n")
+    with pytest.raises(Exception):
+        src.read_wide_csv(spark, str(bad)).collect()
