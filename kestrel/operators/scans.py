@@ -77,16 +77,21 @@ def bracket_summary(text: Column, open_ch: str = "(", close_ch: str = ")") -> Co
 
 
 def nesting_balance(events: DataFrame, key: str | None, order_col: str, summary: Column,
-                    chunk: int = DEFAULT_CHUNK) -> DataFrame:
+                    chunk: int = DEFAULT_CHUNK, copies_of: str | None = None) -> DataFrame:
     """Combine per-row ``struct(net, low, n_open, n_close)`` in ``order_col`` order per key.
 
     Returns ``[key,] n_open, n_close, final_depth, min_depth, balanced``; the
     minimum counts the start (depth 0).  Pass ``key=None`` for one sequence.
+    Rows sharing ``copies_of`` are exact copies and count once; they are removed
+    inside the same shuffle that groups the chunks.
     """
     k = key or "_all"
+    extra = [copies_of] if copies_of else []
     rows = events.select(
-        (F.col(key) if key else F.lit(0)).alias(k), order_col, summary.alias("_s"),
+        (F.col(key) if key else F.lit(0)).alias(k), order_col, *extra, summary.alias("_s"),
         _chunk(order_col, chunk).alias("_chunk")).repartition(k, "_chunk")
+    if copies_of:
+        rows = rows.dropDuplicates([k, "_chunk", copies_of])
     before = Window.partitionBy(k, "_chunk").orderBy(order_col) \
         .rowsBetween(Window.unboundedPreceding, -1)
     inner = rows.withColumn("_pre", F.coalesce(F.sum("_s.net").over(before), F.lit(0)))

@@ -63,21 +63,21 @@ def sheet_active_hours(spark: SparkSession, data_dir: str) -> DataFrame:
                             F.concat(F.lit("{"), F.array_join("_hours", ","), F.lit("}")).alias("hours"))
 
 
-def _distinct_edits(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _updates(spark, data_dir).dropDuplicates(["update_id"])
-
-
 def sheet_bracket_balance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per sheet: final and lowest depth of the brackets typed across its edits in seq order."""
-    edits = _distinct_edits(spark, data_dir)
-    out = scans.nesting_balance(edits, "sheet_id", "seq", scans.bracket_summary(F.col("text")))
+    """Per sheet: final and lowest depth of the brackets typed across its edits in seq order.
+
+    Redelivered edits (same update_id) count once.
+    """
+    edits = _updates(spark, data_dir)
+    out = scans.nesting_balance(edits, "sheet_id", "seq", scans.bracket_summary(F.col("text")),
+                                copies_of="update_id")
     return out.select("sheet_id", "final_depth", "min_depth", "balanced")
 
 
 def global_bracket_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bracket nesting of the whole edit log read as one sequence in seq order."""
-    edits = _distinct_edits(spark, data_dir)
-    out = scans.nesting_balance(edits, None, "seq", scans.bracket_summary(F.col("text")))
+    edits = _updates(spark, data_dir)
+    out = scans.nesting_balance(edits, None, "seq", scans.bracket_summary(F.col("text")), copies_of="update_id")
     return out.select("n_open", "n_close", "final_depth", "min_depth", "balanced")
 
 
