@@ -6,8 +6,8 @@ exactly ``height * width * n_channels`` bytes; other frames are quarantined.
 
 Frames are first cut into image rows (each carrying only its own bytes) and
 spread over partitions by ``(image_id, y)``, so one very large frame is decoded
-by many tasks instead of one.  Bytes are read with ``hex`` and ``conv``; no
-Python runs per pixel.
+by many tasks instead of one.  Bytes are read with binary ``substring``, ``hex``
+and ``conv``; no Python runs per pixel.
 """
 
 from __future__ import annotations
@@ -41,21 +41,25 @@ def frame_reason() -> Column:
     )
 
 
-def byte_at(hex_text: Column, index: Column) -> Column:
-    """Unsigned byte number ``index`` (0-based) of a hex-encoded byte string."""
-    return F.conv(F.substring(hex_text, index * 2 + 1, 2), 16, 10).cast("int")
+def byte_at(data: Column, index: Column) -> Column:
+    """Unsigned byte number ``index`` (0-based) of a binary value.
 
+    Binary ``substring`` addresses bytes directly, so each lookup is constant time
+    however long the row is.
+    """
+    return F.conv(F.hex(F.substring(data, index + 1, 1)), 16, 10).cast("int")
 
-def _channels(hex_text: Column, base: Column, n: Column) -> list[Column]:
-    blue = byte_at(hex_text, base)
-    green = F.when(n >= 3, byte_at(hex_text, base + 1)).otherwise(blue)
-    red = F.when(n >= 3, byte_at(hex_text, base + 2)).otherwise(blue)
-    alpha = F.when(n == 4, byte_at(hex_text, base + 3)).otherwise(F.lit(255))
+
+def _channels(data: Column, base: Column, n: Column) -> list[Column]:
+    blue = byte_at(data, base)
+    green = F.when(n >= 3, byte_at(data, base + 1)).otherwise(blue)
+    red = F.when(n >= 3, byte_at(data, base + 2)).otherwise(blue)
+    alpha = F.when(n == 4, byte_at(data, base + 3)).otherwise(F.lit(255))
     return [red, green, blue, alpha]
 
 
 def frame_rows(frames: DataFrame) -> DataFrame:
-    """One row per image row of each valid frame (with its own hex bytes), plus one
+    """One row per image row of each valid frame (with its own bytes), plus one
     row per invalid frame carrying the reason."""
     reason = frame_reason()
     rows = F.when(reason.isNull() & (F.col("height") > 0),
@@ -66,8 +70,8 @@ def frame_rows(frames: DataFrame) -> DataFrame:
     row_len = F.col("width") * F.col("n_channels")
     return exploded.select(
         "image_id", "width", "n_channels", "reason", "y",
-        F.when(F.col("reason").isNull(), F.hex(F.substring("data", F.col("y") * row_len + 1, row_len)))
-        .alias("hex_row"),
+        F.when(F.col("reason").isNull(), F.substring("data", F.col("y") * row_len + 1, row_len))
+        .alias("row_bytes"),
     )
 
 
@@ -82,7 +86,7 @@ def decode_frames(frames: DataFrame, spread: bool = True) -> DataFrame:
         rows = rows.repartition("image_id", "y")
     xs = F.when(F.col("reason").isNull() & (F.col("width") > 0), F.sequence(F.lit(0), F.col("width") - 1)) \
         .otherwise(F.when(F.col("reason").isNotNull(), F.array(F.lit(-1))).otherwise(F.array().cast("array<int>")))
-    px = rows.select("image_id", "y", "n_channels", "hex_row", "reason", F.explode(xs).alias("x"))
+    px = rows.select("image_id", "y", "n_channels", "row_bytes", "reason", F.explode(xs).alias("x"))
     base = F.col("x") * F.col("n_channels")
     ok = F.col("reason").isNull()
     return px.select(
@@ -90,7 +94,7 @@ def decode_frames(frames: DataFrame, spread: bool = True) -> DataFrame:
         "image_id",
         F.col("x").cast("int").alias("x"),
         "y",
-        *[F.when(ok, c).alias(c_name) for c, c_name in zip(_channels(F.col("hex_row"), base, F.col("n_channels")),
+        *[F.when(ok, c).alias(c_name) for c, c_name in zip(_channels(F.col("row_bytes"), base, F.col("n_channels")),
                                                               ["r", "g", "b", "a"])],
         "reason",
     )
@@ -108,5 +112,4 @@ def valid_frames(frames: DataFrame) -> DataFrame:
 
 def pixel_at(data: Column, width: Column, n_channels: Column, x: Column, y: Column) -> list[Column]:
     """``r, g, b, a`` of pixel (x, y) read straight from a frame's bytes."""
-    start = (y * width + x) * n_channels + 1
-    return _channels(F.hex(F.substring(data, start, n_channels)), F.lit(0), n_channels)
+    return _channels(data, (y * width + x) * n_channels, n_channels)
