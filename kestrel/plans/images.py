@@ -90,21 +90,22 @@ _PIXELS_SQL = """
 frames AS (
   SELECT image_id, width, height, n_channels, hex(data) AS hx FROM image_frames
   WHERE n_channels IN (1, 3, 4) AND octet_length(data) = height * width * n_channels
-), px AS (
-  SELECT image_id, width, height, n_channels, hx, unnest(range(height * width)) AS i FROM frames
 ), bytes AS (
-  SELECT image_id, width, height, (i % width)::INTEGER AS x, (i // width)::INTEGER AS y, n_channels,
-    ('0x' || substr(hx, (i * n_channels) * 2 + 1, 2))::INTEGER AS c0,
-    CASE WHEN n_channels >= 3 THEN ('0x' || substr(hx, (i * n_channels + 1) * 2 + 1, 2))::INTEGER END AS c1,
-    CASE WHEN n_channels >= 3 THEN ('0x' || substr(hx, (i * n_channels + 2) * 2 + 1, 2))::INTEGER END AS c2,
-    CASE WHEN n_channels = 4 THEN ('0x' || substr(hx, (i * n_channels + 3) * 2 + 1, 2))::INTEGER END AS c3
-  FROM px
-), pixels AS (
-  SELECT image_id, width, height, x, y,
-    CASE WHEN n_channels = 1 THEN c0 ELSE c2 END AS r,
-    CASE WHEN n_channels = 1 THEN c0 ELSE c1 END AS g,
-    c0 AS b, coalesce(c3, 255) AS a
+  SELECT image_id, width, height, n_channels,
+         unnest(regexp_extract_all(hx, '..')) AS h, unnest(range(height * width * n_channels)) AS pos
+  FROM frames
+), px AS (
+  SELECT image_id, width, height, n_channels, pos // n_channels AS i, pos % n_channels AS ch,
+         ('0x' || h)::INTEGER AS v
   FROM bytes
+), pixels AS (
+  SELECT image_id, any_value(width) AS width, any_value(height) AS height,
+    (i % any_value(width))::INTEGER AS x, (i // any_value(width))::INTEGER AS y,
+    max(CASE WHEN (n_channels = 1 AND ch = 0) OR ch = 2 THEN v END) AS r,
+    max(CASE WHEN (n_channels = 1 AND ch = 0) OR ch = 1 THEN v END) AS g,
+    max(CASE WHEN ch = 0 THEN v END) AS b,
+    coalesce(max(CASE WHEN ch = 3 THEN v END), 255) AS a
+  FROM px GROUP BY image_id, i, n_channels
 ), palette(idx, pr, pg, pb) AS (
   VALUES (0, 0, 0, 0), (1, 0, 0, 128), (2, 0, 64, 0), (3, 0, 64, 128), (4, 0, 128, 0), (5, 0, 128, 128), (6, 0, 192, 0), (7, 0, 192, 128), (8, 64, 0, 0), (9, 64, 0, 128), (10, 64, 64, 0), (11, 64, 64, 128), (12, 64, 128, 0), (13, 64, 128, 128), (14, 64, 192, 0), (15, 64, 192, 128), (16, 128, 0, 0), (17, 128, 0, 128), (18, 128, 64, 0), (19, 128, 64, 128), (20, 128, 128, 0), (21, 128, 128, 128), (22, 128, 192, 0), (23, 128, 192, 128), (24, 192, 0, 0), (25, 192, 0, 128), (26, 192, 64, 0), (27, 192, 64, 128), (28, 192, 128, 0), (29, 192, 128, 128), (30, 192, 192, 0), (31, 192, 192, 128)
 )"""
