@@ -4,7 +4,6 @@ respondent summaries and cohort averages."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from kestrel.operators import cohorts
 from kestrel.session import job_dir, write_table

@@ -1,4 +1,3 @@
-from pyspark.sql import functions as F
 
 from kestrel.operators import kmeans, threads
 from kestrel.plans import postings
