@@ -114,7 +114,7 @@ def article_prefix_code_per_article(spark: SparkSession, data_dir: str, out: str
     return write_table(result, f"{out}/sizes")
 
 
-# DuckDB reference queries over the raw ``wiki_lines`` table.
+# The same results as DuckDB SQL, used to check the jobs; queries over the raw ``wiki_lines`` table.
 _VALID_ARTICLES_SQL = """
 pages AS (
   SELECT line, strpos(substr(line, 15), '</title><text>') AS p FROM wiki_lines

@@ -43,7 +43,7 @@ def escaping_bodies(spark: SparkSession, data_dir: str) -> DataFrame:
     return spatial.escaping_points(bodies, spatial.group_stats(bodies))
 
 
-# DuckDB reference queries over ``bodies``.
+# The same results as DuckDB SQL, used to check the jobs; queries over ``bodies``.
 _STATS_SQL = """
 b AS (SELECT DISTINCT * FROM bodies),
 s AS (

@@ -85,7 +85,7 @@ def image_color_quantize(spark: SparkSession, data_dir: str, k: int = raster.PAL
     return write_table(palette.repaint(pixels, fitted), f"{out}/repainted")
 
 
-# DuckDB reference queries over ``image_frames``; bytes are read from the hex text.
+# The same results as DuckDB SQL, used to check the jobs; queries over ``image_frames``; bytes are read from the hex text.
 _PIXELS_SQL = """
 frames AS (
   SELECT image_id, width, height, n_channels, hex(data) AS hx FROM image_frames

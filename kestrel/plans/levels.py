@@ -33,7 +33,7 @@ def level_shortest_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     return graph.shortest_paths(_cells(spark, data_dir))
 
 
-# DuckDB reference queries over ``level_rows``.
+# The same results as DuckDB SQL, used to check the jobs; queries over ``level_rows``.
 _CELLS_SQL = """
 lines AS (SELECT DISTINCT level_id, row_no, line FROM level_rows),
 sizes AS (SELECT level_id, max(row_no) + 1 AS height, max(length(line)) AS width FROM lines GROUP BY level_id),

@@ -197,7 +197,7 @@ def question_cluster_report(spark: SparkSession, data_dir: str, k: int = KMEANS_
     return write_table(report, f"{out}/report")
 
 
-# DuckDB reference queries over the raw ``posting_lines`` table.
+# The same results as DuckDB SQL, used to check the jobs; queries over the raw ``posting_lines`` table.
 _POSTINGS_SQL = r"""
 fields AS (
   SELECT string_split(line, ',') AS f FROM posting_lines

@@ -100,7 +100,7 @@ def lowest_points_per_profile(spark: SparkSession, data_dir: str, k: int = 5) ->
     return low.select("profile_id", "rank", "pos", "height")
 
 
-# DuckDB reference queries.
+# The same results as DuckDB SQL, used to check the jobs; queries.
 SHEETS_UNION_SQL = """
 SELECT DISTINCT sheet_id FROM signal_updates WHERE name IN ('a', 'b')
 """

@@ -38,7 +38,7 @@ def survey_cohort_averages(spark: SparkSession, data_dir: str, out: str | None =
     return written.orderBy("working", "sex", "age")
 
 
-# DuckDB reference queries over ``time_diary``; the family sums list the table's
+# The same results as DuckDB SQL, used to check the jobs; queries over ``time_diary``; the family sums list the table's
 # activity columns as the prefix rules classify them.
 _RESPONDENTS_SQL = """
 respondents AS (

@@ -172,7 +172,7 @@ def stream_changed_values(spark: SparkSession, data_dir: str, out: str | None =
     return spark.read.schema(CHANGE_SCHEMA).parquet(f"{out}/sink")
 
 
-# DuckDB reference queries for the final result of each stream over the whole table.
+# The same results as DuckDB SQL, used to check the jobs; queries for the final result of each stream over the whole table.
 STREAM_DRAFT_LENGTH_BUDGET_SQL = """
 SELECT update_id, sheet_id, seq, (140 - length(text))::INTEGER AS remaining,
        CASE WHEN 140 - length(text) >= 15 THEN 'green'
