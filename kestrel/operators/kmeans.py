@@ -29,14 +29,26 @@ def squared_distance(a: Sequence[Column], b: Sequence[Column]) -> Column:
 
 
 def nearest(features: Sequence[str], centroids: Sequence[Centroid]) -> Column:
-    """``struct(dist2, cluster_id)`` of the nearest centroid; ties go to the lowest index."""
-    cols = [F.col(c) for c in features]
-    candidates = [
-        F.struct(squared_distance(cols, [F.lit(float(v)) for v in c]).alias("dist2"),
-                 F.lit(i).alias("cluster_id"))
+    """``struct(dist2, cluster_id)`` of the nearest centroid; ties go to the lowest index.
+
+    The centroids travel as one constant array and the distance is a lambda over
+    it, so the expression keeps the same shape from round to round and is not
+    re-compiled when the centroid values change.
+    """
+    cents = F.array(*[
+        F.struct(F.lit(i).alias("i"), *[F.lit(float(v)).alias(f"c{j}") for j, v in enumerate(c)])
         for i, c in enumerate(centroids)
-    ]
-    return F.least(*candidates) if len(candidates) > 1 else candidates[0]
+    ])
+    cols = [F.col(c).cast("double") for c in features]
+
+    def candidate(c: Column) -> Column:
+        total = None
+        for j, x in enumerate(cols):
+            d = x - c[f"c{j}"]
+            total = d * d if total is None else total + d * d
+        return F.struct(total.alias("dist2"), c["i"].alias("cluster_id"))
+
+    return F.array_min(F.transform(cents, candidate))
 
 
 def weighted_points(points: DataFrame, features: Sequence[str], weight: str | None = None) -> DataFrame:
