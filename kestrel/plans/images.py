@@ -81,6 +81,9 @@ def image_color_quantize(spark: SparkSession, data_dir: str, k: int = raster.PAL
     decoded = write_table(src.decode_frames(_frames(spark, data_dir)), f"{out}/decoded", partition_by=["kind"])
     pixels = decoded.where(F.col("kind") == "pixel").select(*src.PIXEL_COLUMNS)
     seeds = write_table(palette.density_seeds(pixels, k), f"{out}/seeds")
+    # images whose colour cells yield no seed candidate cannot be fitted: set them aside
+    unfit = pixels.select("image_id").distinct().join(seeds.select("image_id").distinct(), "image_id", "left_anti")
+    write_table(unfit.withColumn("reason", F.lit("no density seed candidates")), f"{out}/unfit")
     fitted = write_table(palette.fit_palettes(pixels, seeds), f"{out}/palettes")
     return write_table(palette.repaint(pixels, fitted), f"{out}/repainted")
 
