@@ -9,12 +9,19 @@ all levels are searched in parallel.
 
 from __future__ import annotations
 
+import sys
+
 from collections import deque
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# Functions of this module run inside Python workers (grouped maps); ship them by
+# value so executors need no installed copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # The four unit moves: label, row change, column change.
 UNIT_MOVES = [("Left", 0, -1), ("Right", 0, 1), ("Up", -1, 0), ("Down", 1, 0)]
 

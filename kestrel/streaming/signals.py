@@ -15,9 +15,12 @@ gives the same final result on the whole table, used to check the stream.
 
 from __future__ import annotations
 
+import sys
+
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
@@ -25,6 +28,10 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from kestrel.functions import text as textfn
 from kestrel.session import job_dir
 
+# Functions of this module run inside Python workers (grouped maps); ship them by
+# value so executors need no installed copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 UPDATE_SCHEMA = ("update_id long, sheet_id long, name string, ts timestamp, seq long, "
                  "value double, text string")
 DRAFT_NAME = "tweet"
