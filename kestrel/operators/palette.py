@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from kestrel.functions.vectors import smallest, squared_distance
 from kestrel.session import materialize
 
 PALETTE_SIZE = 32
@@ -67,11 +68,17 @@ def density_seeds(pixels: DataFrame, k: int = PALETTE_SIZE) -> DataFrame:
         "image_id", F.col("palette_index").cast("int").alias("palette_index"), "r", "g", "b")
 
 
-def _nearest_in_array(centroids: Column) -> Column:
-    fr, fg, fb = (F.col(c) / F.lit(256.0) for c in ("r", "g", "b"))
-    return F.array_min(F.transform(centroids, lambda c: F.struct(
-        ((fr - c["cr"]) * (fr - c["cr"]) + (fg - c["cg"]) * (fg - c["cg"]) + (fb - c["cb"]) * (fb - c["cb"]))
-        .alias("d"), c["idx"].alias("idx"))))["idx"]
+def _nearest_in_array(centroids: Column, k: int = PALETTE_SIZE) -> Column:
+    """Index (``idx`` field) of the nearest of an image's ``k`` centroids, lowest on ties.
+
+    The k distances are double expressions over the array slots, so the whole
+    search runs in generated code; it does not depend on the centroid values and
+    is compiled once per query, not once per round.
+    """
+    point = [F.col(c) / F.lit(256.0) for c in ("r", "g", "b")]
+    dists = [squared_distance(point, [centroids.getItem(i)[f] for f in ("cr", "cg", "cb")]) for i in range(k)]
+    _, slot = smallest(dists)
+    return centroids.getItem(slot)["idx"]
 
 
 def _as_arrays(cents: DataFrame) -> DataFrame:
@@ -79,39 +86,48 @@ def _as_arrays(cents: DataFrame) -> DataFrame:
     return cents.groupBy("image_id").agg(F.array_sort(F.collect_list(F.struct("idx", "cr", "cg", "cb"))).alias("cs"))
 
 
+def _move2(a: Column, b: Column) -> Column:
+    return (a["cr"] - b["cr"]) ** 2 + (a["cg"] - b["cg"]) ** 2 + (a["cb"] - b["cb"]) ** 2
+
+
 def fit_palettes(pixels: DataFrame, seeds: DataFrame, eta: float = PALETTE_ETA,
                  max_rounds: int = MAX_ROUNDS) -> DataFrame:
     """Per-image k-means from ``seeds`` until every centroid's squared move is below ``eta``.
 
-    Returns ``image_id, idx, cr, cg, cb`` (fractions), the centroids after the
-    converging round.
+    Returns ``image_id, cs``: the centroids after the converging round, as an
+    array of ``struct(idx, cr, cg, cb)`` (fractions) sorted by ``idx``.  The loop
+    state is one row per image still moving; an entry without pixels keeps its
+    colour.
     """
     points = materialize(pixels.groupBy("image_id", "r", "g", "b").agg(F.count(F.lit(1)).alias("w")))
-    cents = materialize(seeds.select("image_id", F.col("palette_index").alias("idx"),
-                                     (F.col("r") / 256.0).alias("cr"), (F.col("g") / 256.0).alias("cg"),
-                                     (F.col("b") / 256.0).alias("cb")))
+    state = materialize(_as_arrays(seeds.select(
+        "image_id", F.col("palette_index").alias("idx"), (F.col("r") / 256.0).alias("cr"),
+        (F.col("g") / 256.0).alias("cg"), (F.col("b") / 256.0).alias("cb"))))
     finished = []
     for _ in range(max_rounds):
-        arrays = _as_arrays(cents)
-        assigned = points.join(arrays, "image_id").select(
+        assigned = points.join(state, "image_id").select(
             "image_id", "w", "r", "g", "b", _nearest_in_array(F.col("cs")).alias("idx"))
         means = assigned.groupBy("image_id", "idx").agg(
-            (F.sum(F.col("w") * F.col("r") / 256.0) / F.sum("w")).alias("nr"),
-            (F.sum(F.col("w") * F.col("g") / 256.0) / F.sum("w")).alias("ng"),
-            (F.sum(F.col("w") * F.col("b") / 256.0) / F.sum("w")).alias("nb"))
-        moved = cents.join(means, ["image_id", "idx"], "left").select(
-            "image_id", "idx",
-            F.coalesce("nr", "cr").alias("cr"), F.coalesce("ng", "cg").alias("cg"), F.coalesce("nb", "cb").alias("cb"),
-            ((F.coalesce("nr", "cr") - F.col("cr")) ** 2 + (F.coalesce("ng", "cg") - F.col("cg")) ** 2
-             + (F.coalesce("nb", "cb") - F.col("cb")) ** 2).alias("move2"))
-        flagged = moved.withColumn("done", F.max("move2").over(Window.partitionBy("image_id")) < eta)
-        flagged = materialize(flagged)
-        finished.append(flagged.where("done").select("image_id", "idx", "cr", "cg", "cb"))
-        cents = flagged.where("NOT done").select("image_id", "idx", "cr", "cg", "cb")
-        if cents.isEmpty():
+            (F.sum(F.col("w") * F.col("r") / 256.0) / F.sum("w")).alias("cr"),
+            (F.sum(F.col("w") * F.col("g") / 256.0) / F.sum("w")).alias("cg"),
+            (F.sum(F.col("w") * F.col("b") / 256.0) / F.sum("w")).alias("cb"))
+        moved = means.groupBy("image_id").agg(F.collect_list(F.struct("idx", "cr", "cg", "cb")).alias("ms"))
+
+        def updated(c: Column) -> Column:
+            hit = F.filter(F.col("ms"), lambda m: m["idx"] == c["idx"])
+            return F.when(F.size(hit) > 0, hit[0]).otherwise(c)
+
+        step = state.join(moved, "image_id", "left").select(
+            "image_id", "cs", F.transform("cs", updated).alias("ns"))
+        step = materialize(step.select(
+            "image_id", F.col("ns").alias("cs"),
+            F.forall(F.arrays_zip("cs", "ns"), lambda z: _move2(z["cs"], z["ns"]) < eta).alias("done")))
+        finished.append(step.where("done").select("image_id", "cs"))
+        state = step.where("NOT done").select("image_id", "cs")
+        if state.isEmpty():
             break
     else:
-        finished.append(cents)
+        finished.append(state)
     result = finished[0]
     for part in finished[1:]:
         result = result.unionByName(part)
@@ -119,8 +135,11 @@ def fit_palettes(pixels: DataFrame, seeds: DataFrame, eta: float = PALETTE_ETA,
 
 
 def repaint(pixels: DataFrame, palettes: DataFrame) -> DataFrame:
-    """Every pixel replaced by its nearest palette colour (``min(255, trunc(256 c))``), alpha 255."""
-    joined = pixels.join(_as_arrays(palettes), "image_id")
+    """Every pixel replaced by its nearest palette colour (``min(255, trunc(256 c))``), alpha 255.
+
+    ``palettes`` holds ``image_id, cs`` as returned by ``fit_palettes``.
+    """
+    joined = pixels.join(palettes, "image_id")
     pick = joined.select("image_id", "x", "y", "cs", _nearest_in_array(F.col("cs")).alias("idx"))
     chosen = pick.select("image_id", "x", "y", F.get(F.col("cs"), F.col("idx")).alias("c"))
 

@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from kestrel.functions.vectors import smallest, squared_distance
+
 PALETTE_SIZE = 32
 BLUR_RADIUS = 3
 CHANNELS = ["r", "g", "b", "a"]
@@ -67,14 +69,9 @@ def fractions(cols=("r", "g", "b")) -> list[Column]:
 
 def nearest_colour(point: list[Column], palette: list[tuple[float, float, float]]) -> Column:
     """``struct(dist2, palette_index)`` of the nearest palette entry (lowest index on ties)."""
-    cands = []
-    for i, c in enumerate(palette):
-        d = None
-        for p, v in zip(point, c):
-            term = (p - F.lit(float(v))) * (p - F.lit(float(v)))
-            d = term if d is None else d + term
-        cands.append(F.struct(d.alias("dist2"), F.lit(i).alias("palette_index")))
-    return F.least(*cands)
+    dists = [squared_distance(point, [F.lit(float(v)) for v in c]) for c in palette]
+    low, index = smallest(dists)
+    return F.struct(low.alias("dist2"), index.alias("palette_index"))
 
 
 def lattice_fractions(k: int = PALETTE_SIZE) -> list[tuple[float, float, float]]:
