@@ -1,10 +1,4 @@
-"""Column functions on vectors: squared distances and the index of the smallest.
-
-Distances are plain double expressions and the minimum is a ``least`` over
-doubles, so everything stays in generated code with no per-row objects; the
-index is the first position equal to the minimum, i.e. the lowest index wins
-a tie.
-"""
+"""Column functions on vectors."""
 
 from __future__ import annotations
 
@@ -21,10 +15,3 @@ def squared_distance(a: Sequence[Column], b: Sequence[Column]) -> Column:
         d = x - y
         total = d * d if total is None else total + d * d
     return total
-
-
-def smallest(distances: Sequence[Column]) -> tuple[Column, Column]:
-    """``(minimum, index)`` over ``distances``; the lowest index wins a tie."""
-    low = F.least(*distances) if len(distances) > 1 else distances[0]
-    index = F.coalesce(*[F.when(d == low, F.lit(i)) for i, d in enumerate(distances)])
-    return low, index

@@ -16,7 +16,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kestrel.functions.vectors import smallest, squared_distance
 from kestrel.session import materialize
 
 PALETTE_SIZE = 32
@@ -69,16 +68,19 @@ def density_seeds(pixels: DataFrame, k: int = PALETTE_SIZE) -> DataFrame:
 
 
 def _nearest_in_array(centroids: Column, k: int = PALETTE_SIZE) -> Column:
-    """Index (``idx`` field) of the nearest of an image's ``k`` centroids, lowest on ties.
+    """Index of the nearest of an image's ``k`` centroids (lowest index on ties).
 
-    The k distances are double expressions over the array slots, so the whole
-    search runs in generated code; it does not depend on the centroid values and
+    Written as ``least`` over the k array slots rather than a lambda, so it runs
+    in generated code; the expression does not depend on the centroid values and
     is compiled once per query, not once per round.
     """
-    point = [F.col(c) / F.lit(256.0) for c in ("r", "g", "b")]
-    dists = [squared_distance(point, [centroids.getItem(i)[f] for f in ("cr", "cg", "cb")]) for i in range(k)]
-    _, slot = smallest(dists)
-    return centroids.getItem(slot)["idx"]
+    fr, fg, fb = (F.col(c) / F.lit(256.0) for c in ("r", "g", "b"))
+    cands = []
+    for i in range(k):
+        c = centroids.getItem(i)
+        dr, dg, db = fr - c["cr"], fg - c["cg"], fb - c["cb"]
+        cands.append(F.struct((dr * dr + dg * dg + db * db).alias("d"), c["idx"].alias("idx")))
+    return F.least(*cands)["idx"]
 
 
 def _as_arrays(cents: DataFrame) -> DataFrame:

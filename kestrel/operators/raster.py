@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kestrel.functions.vectors import smallest, squared_distance
+from kestrel.functions.vectors import squared_distance
 
 PALETTE_SIZE = 32
 BLUR_RADIUS = 3
@@ -69,9 +69,10 @@ def fractions(cols=("r", "g", "b")) -> list[Column]:
 
 def nearest_colour(point: list[Column], palette: list[tuple[float, float, float]]) -> Column:
     """``struct(dist2, palette_index)`` of the nearest palette entry (lowest index on ties)."""
-    dists = [squared_distance(point, [F.lit(float(v)) for v in c]) for c in palette]
-    low, index = smallest(dists)
-    return F.struct(low.alias("dist2"), index.alias("palette_index"))
+    cands = [F.struct(squared_distance(point, [F.lit(float(v)) for v in c]).alias("dist2"),
+                      F.lit(i).alias("palette_index"))
+             for i, c in enumerate(palette)]
+    return F.least(*cands)
 
 
 def lattice_fractions(k: int = PALETTE_SIZE) -> list[tuple[float, float, float]]:
