@@ -1,18 +1,20 @@
 """Passages that documents repeat from earlier ones, exactly or with small changes.
 
-1. Seeds: hashes of five words in a row, sampled so that every twelve neighbouring
+1. Seeds: hashes of five words in a row, sampled so that every nine neighbouring
    positions hold at least one (minimizers).
 2. Seeds found in one document only are dropped.  Every other occurrence is matched
    with the first one, in the document with the smallest id, so a seed of any
    frequency yields one match for each occurrence, never all pairs.
 3. Chains: ordered matches between two documents are joined at a cost for gaps; a
-   Fenwick tree finds the best chain to continue.
+   Fenwick tree finds the best chain to continue.  Fifty equal words hold five seeds
+   at least and ten on average; a chain of one match is taken for chance.
 4. Chains are aligned word by word, which extends them to where the texts part, and
    stretches of a document that different sources cover are united.
 """
 
 import re
 from collections.abc import Iterator
+from string import ascii_lowercase, ascii_uppercase
 from zlib import crc32
 
 import numpy as np
@@ -25,8 +27,9 @@ from kestrel.llm.hash_filters import hash_filter, may_be_in, passes
 from kestrel.session import job_dir, write_table
 
 SEED_WORDS = 5
-WINDOW = 12
+WINDOW = 9
 LEAST_WORDS = 50
+LEAST_MATCHES = 2
 LEAST_SIMILARITY = 0.8
 GAP_COST = 0.05  # for each word skipped in either text
 FARTHEST = 40  # words between matches of one chain
@@ -47,7 +50,12 @@ def seeds(text: bytes) -> tuple[np.ndarray, np.ndarray]:
     width = min(WINDOW, count)
     lowest = np.lib.stride_tricks.sliding_window_view(mixed, width).argmin(axis=1)
     places = np.unique(lowest + np.arange(len(lowest)))
-    return mixed[places].view(np.int64), places
+    found = mixed[places]
+    # the n-th time that a text repeats a seed, it stands for the n-th time in other texts
+    order = np.argsort(found, kind="stable")
+    turn = np.empty(len(found), np.uint64)
+    turn[order] = np.arange(len(found)) - np.searchsorted(found[order], found[order])
+    return (found + turn * np.uint64(0xD6E8FEB86659FD93)).view(np.int64), places
 
 
 class FenwickMaximum:
@@ -156,7 +164,7 @@ def _seed_table(documents: DataFrame, bitmap: np.ndarray | None) -> DataFrame:
 
 
 def _chain_table(matches: DataFrame) -> DataFrame:
-    """One row for each chain of at least two matches, or one match, with its places in both documents."""
+    """One row for each chain of at least two matches, with its places in both documents."""
     def join_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = None
         for batch in batches:
@@ -176,12 +184,13 @@ def _chain_table(matches: DataFrame) -> DataFrame:
         found = []
         for start, stop in zip([0, *borders], [*borders, len(rows[0])]):
             here, there = rows[2][start:stop].tolist(), rows[3][start:stop].tolist()
-            for chain in chains(here, there):
-                found.append((rows[0][start], rows[1][start], [here[at] for at in chain], [there[at] for at in chain]))
+            if len(here) >= LEAST_MATCHES:
+                found += [(rows[0][start], rows[1][start], [here[at] for at in chain], [there[at] for at in chain])
+                          for chain in chains(here, there) if len(chain) >= LEAST_MATCHES]
         names = ["doc_id", "source_id", "here", "there"]
         return pa.RecordBatch.from_arrays(
             [pa.array(column, kind) for column, kind in
-             zip(zip(*found), (pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int64())))], names)
+             zip(zip(*found) if found else [()] * 4, (pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int64())))], names)
 
     keys = ["doc_id", "source_id"]
     return matches.repartition(*keys).sortWithinPartitions(*keys, "here", "there") \
@@ -189,20 +198,16 @@ def _chain_table(matches: DataFrame) -> DataFrame:
 
 
 def _source_words(text: Column, there: Column) -> Column:
-    """Hashes of the source's words along a chain and a little beyond, as bytes, and where they begin."""
-    def cut():
-        def around(rows):
-            found, last, words = [], None, None
-            for row in rows:
-                if row["text"] is not last:
-                    last, words = row["text"], np.fromiter(map(crc32, row["text"].lower().split()), np.uint32)
-                begin = max(row["there"][0] - REACH, 0)
-                found.append((words[begin:row["there"][-1] + SEED_WORDS + REACH].tobytes(), begin))
-            return found
-
-        return around
+    """Checksums of the source's words along a chain and a little beyond, and where they begin.
 
-    return text_function(cut, "words binary, begin long")(F.struct(text.alias("text"), there.alias("there")))
+    Cut out by Spark, so that a long source of many chains is not sent to Python with each.
+    """
+    blanks = " \t\n\x0b\f\r"
+    plain = F.translate(F.ltrim(text.cast("string"), F.lit(blanks)), ascii_uppercase, ascii_lowercase)
+    begin = F.greatest(there[0] - REACH, F.lit(0)).cast("int")
+    length = (F.element_at(there, -1) + SEED_WORDS + REACH - begin).cast("int")
+    words = F.transform(F.slice(F.split(plain, f"[{blanks}]+"), begin + 1, length), lambda word: F.crc32(word.cast("binary")))
+    return F.struct(words.alias("words"), begin.alias("begin"))
 
 
 def _passages_in(least_words: int):
@@ -218,7 +223,7 @@ def _passages_in(least_words: int):
         words = np.fromiter(map(crc32, text.lower().split()), np.uint32)
         spans = []
         for chain in found:
-            source = np.frombuffer(chain["words"], np.uint32)
+            source = np.array(chain["words"], np.uint32)
             pairs = [(a, b - chain["begin"]) for a, b in zip(chain["here"], chain["there"])]
             if pairs[-1][0] >= len(words):
                 continue  # another row with the same id holds this chain
