@@ -18,18 +18,29 @@ from kestrel.llm.word_bpe import decoded_text, encoded_ids
 from kestrel.session import job_dir, write_table
 
 
+TEXTS_PER_BATCH = 1000
+
+
+def _small_batches(spark: SparkSession) -> None:
+    """Send texts to Python a thousand at a time: with Spark's usual ten thousand, long texts fill the workers' memory."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", TEXTS_PER_BATCH)
+
+
 def recognised_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents in no recognised language."""
+    _small_batches(spark)
     return keep_recognised(docs)
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near-duplicates."""
+    _small_batches(spark)
     return keep_first_of_near_duplicates(docs)
 
 
 def repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut long passages that earlier documents hold."""
+    _small_batches(spark)
     return cut_repeated_passages(docs)
 
 
@@ -40,6 +51,7 @@ def benchmark_overlaps(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Add the token ids and the text they decode to, in place of the text."""
+    _small_batches(spark)
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     encoded = docs.withColumn("ids", encoded_ids(spark, path)(F.col("text")))
     return encoded.select("doc_id", "lang", "source", F.size("ids").cast("long").alias("n_tokens"), "ids",
