@@ -80,10 +80,14 @@ def respondent_summary(survey: DataFrame, id_col: str | None = "tucaseid") -> Da
 
 
 def cohort_averages(summary: DataFrame) -> DataFrame:
-    """Mean hours per (working, sex, age), rounded half up to one decimal, sorted by the keys."""
+    """Mean hours per (working, sex, age), rounded half up to one decimal, sorted by the keys.
+
+    Whole minutes are summed and divided once, so a half-way mean does not depend on the
+    order of summation.
+    """
     keys = ["working", "sex", "age"]
     return summary.groupBy(*keys).agg(
-        *[F.round(F.avg(c), 1).alias(c) for c in ("primaryNeeds", "work", "other")]
+        *[F.round(F.sum(F.round(F.col(c) * 60)) / (60 * F.count(c)), 1).alias(c) for c in ("primaryNeeds", "work", "other")]
     ).orderBy(*keys)
 
 
@@ -92,9 +96,9 @@ def cohort_averages_sql(summary: DataFrame) -> DataFrame:
     return summary.sparkSession.sql(
         """
         SELECT working, sex, age,
-               ROUND(AVG(primaryNeeds), 1) AS primaryNeeds,
-               ROUND(AVG(work), 1) AS work,
-               ROUND(AVG(other), 1) AS other
+               ROUND(SUM(ROUND(primaryNeeds * 60)) / (60 * COUNT(primaryNeeds)), 1) AS primaryNeeds,
+               ROUND(SUM(ROUND(work * 60)) / (60 * COUNT(work)), 1) AS work,
+               ROUND(SUM(ROUND(other * 60)) / (60 * COUNT(other)), 1) AS other
         FROM {summary}
         GROUP BY working, sex, age
         ORDER BY working, sex, age

@@ -66,7 +66,7 @@ SELECT tucaseid, working, sex, age, primaryNeeds, work, other FROM respondents
 SURVEY_COHORT_AVERAGES_SQL = f"""
 WITH {_RESPONDENTS_SQL}
 SELECT working, sex, age,
-       round(avg(primaryNeeds), 1) AS primaryNeeds, round(avg(work), 1) AS work,
-       round(avg(other), 1) AS other
+       round(sum(round(primaryNeeds * 60)) / (60 * count(primaryNeeds)), 1) AS primaryNeeds, round(sum(round(work * 60)) / (60 * count(work)), 1) AS work,
+       round(sum(round(other * 60)) / (60 * count(other)), 1) AS other
 FROM respondents GROUP BY working, sex, age
 """

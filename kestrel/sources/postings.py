@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 POSTING_COLUMNS = ["posting_type", "id", "accepted_answer", "parent_id", "score", "tag"]
 QUESTION, ANSWER = 1, 2
 
-_INTEGER = r"^-?[0-9]+$"
+_INTEGER = r"^-?[0-9]+\z"  # unlike $, \z does not match before a final line break
 
 
 def read_posting_lines(spark: SparkSession, path: str) -> DataFrame:

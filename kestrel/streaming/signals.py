@@ -40,11 +40,11 @@ POLY_INPUTS = ("a", "b", "c")
 
 def read_update_stream(spark: SparkSession, folder: str, file_glob: str = "signal_updates*.parquet",
                        max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the Parquet files of ``folder`` matching ``file_glob`` as appended edits."""
-    reader = spark.readStream.schema(UPDATE_SCHEMA).option("pathGlobFilter", file_glob)
+    """Stream the Parquet files, or folders of part files, in ``folder`` that match ``file_glob``."""
+    reader = spark.readStream.schema(UPDATE_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder}/{file_glob}")
 
 
 def run_to_end(query) -> None:
