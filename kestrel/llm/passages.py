@@ -294,12 +294,12 @@ def cut_repeated_passages(documents: DataFrame) -> DataFrame:
     def make():
         def cut(rows):
             results = []
-            for row in rows:
-                kept, at = [], 0
-                for span in row["spans"]:
-                    kept.append(row["text"][at:span["byte_start"]])
+            for row in rows:  # Spark also sends the rows whose result it will not use, with null in them
+                text, kept, at = row["text"] or b"", [], 0
+                for span in row["spans"] or []:
+                    kept.append(text[at:span["byte_start"]])
                     at = max(at, span["byte_end"])
-                results.append((b"".join([*kept, row["text"][at:]]).decode(errors="ignore"),))
+                results.append((b"".join([*kept, text[at:]]).decode(errors="ignore"),))
             return results
 
         return cut

@@ -101,6 +101,17 @@ def test_repeated_passages_are_found_and_cut(documents, odd):
     assert passages.repeated_passages(odd.limit(0)).count() == 0
 
 
+def test_documents_without_passages_stay_whole_where_the_filter_lets_them_through(documents, odd, monkeypatch):
+    from pyspark.sql import functions as F
+
+    monkeypatch.setattr(passages, "may_be_in", lambda members, column: F.lit(True))
+    shared = words(99, 60)
+    table = odd.unionByName(documents([(101, shared), (102, shared), (103, words(4, 200))]))
+    cut = passages.cut_repeated_passages(table).select("doc_id", "text").collect()
+    wanted = [(row.doc_id, "" if row.doc_id == 102 else row.text) for row in table.collect()]
+    assert sorted(map(repr, map(tuple, cut))) == sorted(map(repr, wanted))
+
+
 def test_benchmark_overlaps_survive_replaced_words(spark, documents, odd):
     item = words(7, 30)
     changed = item.split()
