@@ -14,15 +14,15 @@ from kestrel.llm.decontamination import drop_contaminated
 from kestrel.llm.language import keep_recognised
 from kestrel.llm.passages import cut_repeated_passages
 from kestrel.llm.simhash import keep_first_of_near_duplicates
-from kestrel.llm.word_bpe import decoded_text, encoded_ids
+from kestrel.llm.word_bpe import coded_text
 from kestrel.session import job_dir, write_table
 
 
-TEXTS_PER_BATCH = 1000
+TEXTS_PER_BATCH = 256
 
 
 def _small_batches(spark: SparkSession) -> None:
-    """Send texts to Python a thousand at a time: with Spark's usual ten thousand, long texts fill the workers' memory."""
+    """Send texts to Python a few hundred at a time: with Spark's usual ten thousand, long texts fill the workers' memory."""
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", TEXTS_PER_BATCH)
 
 
@@ -53,9 +53,8 @@ def token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Add the token ids and the text they decode to, in place of the text."""
     _small_batches(spark)
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    encoded = docs.withColumn("ids", encoded_ids(spark, path)(F.col("text")))
-    return encoded.select("doc_id", "lang", "source", F.size("ids").cast("long").alias("n_tokens"), "ids",
-                          decoded_text(spark, path)(F.col("ids")).alias("decoded"))
+    coded = docs.withColumn("coded", coded_text(spark, path)(F.col("text")))
+    return coded.select("doc_id", "lang", "source", F.size("coded.ids").cast("long").alias("n_tokens"), "coded.ids", "coded.decoded")
 
 
 STAGES = [

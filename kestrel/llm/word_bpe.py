@@ -178,6 +178,21 @@ def decoded_text(spark: SparkSession, path: str):
     return lambda column: text_function(make, "text string")(column)["text"]
 
 
+def coded_text(spark: SparkSession, path: str):
+    """A column function giving ``ids``, a text's token ids, and ``decoded``, the text they stand for.
+
+    Both come from one worker, which holds the vocabulary once.  A null text has no ids.
+    """
+    shared = spark.sparkContext.broadcast(WordVocabulary(path))
+
+    def make():
+        encode, texts = text_encoder(shared.value), shared.value.token_texts()
+        return lambda rows: [(np.frombuffer(ids, "<i4"), decode(ids, texts)) for ids in encode(rows)]
+
+    function = text_function(make, "ids array<int>, decoded string")
+    return lambda column: function(whole_text(column))
+
+
 def round_trip(spark: SparkSession, path: str):
     """A column function that encodes a text, decodes the ids, and digests both.
 

@@ -48,6 +48,10 @@ def test_word_ids_and_decoding_equal_the_library(odd, tokenizer_dir):
         text = "no id" if row.doc_id is None else ODD[row.doc_id] or ""
         ids = library.encode(text, add_special_tokens=False).ids
         assert (row.ids, row.text) == (ids, library.decode(ids, skip_special_tokens=False))
+    both = odd.withColumn("coded", word_bpe.coded_text(odd.sparkSession, path)(F.col("text"))).select("text", "coded.*")
+    for row in both.collect():
+        ids = library.encode(row.text or "", add_special_tokens=False).ids
+        assert (row.ids, row.decoded) == (ids, library.decode(ids, skip_special_tokens=False))
 
 
 def test_shards_are_even_and_computable(documents, odd):
