@@ -10,6 +10,7 @@ expression, so assignment is a narrow, codegen-friendly projection.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from itertools import count
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -64,8 +65,8 @@ def _truncated_mean(total: int, n: int) -> int:
 
 def lloyd(points: DataFrame, features: Sequence[str], seeds: Sequence[Centroid],
           stop: Callable[[list[Centroid], list[Centroid], int], bool],
-          max_rounds: int, integer_means: bool = False, weight: str = "w") -> tuple[list[Centroid], int]:
-    """Run Lloyd rounds from ``seeds`` until ``stop(old, new, round)`` or ``max_rounds``.
+          max_rounds: int | None = None, integer_means: bool = False, weight: str = "w") -> tuple[list[Centroid], int]:
+    """Run Lloyd rounds from ``seeds`` until ``stop(old, new, round)`` or, if given, ``max_rounds``.
 
     ``points`` holds distinct coordinates and a weight column.  An empty
     cluster keeps its centroid.  ``integer_means`` truncates means toward zero
@@ -74,7 +75,7 @@ def lloyd(points: DataFrame, features: Sequence[str], seeds: Sequence[Centroid],
     """
     means = [tuple(c) for c in seeds]
     sums_type = "long" if integer_means else "double"
-    for rnd in range(1, max_rounds + 1):
+    for rnd in count(1) if max_rounds is None else range(1, max_rounds + 1):
         assigned = points.select(*features, weight, nearest(features, means)["cluster_id"].alias("cid"))
         stats = assigned.groupBy("cid").agg(
             F.sum(weight).alias("n"),

@@ -20,7 +20,6 @@ from kestrel.session import materialize
 
 PALETTE_SIZE = 32
 PALETTE_ETA = 0.001
-MAX_ROUNDS = 300
 
 
 def colour_cell(r: Column, g: Column, b: Column) -> Column:
@@ -92,8 +91,7 @@ def _move2(a: Column, b: Column) -> Column:
     return (a["cr"] - b["cr"]) ** 2 + (a["cg"] - b["cg"]) ** 2 + (a["cb"] - b["cb"]) ** 2
 
 
-def fit_palettes(pixels: DataFrame, seeds: DataFrame, eta: float = PALETTE_ETA,
-                 max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def fit_palettes(pixels: DataFrame, seeds: DataFrame, eta: float = PALETTE_ETA) -> DataFrame:
     """Per-image k-means from ``seeds`` until every centroid's squared move is below ``eta``.
 
     Returns ``image_id, cs``: the centroids after the converging round, as an
@@ -106,7 +104,7 @@ def fit_palettes(pixels: DataFrame, seeds: DataFrame, eta: float = PALETTE_ETA,
         "image_id", F.col("palette_index").alias("idx"), (F.col("r") / 256.0).alias("cr"),
         (F.col("g") / 256.0).alias("cg"), (F.col("b") / 256.0).alias("cb"))))
     finished = []
-    for _ in range(max_rounds):
+    while True:
         assigned = points.join(state, "image_id").select(
             "image_id", "w", "r", "g", "b", _nearest_in_array(F.col("cs")).alias("idx"))
         means = assigned.groupBy("image_id", "idx").agg(
@@ -128,8 +126,6 @@ def fit_palettes(pixels: DataFrame, seeds: DataFrame, eta: float = PALETTE_ETA,
         state = step.where("NOT done").select("image_id", "cs")
         if state.isEmpty():
             break
-    else:
-        finished.append(state)
     result = finished[0]
     for part in finished[1:]:
         result = result.unionByName(part)

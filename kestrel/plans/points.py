@@ -12,7 +12,6 @@ from kestrel.sources.points import generate_points
 # Defaults: 32 clusters, stop when every centroid's squared move is below 0.01.
 POINT_K = 32
 POINT_ETA = 0.01
-POINT_MAX_ROUNDS = 500
 
 
 def seeds_with_replacement(points: DataFrame, features: list[str], k: int, seed: int) -> list[tuple]:
@@ -25,21 +24,20 @@ def seeds_with_replacement(points: DataFrame, features: list[str], k: int, seed:
 
 
 def cluster_points(points: DataFrame, features: list[str], k: int = POINT_K, eta: float = POINT_ETA,
-                   seed: int = 7, max_rounds: int = POINT_MAX_ROUNDS) -> DataFrame:
+                   seed: int = 7) -> DataFrame:
     """K-means from seeds drawn with replacement until every centroid moves less than ``eta``
-    (squared), or ``max_rounds``.  Returns ``cluster_id, <features>, size, rounds, converged``."""
+    (squared), however many rounds that takes.  Returns ``cluster_id, <features>, size, rounds, converged``."""
     spark = points.sparkSession
     pts = materialize(points.select("id", *features, F.lit(1).cast("long").alias("w")))
     seeds = seeds_with_replacement(pts, features, k, seed)
     stop = kmeans.every_move_below(eta)
-    means, rounds = kmeans.lloyd(pts, features, seeds, stop, max_rounds)
-    converged = rounds < max_rounds or max_rounds == 0
+    means, rounds = kmeans.lloyd(pts, features, seeds, stop)
     sizes = pts.select(kmeans.nearest(features, means)["cluster_id"].alias("cluster_id")) \
         .groupBy("cluster_id").agg(F.count(F.lit(1)).alias("size"))
     cents = kmeans.centroid_frame(spark, means, features)
     return cents.join(sizes, "cluster_id", "left").select(
         "cluster_id", *features, F.coalesce("size", F.lit(0)).cast("long").alias("size"),
-        F.lit(rounds).alias("rounds"), F.lit(converged).alias("converged"))
+        F.lit(rounds).alias("rounds"), F.lit(True).alias("converged"))
 
 
 def cluster_synthetic_points(ids: DataFrame, id_col: str = "id", k: int = POINT_K, eta: float = POINT_ETA,

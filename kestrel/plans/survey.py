@@ -11,7 +11,7 @@ from kestrel.sources import survey as src
 
 
 def _survey(spark: SparkSession, data_dir: str) -> DataFrame:
-    return src.conform_wide(spark.read.parquet(f"{data_dir}/time_diary.parquet"))
+    return src.conform_wide(spark.read.parquet(f"{data_dir}/time_diary.parquet"), filtered_by=["telfs"])
 
 
 def survey_column_families(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,9 +8,10 @@ projection, so it costs no extra pass over the data.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
@@ -29,12 +30,20 @@ def read_wide_csv(spark: SparkSession, path: str) -> DataFrame:
     return conform_wide(df)
 
 
-def conform_wide(df: DataFrame) -> DataFrame:
-    """Cast to the wide schema and reject rows with a missing or non-numeric value."""
+def conform_wide(df: DataFrame, filtered_by: Sequence[str] = ()) -> DataFrame:
+    """Cast to the wide schema and reject rows with a missing or non-numeric value.
+
+    Name the columns that later steps filter on in ``filtered_by``: they carry the check
+    too, so no filter can drop a row before it is checked.
+    """
     first, *rest = df.columns
     values = [F.col(c).try_cast("double").alias(c) for c in rest]
     bad = reduce(lambda a, b: a | b, [v.isNull() for v in values], F.lit(False))
-    guarded_id = F.when(bad, F.raise_error(F.concat(
-        F.lit("missing or non-numeric survey value for respondent "), F.col(first).cast("string")))
-    ).otherwise(F.col(first).cast("string"))
-    return df.select(guarded_id.alias(first), *values)
+    failure = F.raise_error(F.concat(F.lit("missing or non-numeric survey value for respondent "),
+                                     F.coalesce(F.col(first).cast("string"), F.lit("without id"))))
+
+    def guarded(value: Column, name: str) -> Column:
+        return F.when(bad, failure).otherwise(value).alias(name)
+
+    return df.select(guarded(F.col(first).cast("string"), first),
+                     *[guarded(value, name) if name in filtered_by else value for name, value in zip(rest, values)])

@@ -29,6 +29,16 @@ def test_parse_dialects_and_quarantine(spark):
         ["body is not a JSON array", "body is not valid JSON"]
 
 
+def test_counts_in_strings_and_repeated_keys(spark):
+    # made-up feed bodies for the test
+    counts = ["12d", "0x1p3", "NaN", "51.9", "-7", "1e2", "5\n"]
+    bodies = [("a", json.dumps([{"text": c, "retweets": c} for c in counts])),
+              ("a", '[{"text": "first", "text": "last", "retweets": 1, "retweets": 2}]')]
+    rows = src.feed_posts(_files(spark, bodies)).collect()
+    assert {r.text: r.retweets for r in rows} == {
+        "12d": None, "0x1p3": None, "NaN": None, "51.9": 51, "-7": -7, "1e2": 100, "5\n": None, "last": 2}
+
+
 def test_merge_rules(spark):
     posts = spark.createDataFrame(
         [(1, "a", 0, "same", 5), (2, "b", 1, "same", 7), (2, "b", 0, "same", 9), (3, "a", 0, "other", None)],

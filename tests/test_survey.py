@@ -23,6 +23,25 @@ def test_rejects_missing_value(spark):
         src.conform_wide(df).collect()
 
 
+@pytest.mark.parametrize("telfs, activity", [(5.0, None), (None, 10.0)])
+def test_bad_rows_are_rejected_before_any_filter(spark, tmp_path, telfs, activity):
+    rows = [("1", 1.0, 1.0, 30.0, 60.0), ("2", telfs, 1.0, 30.0, activity)]
+    spark.createDataFrame(rows, "tucaseid string, telfs double, tesex double, teage double, t010101 double") \
+        .write.parquet(f"{tmp_path}/time_diary.parquet")
+    with pytest.raises(Exception, match="missing or non-numeric"):
+        survey.survey_respondent_summary(spark, str(tmp_path)).collect()
+
+
+@pytest.mark.parametrize("parts", [1, 3, 11])
+def test_half_way_mean_does_not_depend_on_partitioning(spark, parts):
+    minutes = [345.0] * 11  # 3,795 minutes of 11 respondents: 5.75 hours each
+    minutes[0], minutes[1] = 100.0, 590.0
+    rows = [(str(i), 1.0, 1.0, 30.0, m) for i, m in enumerate(minutes)]
+    df = spark.createDataFrame(rows, "tucaseid string, telfs double, tesex double, teage double, t020101 double")
+    summary = cohorts.respondent_summary(df).drop("tucaseid").repartition(parts)
+    assert [r.other for r in cohorts.cohort_averages(summary).collect()] == [5.8]
+
+
 def test_routes_agree(spark):
     rows = [("1", 1.0, 1.0, 30.0, 60.0, 30.0, 0.0), ("1", 1.0, 1.0, 30.0, 60.0, 30.0, 0.0),
             ("2", 4.0, 2.0, 60.0, 0.0, 0.0, 90.0), ("3", 5.0, 1.0, 20.0, 10.0, 10.0, 10.0),
