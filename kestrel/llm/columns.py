@@ -19,11 +19,12 @@ def whole_text(column: str | Column = "text") -> Column:
     return F.coalesce(F.col(column) if isinstance(column, str) else column, F.lit(""))
 
 
-def text_function(make: Callable[[], Callable[[list], list[tuple]]], schema: str) -> Callable[[Column], Column]:
+def text_function(make: Callable[[], Callable[[list], list[tuple]]], schema: str,
+                  rows_at_once: int = ROWS_AT_ONCE) -> Callable[[Column], Column]:
     """A column function over texts whose worker code is built once per task.
 
     ``make()`` returns a function from a list of values to one tuple per value, in
-    the order of ``schema``; it is called on a few hundred values at a time, so
+    the order of ``schema``; it is called on ``rows_at_once`` values at a time, so
     long texts do not pile up in memory.
     """
     fields = [part.split() for part in schema.split(",")]
@@ -35,8 +36,8 @@ def text_function(make: Callable[[], Callable[[list], list[tuple]]], schema: str
                  "array<double>": pa.list_(pa.float64())}
         for batch in batches:
             rows = []
-            for start in range(0, len(batch), ROWS_AT_ONCE):
-                rows += function(batch.slice(start, ROWS_AT_ONCE).to_pylist())
+            for start in range(0, len(batch), rows_at_once):
+                rows += function(batch.slice(start, rows_at_once).to_pylist())
             columns = list(zip(*rows)) if rows else [()] * len(fields)
             yield pa.StructArray.from_arrays(
                 [pa.array(values, kinds[kind]) for values, (_, kind) in zip(columns, fields)],

@@ -34,6 +34,7 @@ LEAST_SIMILARITY = 0.8
 GAP_COST = 0.05  # for each word skipped in either text
 FARTHEST = 40  # words between matches of one chain
 REACH = 48  # words that an alignment may extend a chain by
+DOCUMENTS_AT_ONCE = 8  # held as Python objects with all their chains
 WORD = re.compile(rb"\S+")
 
 
@@ -244,7 +245,7 @@ def _passages_in(least_words: int):
                 [spots[span[0]][0] for span in kept], [spots[span[1] - 1][1] for span in kept])
 
     return text_function(make, "word_starts array<long>, word_ends array<long>, sources array<long>, "
-                               "byte_starts array<long>, byte_ends array<long>")
+                               "byte_starts array<long>, byte_ends array<long>", DOCUMENTS_AT_ONCE)
 
 
 def repeated_passages(documents: DataFrame, least_words: int = LEAST_WORDS, id_col: str = "doc_id",
