@@ -79,6 +79,25 @@ def respondent_summary(survey: DataFrame, id_col: str | None = "tucaseid") -> Da
     return narrowed.dropDuplicates([id_col]) if id_col else narrowed
 
 
+def activity_hours(survey: DataFrame, id_col: str = "tucaseid") -> DataFrame:
+    """Participants and unrounded mean hours of every activity, for working and other respondents.
+
+    All activities are summed in one aggregation per label and turned into rows afterwards.
+    """
+    families = {column: family for family, columns in classify_columns(survey.columns).items() for column in columns}
+    people = survey.where(F.col("telfs") <= 4) \
+        .select(id_col, working_label(F.col("telfs")).alias("working"), *families).dropDuplicates([id_col])
+    totals = people.groupBy("working").agg(F.count(F.lit(1)).alias("n_respondents"), *[
+        F.struct(F.sum(c).alias("minutes"), F.count_if(F.col(c) > 0).alias("n"),
+                 F.sum(F.when(F.col(c) > 0, F.col(c))).alias("participants")).alias(c) for c in families])
+    rows = [F.struct(F.lit(c).alias("activity"), F.lit(family).alias("family"), F.col(c).alias("of"))
+            for c, family in families.items()]
+    return totals.select("working", "n_respondents", F.explode(F.array(*rows)).alias("r")).select(
+        "r.activity", "r.family", "working", "n_respondents", F.col("r.of.n").alias("n_participants"),
+        (F.col("r.of.minutes") / 60 / F.col("n_respondents")).alias("mean_hours"),
+        F.when(F.col("r.of.n") > 0, F.col("r.of.participants") / 60 / F.col("r.of.n")).alias("participant_hours"))
+
+
 def cohort_averages(summary: DataFrame) -> DataFrame:
     """Mean hours per (working, sex, age), rounded half up to one decimal, sorted by the keys.
 

@@ -51,7 +51,18 @@ def smallest_k(df: DataFrame, group: Sequence[str], order: Sequence[Column], k:
         .withColumn(rank_col, F.col(rank_col).cast("int"))
 
 
-def remainder_after_k(df: DataFrame, group: Sequence[str], order: Sequence[Column], k: int) -> DataFrame:
-    """The rows left after removing the first ``k`` per group."""
-    w = Window.partitionBy(*group).orderBy(*order)
-    return df.withColumn("_r", F.row_number().over(w)).where(F.col("_r") > k).drop("_r")
+def remainder_after_k(df: DataFrame, group: Sequence[str], order: Sequence[str], k: int) -> DataFrame:
+    """The rows left after removing the first ``k`` per group; ``order`` names all columns beside ``group``.
+
+    Every row is compared with the last one removed from its group, so no group is
+    sorted as a whole.  Copies of that last row are counted, and those not removed stay.
+    """
+    rows = df.select(*group, F.struct(*order).alias("_row"))
+    last = smallest_k(rows, group, [F.col("_row")], k).groupBy(*group, "_row").agg(F.count(F.lit(1)).alias("_removed")) \
+        .groupBy(*group).agg(F.max(F.struct("_row", "_removed")).alias("_last"))
+    compared = rows.join(last, list(group))
+    above = compared.where(F.col("_row") > F.col("_last._row")).select(*group, "_row.*")
+    copies = compared.where(F.col("_row") == F.col("_last._row")).repartition(*group, "_row") \
+        .groupBy(*group, "_row").agg((F.count(F.lit(1)) - F.max("_last._removed")).alias("_left")).where("_left > 0")
+    return above.unionByName(copies.select(*group, "_row", F.explode(F.sequence(F.lit(1), F.col("_left"))))
+                             .select(*group, "_row.*"))

@@ -26,10 +26,6 @@ def unpack_rgba(rgba: Column) -> list[Column]:
     return [F.shiftright(rgba, s).bitwiseAND(255).cast("int") for s in (24, 16, 8, 0)]
 
 
-def clamp_byte(v: Column) -> Column:
-    return F.least(F.greatest(v, F.lit(0)), F.lit(255))
-
-
 def box_blur(pixels: DataFrame, radius: int = BLUR_RADIUS) -> DataFrame:
     """Per channel, the truncated mean over the square of ``radius`` around each pixel,
     clipped at the image edges.  Sums are 64-bit, so no channel overflows.

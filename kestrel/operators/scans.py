@@ -20,9 +20,12 @@ def _chunk(order_col: str, chunk: int) -> Column:
 
 
 def running_max(df: DataFrame, key: str, order_col: str, value: Column, out_col: str,
-                chunk: int = DEFAULT_CHUNK) -> DataFrame:
+                chunk: int = DEFAULT_CHUNK, distinct: bool = False) -> DataFrame:
     """Add ``out_col`` = max of ``value`` over the rows of the same key up to this one.
 
+    With ``distinct``, rows of a key that share ``order_col`` are copies and one is kept;
+    they are removed inside the shuffle that groups the chunks.
+
     Rows where ``value`` is null contribute nothing (the result may be null
     until a first value appears).
     """
@@ -34,7 +37,10 @@ def running_max(df: DataFrame, key: str, order_col: str, value: Column, out_col:
     carry = chunk_max.select(key, "_chunk", F.max("_cmax").over(earlier).alias("_carry"))
     within = Window.partitionBy(key, "_chunk").orderBy(order_col) \
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    scanned = base.repartition(key, "_chunk").withColumn("_run", F.max("_v").over(within))
+    rows = base.repartition(key, "_chunk")
+    if distinct:
+        rows = rows.dropDuplicates([key, "_chunk", order_col])
+    scanned = rows.withColumn("_run", F.max("_v").over(within))
     joined = scanned.join(carry, [key, "_chunk"])
     both = F.when(F.col("_carry").isNull(), F.col("_run")) \
         .when(F.col("_run").isNull(), F.col("_carry")) \
@@ -54,9 +60,8 @@ def running_max_slope(profiles: DataFrame, key: str = "profile_id", pos: str = "
     Null heights are ignored and repeated (key, pos) samples count once.
     """
     samples = profiles.where(F.col(height).isNotNull()).select(key, pos, height)
-    scanned = running_max(samples, key, pos, sight_slope(F.col(height), F.col(pos)), "_m", chunk)
-    result = scanned.select(key, pos, F.greatest(F.coalesce("_m", F.lit(0.0)), F.lit(0.0)).alias("max_slope"))
-    return result.dropDuplicates([key, pos])
+    scanned = running_max(samples, key, pos, sight_slope(F.col(height), F.col(pos)), "_m", chunk, distinct=True)
+    return scanned.select(key, pos, F.greatest(F.coalesce("_m", F.lit(0.0)), F.lit(0.0)).alias("max_slope"))
 
 
 def bracket_summary(text: Column, open_ch: str = "(", close_ch: str = ")") -> Column:

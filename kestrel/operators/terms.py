@@ -80,6 +80,29 @@ def term_document_counts(docs: DataFrame, terms: Sequence[str], text_col: str =
     )
 
 
+def term_pairs(docs: DataFrame, terms: Sequence[str] = LANGUAGES, text_col: str = "text") -> DataFrame:
+    """``term_a, term_b, n_articles, overlap`` for listed terms that some document mentions together.
+
+    ``term_a`` comes first in ``terms``; ``overlap`` is the share of the documents with
+    either term that have both.  Documents are counted by the set of terms they mention
+    before pairs are formed, so the pairs do not grow with the documents.
+    """
+    listed = F.array(*[F.lit(t) for t in terms])
+    sets = docs.select(F.array_intersect(listed, space_tokens(F.col(text_col))).alias("named")) \
+        .where(F.size("named") > 0).groupBy("named").agg(F.count(F.lit(1)).alias("n"))
+    named = F.col("named")
+    pairs = F.flatten(F.transform(named, lambda a, i: F.transform(  # a term with itself gives its own count
+        F.slice(named, i + 1, F.size(named)), lambda b: F.struct(a.alias("term_a"), b.alias("term_b")))))
+    counts = sets.select("n", F.explode(pairs).alias("pair")).groupBy("pair.term_a", "pair.term_b") \
+        .agg(F.sum("n").alias("n_articles"))
+    single = counts.where("term_a = term_b")
+    first = single.select("term_a", F.col("n_articles").alias("n_a"))
+    second = single.select("term_b", F.col("n_articles").alias("n_b"))
+    return counts.where("term_a != term_b").join(first, "term_a").join(second, "term_b").select(
+        "term_a", "term_b", "n_articles",
+        (F.col("n_articles") / (F.col("n_a") + F.col("n_b") - F.col("n_articles"))).alias("overlap"))
+
+
 def rank_terms(docs: DataFrame, terms: Sequence[str] = LANGUAGES, text_col: str = "text") -> DataFrame:
     """``term, n_articles, rank`` for the terms that some document mentions."""
     return rank_counts(term_document_counts(docs, terms, text_col), terms)

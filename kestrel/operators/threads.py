@@ -54,6 +54,22 @@ def best_scores(postings: DataFrame, floor: int = 0) -> DataFrame:
         F.greatest(F.col("top"), F.lit(floor)).cast("int").alias("best_score"))
 
 
+def accepted_answers(postings: DataFrame) -> DataFrame:
+    """``tag, n_questions, n_answered, n_accepted, n_accepted_best`` per question tag.
+
+    An accepted answer counts if it answers that very question; it is the best one if no
+    answer of the question has a higher score.
+    """
+    by_id = answers(postings).groupBy("parent_id", "id").agg(F.max("score").alias("accepted_score"))
+    best = answers(postings).groupBy("parent_id").agg(F.max("score").alias("best_score"))
+    joined = questions(postings).select("tag", F.col("id").alias("parent_id"), F.col("accepted_answer").alias("id")) \
+        .join(best, "parent_id", "left").join(by_id, ["parent_id", "id"], "left")
+    return joined.groupBy("tag").agg(
+        F.count(F.lit(1)).alias("n_questions"), F.count("best_score").alias("n_answered"),
+        F.count("accepted_score").alias("n_accepted"),
+        F.count_if(F.col("accepted_score") == F.col("best_score")).alias("n_accepted_best"))
+
+
 def tag_index(tag, tags: Sequence[str] = LANGUAGES):
     """Zero-based position of ``tag`` in ``tags`` (exact match), or -1."""
     return F.array_position(F.array(*[F.lit(t) for t in tags]), tag).cast("int") - 1

@@ -84,6 +84,17 @@ def articles_mentioning_term(spark: SparkSession, data_dir: str, term: str = "Ja
     return terms.articles_mentioning(docs, term)
 
 
+def article_count_for_term(spark: SparkSession, data_dir: str, term: str = "Java") -> DataFrame:
+    """Number of articles whose text has a token equal to ``term``."""
+    docs = pages.articles(_lines(spark, data_dir))
+    return terms.count_mentions(docs, term).select(F.lit(term).alias("term"), "n_articles")
+
+
+def article_term_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which languages are written about together: articles that mention both of a pair."""
+    return terms.term_pairs(pages.articles(_lines(spark, data_dir)))
+
+
 def article_symbol_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Occurrences of every code point in the texts of valid articles."""
     docs = pages.articles(_lines(spark, data_dir))
@@ -160,6 +171,26 @@ FROM articles
 WHERE list_contains(string_split(text, ' '), 'Java')
 """
 
+ARTICLE_COUNT_FOR_JAVA_SQL = f"""
+WITH {_VALID_ARTICLES_SQL}
+SELECT 'Java' AS term, count(*)::BIGINT AS n_articles FROM articles WHERE list_contains(string_split(text, ' '), 'Java')
+"""
+
+ARTICLE_TERM_PAIRS_SQL = f"""
+WITH {_VALID_ARTICLES_SQL}, numbered AS (
+  SELECT row_number() OVER () AS n, text FROM articles
+), named AS MATERIALIZED (
+  SELECT n, term, pos FROM numbered JOIN langs ON list_contains(string_split(text, ' '), term)
+), totals AS (
+  SELECT term, count(*) AS n FROM named GROUP BY term
+), pairs AS (
+  SELECT a.term AS term_a, b.term AS term_b, count(*) AS n
+  FROM named a JOIN named b ON a.n = b.n AND a.pos < b.pos GROUP BY ALL
+)
+SELECT term_a, term_b, p.n::BIGINT AS n_articles, p.n / (a.n + b.n - p.n) AS overlap
+FROM pairs p JOIN totals a ON a.term = term_a JOIN totals b ON b.term = term_b
+"""
+
 ARTICLE_SYMBOL_FREQUENCIES_SQL = f"""
 WITH {_VALID_ARTICLES_SQL}
 SELECT symbol, count(*)::BIGINT AS n

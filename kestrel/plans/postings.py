@@ -197,6 +197,15 @@ def question_cluster_report(spark: SparkSession, data_dir: str, k: int = KMEANS_
     return write_table(report, f"{out}/report")
 
 
+def tag_accepted_answers(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Per listed tag: questions, those answered, with a valid accepted answer, and with the best one accepted."""
+    out = out or job_dir(spark, "tag_accepted_answers")
+    counts = threads.accepted_answers(write_table(_distinct_postings(spark, data_dir), f"{out}/postings")) \
+        .where(F.col("tag").isin(*LANGUAGES))
+    listed = spark.createDataFrame([(t,) for t in LANGUAGES], "tag string")
+    return listed.join(F.broadcast(counts), "tag", "left").na.fill(0)
+
+
 # The same results as DuckDB SQL, used to check the jobs; queries over the raw ``posting_lines`` table.
 _POSTINGS_SQL = r"""
 fields AS (
@@ -270,3 +279,21 @@ GROUP BY t.tag
 
 PARSE_POSTINGS_SQL = _POSTINGS_SQL.replace("SELECT DISTINCT", "SELECT")
 PARSE_POSTINGS_SQL = f"WITH {PARSE_POSTINGS_SQL} SELECT * FROM valid"
+
+TAG_ACCEPTED_ANSWERS_SQL = f"""
+WITH {_POSTINGS_SQL}, tags(tag) AS (
+  VALUES ('JavaScript'), ('Java'), ('PHP'), ('Python'), ('C#'), ('C++'), ('Ruby'), ('CSS'), ('Objective-C'), ('Perl'),
+         ('Scala'), ('Haskell'), ('MATLAB'), ('Clojure'), ('Groovy')
+), ans AS (
+  SELECT parent_id, id, score, max(score) OVER (PARTITION BY parent_id) AS top FROM valid
+  WHERE posting_type = 2 AND parent_id IS NOT NULL
+), marked AS (
+  SELECT tag, id IN (SELECT parent_id FROM ans) AS answered,
+         (id, accepted_answer) IN (SELECT (parent_id, id) FROM ans) AS accepted,
+         (id, accepted_answer) IN (SELECT (parent_id, id) FROM ans WHERE score = top) AS best
+  FROM valid WHERE posting_type = 1
+)
+SELECT t.tag, count(m.tag)::BIGINT AS n_questions, count(*) FILTER (WHERE answered)::BIGINT AS n_answered,
+       count(*) FILTER (WHERE accepted)::BIGINT AS n_accepted, count(*) FILTER (WHERE best)::BIGINT AS n_accepted_best
+FROM tags t LEFT JOIN marked m ON m.tag = t.tag GROUP BY t.tag
+"""

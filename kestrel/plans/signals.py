@@ -100,6 +100,12 @@ def lowest_points_per_profile(spark: SparkSession, data_dir: str, k: int = 5) ->
     return low.select("profile_id", "rank", "pos", "height")
 
 
+def profile_without_lowest(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """The samples of every profile that are left without its k lowest, repeated rows kept."""
+    rows = _profiles(spark, data_dir).where(F.col("height").isNotNull())
+    return ranking.remainder_after_k(rows, ["profile_id"], ["height", "pos"], k).select("profile_id", "pos", "height")
+
+
 # The same results as DuckDB SQL, used to check the jobs; queries.
 SHEETS_UNION_SQL = """
 SELECT DISTINCT sheet_id FROM signal_updates WHERE name IN ('a', 'b')
@@ -184,3 +190,12 @@ WITH r AS (
 )
 SELECT profile_id, rank::INTEGER AS rank, pos, height FROM r WHERE rank <= 5
 """
+
+PROFILE_WITHOUT_LOWEST_SQL = """
+WITH r AS (
+  SELECT profile_id, pos, height,
+         row_number() OVER (PARTITION BY profile_id ORDER BY height, pos) AS rank
+  FROM height_profiles WHERE height IS NOT NULL
+)
+SELECT profile_id, pos, height FROM r WHERE rank > 5
+"""

@@ -38,6 +38,11 @@ def survey_cohort_averages(spark: SparkSession, data_dir: str, out: str | None =
     return written.orderBy("working", "sex", "age")
 
 
+def survey_activity_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many working and non-working respondents take part in each activity, and for how long."""
+    return cohorts.activity_hours(_survey(spark, data_dir))
+
+
 # The same results as DuckDB SQL, used to check the jobs; queries over ``time_diary``; the family sums list the table's
 # activity columns as the prefix rules classify them.
 _RESPONDENTS_SQL = """
@@ -70,3 +75,21 @@ SELECT working, sex, age,
        round(sum(round(other * 60)) / (60 * count(other)), 1) AS other
 FROM respondents GROUP BY working, sex, age
 """
+
+SURVEY_ACTIVITY_HOURS_SQL = """
+WITH people AS (
+  SELECT DISTINCT ON (tucaseid) CASE WHEN telfs < 3 THEN 'working' ELSE 'not working' END AS working,
+         COLUMNS('^t[01][0-9]{5}$')::DOUBLE
+  FROM time_diary WHERE telfs <= 4
+), long AS (
+  UNPIVOT people ON COLUMNS(* EXCLUDE working) INTO NAME activity VALUE minutes
+), named AS (
+  SELECT *, CASE WHEN regexp_matches(activity, '^t(01|03|11|1801|1803)') THEN 'primaryNeeds'
+                 WHEN regexp_matches(activity, '^t(05|1805)') THEN 'work' ELSE 'other' END AS family
+  FROM long
+)
+SELECT activity, family, working, count(*)::BIGINT AS n_respondents,
+       count(*) FILTER (WHERE minutes > 0)::BIGINT AS n_participants, sum(minutes) / 60 / count(*) AS mean_hours,
+       avg(minutes) FILTER (WHERE minutes > 0) / 60 AS participant_hours
+FROM named GROUP BY ALL
+"""

@@ -67,3 +67,10 @@ def test_prefix_code_cost_matches_codebook(spark, sf001):
     per = articles.article_prefix_code_per_article(spark, sf001)
     totals = per.agg(F.sum("n_bits"), F.sum("n_chars")).collect()[0]
     assert totals[0] == cost.total_bits and totals[1] == cost.n_chars
+    assert_same(articles.article_count_for_term(spark, sf001), articles.ARTICLE_COUNT_FOR_JAVA_SQL, sf001)
+    assert_same(articles.article_term_pairs(spark, sf001), articles.ARTICLE_TERM_PAIRS_SQL, sf001)
+
+
+def test_term_pairs_in_list_order(spark):
+    docs = spark.createDataFrame([("Scala Java Scala",), ("Java",), ("Java, Scala",), ("",)], "text string")
+    assert [tuple(r) for r in terms.term_pairs(docs).collect()] == [("Java", "Scala", 1, 1 / 3)]

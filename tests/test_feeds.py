@@ -77,3 +77,13 @@ def test_list_members(spark):
     df = spark.createDataFrame([(1, 13), (1, 0), (1, 5), (1, 5), (2, 7)], "k long, h int")
     got = {r.k: r.members for r in list_members(df, ["k"], "h").collect()}
     assert got == {1: "{0,5,13}", 2: "{7}"}
+
+
+def test_stored_posts_are_merged_with_new_files(spark, sf001, tmp_path):
+    files = spark.read.parquet(f"{sf001}/feed_files.parquet")
+    middle = files.selectExpr("percentile_approx(file_id, 0.5)").first()[0]
+    files.where(F.col("file_id") <= middle).write.parquet(str(tmp_path / "old/feed_files.parquet"))
+    files.where(F.col("file_id") > middle).write.parquet(str(tmp_path / "new/feed_files.parquet"))
+    feeds.feed_union_by_text(spark, str(tmp_path / "old"), str(tmp_path / "first"))
+    merged = feeds.feed_union_by_text(spark, str(tmp_path / "new"), str(tmp_path / "second"), str(tmp_path / "first/store"))
+    assert_same(merged, feeds.FEED_UNION_BY_TEXT_SQL, sf001)

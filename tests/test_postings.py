@@ -72,6 +72,7 @@ def test_jobs_match_duckdb(spark, sf001):
     assert_same(postings.question_score_vectors(spark, sf001), postings.QUESTION_SCORE_VECTORS_SQL, sf001)
     assert_same(postings.score_sum_and_max(spark, sf001), postings.SCORE_SUM_AND_MAX_SQL, sf001)
     assert_same(postings.tag_quantifiers(spark, sf001), postings.TAG_QUANTIFIERS_SQL, sf001)
+    assert_same(postings.tag_accepted_answers(spark, sf001), postings.TAG_ACCEPTED_ANSWERS_SQL, sf001)
 
 
 def test_report_median_and_dominant(spark):

@@ -3,7 +3,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from kestrel.operators import scans
+from kestrel.operators import ranking, scans
 from kestrel.plans import signals
 from kestrel.streaming import signals as streams
 from tests.oracle import assert_same
@@ -12,7 +12,7 @@ from tests.oracle import assert_same
 def test_batch_jobs_match_duckdb(spark, sf001):
     for name in ["sheets_union", "sheets_intersection", "sheets_difference", "update_hours",
                  "sheet_active_hours", "sheet_bracket_balance", "global_bracket_balance",
-                 "line_of_sight", "line_of_sight_long_profile", "lowest_points_per_profile"]:
+                 "line_of_sight", "line_of_sight_long_profile", "lowest_points_per_profile", "profile_without_lowest"]:
         assert_same(getattr(signals, name)(spark, sf001), getattr(signals, name.upper() + "_SQL"), sf001)
 
 
@@ -34,6 +34,13 @@ def test_line_of_sight_chunks(spark):
         assert got == [(1, 0, 0.0), (1, 1, 1.0), (1, 2, 4.0), (1, 3, 4.0), (2, 5, 0.0)]
 
 
+def test_rows_left_after_the_lowest(spark):
+    rows = [(1, 7, 2.0)] * 4 + [(1, 3, 1.0), (1, 9, 5.0), (2, 1, 1.0)]
+    df = spark.createDataFrame(rows, "profile_id long, pos long, height double")
+    left = ranking.remainder_after_k(df, ["profile_id"], ["height", "pos"], 3).collect()
+    assert sorted(map(tuple, left)) == [(1, 2.0, 7), (1, 2.0, 7), (1, 5.0, 9)]
+
+
 def _split_updates(spark, sf_dir, parts):
     folder = tempfile.mkdtemp(prefix="kestrel-stream-")
     rows = spark.read.parquet(f"{sf_dir}/signal_updates.parquet")

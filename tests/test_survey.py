@@ -60,6 +60,7 @@ def test_routes_agree(spark):
 def test_jobs_match_duckdb(spark, sf001):
     assert_same(survey.survey_respondent_summary(spark, sf001), survey.SURVEY_RESPONDENT_SUMMARY_SQL, sf001)
     assert_same(survey.survey_cohort_averages(spark, sf001), survey.SURVEY_COHORT_AVERAGES_SQL, sf001)
+    assert_same(survey.survey_activity_hours(spark, sf001), survey.SURVEY_ACTIVITY_HOURS_SQL, sf001)
     fams = {r.column_name: r.family for r in survey.survey_column_families(spark, sf001).collect()}
     assert fams["t180101"] == "primaryNeeds" and fams["t180501"] == "work" and fams["t180201"] == "other"
     assert "t500101" not in fams and "tucaseid" not in fams
