@@ -159,3 +159,22 @@ def test_language_model_beats_word_frequencies_on_unseen_texts(documents, odd):
     scored = pitman_yor.score_documents(odd.withColumn("held_out", F.lit(None).cast("boolean"))).collect()
     assert len(scored) == len(ODD) + 2 and all(np.isfinite(r.score) for r in scored)
     assert pitman_yor.score_documents(table.limit(0)).count() == 0
+
+
+def test_words_of_odd_spelling_make_a_text_less_probable(documents):
+    from pyspark.sql import functions as F
+
+    # the garbled texts are made up for the test
+    rows = [(i, words(i, 60, 500)) for i in range(100)] + [(101, words(101, 20, 500)), (102, "Жщ#{}~ " * 20), (103, "x%Q" * 2000)]
+    table = documents(rows).withColumn("held_out", F.col("doc_id") > 100)
+    found = {r.doc_id: r for r in pitman_yor.score_documents(table).where("held_out").collect()}
+    assert found[101].perplexity < found[102].perplexity < found[103].perplexity
+    assert found[103].score < -2000
+
+
+def test_language_model_beats_word_frequencies_where_unseen_words_are_one_event(documents):
+    from pyspark.sql import functions as F
+
+    table = documents([(i, words(i, 60, 3000)) for i in range(300)]).withColumn("held_out", F.col("doc_id") % 5 == 1)
+    found = pitman_yor.score_documents(table).where("held_out").agg(F.sum("unseen_event_score"), F.sum("base_score")).first()
+    assert found[0] > found[1]
