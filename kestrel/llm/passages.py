@@ -4,7 +4,10 @@
    positions hold at least one (minimizers).
 2. Seeds found in one document only are dropped.  Every other occurrence is matched
    with the first one, in the document with the smallest id, so a seed of any
-   frequency yields one match for each occurrence, never all pairs.
+   frequency yields one match for each occurrence, never all pairs.  Where a document
+   repeats a seed, the n-th occurrence is also matched with the n-th one elsewhere:
+   the first kind of match finds each copy of a passage, the second passages that
+   repeat themselves.
 3. Chains: ordered matches between two documents are joined at a cost for gaps; a
    Fenwick tree finds the best chain to continue.  Fifty equal words hold five seeds
    at least and ten on average; a chain of one match is taken for chance.
@@ -52,11 +55,13 @@ def seeds(text: bytes) -> tuple[np.ndarray, np.ndarray]:
     lowest = np.lib.stride_tricks.sliding_window_view(mixed, width).argmin(axis=1)
     places = np.unique(lowest + np.arange(len(lowest)))
     found = mixed[places]
-    # the n-th time that a text repeats a seed, it stands for the n-th time in other texts
+    # the n-th time that a text repeats a seed, it stands for the n-th time in other texts, and for the first
     order = np.argsort(found, kind="stable")
     turn = np.empty(len(found), np.uint64)
     turn[order] = np.arange(len(found)) - np.searchsorted(found[order], found[order])
-    return (found + turn * np.uint64(0xD6E8FEB86659FD93)).view(np.int64), places
+    again = turn > 0
+    hashes = np.concatenate([found + turn * np.uint64(0xD6E8FEB86659FD93), found[again]])
+    return hashes.view(np.int64), np.concatenate([places, places[again]])
 
 
 class FenwickMaximum:

@@ -105,6 +105,13 @@ def test_repeated_passages_are_found_and_cut(documents, odd):
     assert passages.repeated_passages(odd.limit(0)).count() == 0
 
 
+def test_every_copy_of_a_passage_is_found_where_the_source_holds_it_once(documents):
+    shared = words(99, 60)
+    table = documents([(1, words(1, 80) + " " + shared), (2, " ".join(words(i, 70) + " " + shared for i in (2, 3, 4)))])
+    found = sorted((r.word_start, r.word_end) for r in passages.repeated_passages(table).collect())
+    assert found == [(70, 130), (200, 260), (330, 390)]
+
+
 def test_documents_without_passages_stay_whole_where_the_filter_lets_them_through(documents, odd, monkeypatch):
     from pyspark.sql import functions as F
 
