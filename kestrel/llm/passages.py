@@ -10,13 +10,16 @@
    repeat themselves.
 3. Chains: ordered matches between two documents are joined at a cost for gaps; a
    Fenwick tree finds the best chain to continue.  Fifty equal words hold five seeds
-   at least and ten on average; a chain of one match is taken for chance.
+   at least and ten on average, but with words replaced a single one may be left.  Most
+   chains of one match are common phrases, so each seed carries one bit for each word
+   around it, which tell where the texts surely part too soon; the others are aligned.
 4. Chains are aligned word by word, which extends them to where the texts part, and
    stretches of a document that different sources cover are united.
 """
 
 import re
 from collections.abc import Iterator
+from hashlib import blake2b
 from string import ascii_lowercase, ascii_uppercase
 from zlib import crc32
 
@@ -32,11 +35,12 @@ from kestrel.session import job_dir, write_table
 SEED_WORDS = 5
 WINDOW = 9
 LEAST_WORDS = 50
-LEAST_MATCHES = 2
+LEAST_AROUND = 20  # words that a single match must seem to reach over; any fewer are a common phrase
 LEAST_SIMILARITY = 0.8
 GAP_COST = 0.05  # for each word skipped in either text
 FARTHEST = 40  # words between matches of one chain
 REACH = 48  # words that an alignment may extend a chain by
+BITS = 64  # words before a place, and from it on, that a seed carries one bit of each
 DOCUMENTS_AT_ONCE = 8  # held as Python objects with all their chains
 WORD = re.compile(rb"\S+")
 
@@ -64,6 +68,31 @@ def seeds(text: bytes) -> tuple[np.ndarray, np.ndarray]:
     return hashes.view(np.int64), np.concatenate([places, places[again]])
 
 
+def surroundings(text: bytes, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """One bit of each of the 64 words before every place, and of the 64 from it on."""
+    if not len(places):
+        return np.empty(0, np.int64), np.empty(0, np.int64)
+    bits = np.fromiter(map(crc32, text.lower().split()), np.uint32) & 1
+    # where the text has no words, bits of its own, so that ends of different texts do not look alike
+    outside = np.unpackbits(np.frombuffer(blake2b(text, digest_size=BITS // 4).digest(), np.uint8))
+    padded = np.concatenate([outside[:BITS], bits.astype(np.uint8), outside[BITS:]])
+    around = np.lib.stride_tricks.sliding_window_view(padded, 2 * BITS)[places]
+    packed = np.packbits(around, axis=1).view(np.int64)
+    return packed[:, 0], packed[:, 1]
+
+
+def reach(before: np.ndarray, after: np.ndarray) -> np.ndarray:
+    """Words that an alignment along each single match covers at most, from the bits in which the two texts differ."""
+    covered = np.zeros(len(before), np.int64)
+    for differing, backward in ((before, True), (after, False)):
+        same = np.unpackbits(np.ascontiguousarray(differing, np.int64).view(np.uint8).reshape(-1, 8), axis=1) == 0
+        same = (same[:, ::-1] if backward else same)[:, :REACH + SEED_WORDS]
+        balance = np.cumsum(np.where(same, 1, -4), axis=1)
+        balance = np.concatenate([np.zeros((len(balance), 1), balance.dtype), balance], axis=1)
+        covered += balance.shape[1] - 1 - balance[:, ::-1].argmax(axis=1)
+    return covered
+
+
 class FenwickMaximum:
     """The highest value, and who has it, among all positions below a given one."""
 
@@ -156,21 +185,20 @@ def _seed_table(documents: DataFrame, bitmap: np.ndarray | None) -> DataFrame:
                 for own, text in zip(part.column(0).to_pylist(), part.column(1).to_pylist()):
                     hashes, places = seeds(text)
                     if shared.value is None:
-                        hashes = np.unique(hashes)
-                        places = hashes
+                        found.append((np.unique(hashes),))
                     else:
                         kept = passes(shared.value, hashes)
                         hashes, places = hashes[kept], places[kept]
-                    found.append((hashes, np.full(len(hashes), own), places))
+                        found.append((hashes, np.full(len(hashes), own), places, *surroundings(text, places)))
                 columns = [pa.array(np.concatenate(column), pa.int64()) for column in zip(*found)]
-                yield pa.RecordBatch.from_arrays(columns[:1] if shared.value is None else columns,
-                                                 ["seed", "doc_id", "place"][: 1 if shared.value is None else 3])
+                yield pa.RecordBatch.from_arrays(columns, ["seed", "doc_id", "place", "before", "after"][:len(columns)])
 
-    return documents.mapInArrow(find, "seed long" if bitmap is None else "seed long, doc_id long, place long")
+    return documents.mapInArrow(find, "seed long" if bitmap is None else
+                                "seed long, doc_id long, place long, before long, after long")
 
 
 def _chain_table(matches: DataFrame) -> DataFrame:
-    """One row for each chain of at least two matches, with its places in both documents."""
+    """One row for each chain that may be part of a passage, with its places in both documents."""
     def join_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = None
         for batch in batches:
@@ -187,12 +215,14 @@ def _chain_table(matches: DataFrame) -> DataFrame:
             yield chained(held, [])
 
     def chained(rows, borders) -> pa.RecordBatch:
-        found = []
+        found, far = [], reach(rows[4], rows[5]) >= LEAST_AROUND
         for start, stop in zip([0, *borders], [*borders, len(rows[0])]):
-            here, there = rows[2][start:stop].tolist(), rows[3][start:stop].tolist()
-            if len(here) >= LEAST_MATCHES:
+            if stop - start > 1 or far[start]:
+                here, there = rows[2][start:stop].tolist(), rows[3][start:stop].tolist()
+                joined = chains(here, there)
+                taken = {here[at] for chain in joined if len(chain) > 1 for at in chain}  # by a longer chain of the same texts
                 found += [(rows[0][start], rows[1][start], [here[at] for at in chain], [there[at] for at in chain])
-                          for chain in chains(here, there) if len(chain) >= LEAST_MATCHES]
+                          for chain in joined if len(chain) > 1 or far[start + chain[0]] and here[chain[0]] not in taken]
         names = ["doc_id", "source_id", "here", "there"]
         return pa.RecordBatch.from_arrays(
             [pa.array(column, kind) for column, kind in
@@ -269,11 +299,13 @@ def repeated_passages(documents: DataFrame, least_words: int = LEAST_WORDS, id_c
     repeated = _seed_table(texts, None).groupBy("seed").count().where("count > 1").select("seed")
     places = write_table(_seed_table(texts, hash_filter(repeated)), f"{folder}/places")
     firsts = write_table(
-        places.groupBy("seed").agg(F.min(F.struct("doc_id", "place")).alias("first"), F.max("doc_id").alias("last_id"))
+        places.groupBy("seed").agg(F.min(F.struct("doc_id", "place", "before", "after")).alias("first"), F.max("doc_id").alias("last_id"))
         .where("last_id > first.doc_id").select("seed", "first.*")
-        .withColumnsRenamed({"doc_id": "source_id", "place": "there"}), f"{folder}/firsts")
+        .withColumnsRenamed({"doc_id": "source_id", "place": "there", "before": "before_there", "after": "after_there"}),
+        f"{folder}/firsts")
     matches = places.withColumnRenamed("place", "here").join(firsts, "seed").where("doc_id > source_id") \
-        .select("doc_id", "source_id", "here", "there")
+        .select("doc_id", "source_id", "here", "there", F.col("before").bitwiseXOR(F.col("before_there")).alias("before"),
+                F.col("after").bitwiseXOR(F.col("after_there")).alias("after"))
     found = write_table(_chain_table(matches), f"{folder}/chains")
     sources = texts.where(may_be_in(found.select("source_id"), F.col("doc_id"))).withColumnRenamed("doc_id", "source_id")
     covered = found.join(sources, "source_id").withColumn("source", _source_words(F.col("text"), F.col("there"))) \

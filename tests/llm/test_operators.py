@@ -112,6 +112,14 @@ def test_every_copy_of_a_passage_is_found_where_the_source_holds_it_once(documen
     assert found == [(70, 130), (200, 260), (330, 390)]
 
 
+def test_a_passage_with_a_single_seed_left_is_found(documents):
+    shared = words(111, 60).split()
+    edited = ["other" if at in (8, 15, 22, 29, 36, 43, 50) else word for at, word in enumerate(shared)]
+    texts = [" ".join([words(1, 80), *shared, words(5, 80)]), " ".join([words(2, 70), *edited, words(3, 70)])]
+    assert len(np.intersect1d(*[passages.seeds(text.encode())[0] for text in texts])) == 1
+    assert [r.doc_id for r in passages.repeated_passages(documents([*enumerate(texts)])).collect()] == [1]
+
+
 def test_documents_without_passages_stay_whole_where_the_filter_lets_them_through(documents, odd, monkeypatch):
     from pyspark.sql import functions as F
 
