@@ -36,16 +36,17 @@ def _seed(words: str, start: str, mask: str) -> Column:
 
 
 def benchmark_seeds(benchmark: DataFrame, id_col: str = "item_id", text_col: str = "text") -> DataFrame:
-    """Seeds of all items, each with the item's words around it that a document has to match.
+    """Seeds of all items, one row for each stretch of 13 words around them that a document may match.
 
     Items of fewer words than a seed spans have one seed of each mask.
     """
     items = benchmark.select(F.col(id_col).alias("item_id"), F.filter(words_of(F.col(text_col)), lambda w: w != "").alias("words")) \
         .where("size(words) > 0")
     starts = items.select("item_id", "words", F.explode(F.expr(f"sequence(0, greatest(size(words) - {SPAN}, 0))")).alias("at"))
-    first = f"greatest(least(at, size(words) - {COMPARED_WORDS}), 0)"
-    return starts.select("item_id", F.expr(f"slice(words, {first} + 1, {COMPARED_WORDS})").alias("passage"),
-                         F.expr(f"at - {first}").alias("before"),
+    last = f"least(at, greatest(size(words) - {COMPARED_WORDS}, 0))"
+    around = starts.withColumn("first", F.explode(F.expr(f"sequence(greatest(at - {COMPARED_WORDS - SPAN}, 0), {last})")))
+    return around.select("item_id", F.expr(f"slice(words, first + 1, {COMPARED_WORDS})").alias("passage"),
+                         F.expr("at - first").alias("before"),
                          F.explode(F.array(*[_seed("words", "at", mask) for mask in MASKS])).alias("seed"))
 
 

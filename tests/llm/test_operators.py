@@ -142,6 +142,22 @@ def test_benchmark_overlaps_survive_replaced_words(spark, documents, odd):
     assert decontamination.contaminated_passages(odd.limit(0), benchmark).count() == 0
 
 
+def test_benchmark_overlaps_are_found_wherever_the_seed_lies_in_them(spark, documents):
+    from itertools import combinations
+
+    item, pairs = words(7, 30).split(), list(combinations(range(13), 2))
+    benchmark = spark.createDataFrame([(1, " ".join(item))], "item_id long, text string")
+    rows, promised = [], set()
+    for number, replaced in enumerate(pairs):
+        part = ["replaced" if at in replaced else word for at, word in enumerate(item[8:21])]
+        rows.append((number, " ".join([words(number + 100, 20), *part, words(number + 300, 20)])))
+        if any(all(mask[at - start] == "0" for at in replaced if 0 <= at - start < len(mask))
+               for mask in decontamination.MASKS for start in range(5)):
+            promised.add(number)
+    found = {r.doc_id for r in decontamination.contaminated_passages(documents(rows), benchmark).collect()}
+    assert promised and promised <= found
+
+
 def test_languages_are_told_apart_on_unseen_texts(spark, documents):
     stock = {"aa": ["kala", "mana", "saka", "lama"], "bb": ["ruste", "vint", "gorst", "plen"]}
     rows = [(i, " ".join(random.Random(i).choices(stock[name], k=20)), name, "web", 0) for i in range(60) for name in [("aa", "bb")[i % 2]]]
