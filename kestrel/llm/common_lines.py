@@ -33,6 +33,7 @@ SHARDS = 1024
 SLOTS = 4  # of a bucket
 MOST_MOVES = 200  # of marks to their other bucket before a shard gets a further part
 SPREAD = 0x5BD1E995  # odd factor that scatters marks over the buckets
+SALTS = 32  # tasks that may share the lookups of one key
 BROADCAST_BYTES = 64 << 20  # larger filters are left out, and all lines are looked up
 
 FILTER = "shard int, buckets int, slots binary"
@@ -255,9 +256,11 @@ def drop_common_lines(documents: DataFrame, index: LineIndex, id_col: str = "doc
             .groupBy("key", "doc_id").agg(F.sum("step").alias("held")).where("held > 0") \
             .groupBy("key").agg(F.count("*").alias("n_docs"), F.max("doc_id").alias("last_doc")) \
             .where(F.col("n_docs") >= index.least_documents)
-        # a key that most documents hold is split by adaptive execution: the counted side has one row for it
+        # a key that most documents hold is dealt over several tasks
+        counted = counted.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
         dropped = rows.select("doc_id", F.explode(passing(_distinct_keys(F.col("text")))).alias("key")) \
-            .join(counted, "key").where("doc_id != last_doc") \
+            .withColumn("salt", F.pmod(F.xxhash64("doc_id"), F.lit(SALTS)).cast("int")) \
+            .join(counted, ["key", "salt"]).where("doc_id != last_doc") \
             .groupBy("doc_id").agg(F.collect_set("key").alias("dropped"))
         rows = rows.join(dropped, "doc_id", "left")
     else:
