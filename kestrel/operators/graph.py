@@ -1,31 +1,46 @@
-"""Move graphs over grid cells and per-level searches.
+"""Move graphs over grid cells, and searches on them.
 
-The edge table is a Spark join of open cells with the move table.  Searches
-run per level as a grouped map: a level-synchronous join loop would need one
-Spark round per hop (hundreds on large levels), while one level — bounded by
-its raster, not by the table — is searched in linear time inside one task, and
-all levels are searched in parallel.
+An edge table is a Spark join of the places a piece can take with a move table, which
+is plain data: unit moves of a single cell, or moves of pieces that have several states
+and cover several cells.  Searches on these tables are in ``search``.
 """
 
 from __future__ import annotations
 
-import sys
+from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
-from collections import deque
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Functions of this module run inside Python workers (grouped maps); ship them by
-# value so executors need no installed copy of the package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+from kestrel.operators import search
 
 # The four unit moves: label, row change, column change.
 UNIT_MOVES = [("Left", 0, -1), ("Right", 0, 1), ("Up", -1, 0), ("Down", 1, 0)]
 
 
+class Move(NamedTuple):
+    """A move of a piece in ``state``: its place changes by ``rows`` and ``cols``, its state to ``next_state``."""
+
+    state: str
+    label: str
+    rows: int
+    cols: int
+    next_state: str
+
+
+# A block of two cells that rolls over its edges.  The cells it covers, from its place.
+BLOCK_FOOTPRINT = {"standing": [(0, 0)], "across": [(0, 0), (0, 1)], "along": [(0, 0), (1, 0)]}
+BLOCK_MOVES = [
+    Move("standing", "Left", 0, -2, "across"), Move("standing", "Right", 0, 1, "across"),
+    Move("standing", "Up", -2, 0, "along"), Move("standing", "Down", 1, 0, "along"),
+    Move("across", "Left", 0, -1, "standing"), Move("across", "Right", 0, 2, "standing"),
+    Move("across", "Up", -1, 0, "across"), Move("across", "Down", 1, 0, "across"),
+    Move("along", "Up", -1, 0, "standing"), Move("along", "Down", 2, 0, "standing"),
+    Move("along", "Left", 0, -1, "along"), Move("along", "Right", 0, 1, "along"),
+]
+
+
 def grid_edges(cells: DataFrame, moves=UNIT_MOVES) -> DataFrame:
     """``level_id, src_row, src_col, label, dst_row, dst_col`` for every legal move:
     both cells open and inside the level."""
@@ -58,82 +73,76 @@ def expand_frontier(frontier: DataFrame, edges: DataFrame, visited: DataFrame) -
     return fresh.groupBy("level_id", "row", "col").agg(F.min("path").alias("path"))
 
 
-def _bfs(open_set: set, start: tuple) -> dict:
-    dist = {start: 0}
-    queue = deque([start])
-    while queue:
-        r, c = queue.popleft()
-        d = dist[(r, c)] + 1
-        for _, dr, dc in UNIT_MOVES:
-            nxt = (r + dr, c + dc)
-            if nxt in open_set and nxt not in dist:
-                dist[nxt] = d
-                queue.append(nxt)
-    return dist
-
-
-def _first_marker(pdf: pd.DataFrame, marker: str):
-    hits = pdf[pdf["marker"] == marker]
-    if hits.empty:
-        return None
-    first = hits.sort_values(["row", "col"]).iloc[0]
-    return int(first["row"]), int(first["col"])
-
-
-def _distances(pdf: pd.DataFrame) -> pd.DataFrame:
-    start = _first_marker(pdf, "S")
-    if start is None:
-        return _EMPTY_DIST
-    open_set = set(zip(pdf["row"].astype(int), pdf["col"].astype(int)))
-    dist = _bfs(open_set, start)
-    return pd.DataFrame({
-        "level_id": pd.Series([pdf["level_id"].iloc[0]] * len(dist), dtype="int64"),
-        "row": pd.Series([p[0] for p in dist], dtype="int32"),
-        "col": pd.Series([p[1] for p in dist], dtype="int32"),
-        "hops": pd.Series(list(dist.values()), dtype="int32"),
-    })
+def piece_places(cells: DataFrame, footprint: Mapping[str, Sequence[tuple[int, int]]]) -> DataFrame:
+    """``level_id, row, col, state`` of every place where all cells that the piece covers are open.
 
+    Each open cell votes for the places that would cover it; a place needs all its votes.
+    """
+    covering = F.array(*[F.struct(F.lit(state).alias("state"), F.lit(rows).alias("rows"), F.lit(cols).alias("cols"),
+                                  F.lit(len(set(covered))).alias("size"))
+                         for state, covered in footprint.items() for rows, cols in sorted(set(covered))])
+    votes = cells.where("open").select("level_id", "row", "col", F.explode(covering).alias("part")).select(
+        "level_id", (F.col("row") - F.col("part.rows")).alias("row"), (F.col("col") - F.col("part.cols")).alias("col"),
+        "part.state", "part.size")
+    return votes.groupBy("level_id", "row", "col", "state", "size").agg(F.count("*").alias("votes")) \
+        .where("votes = size").select("level_id", "row", "col", "state")
 
-_EMPTY_DIST = pd.DataFrame({"level_id": pd.Series([], dtype="int64"), "row": pd.Series([], dtype="int32"),
-                            "col": pd.Series([], dtype="int32"), "hops": pd.Series([], dtype="int32")})
 
+def piece_edges(cells: DataFrame, moves: Sequence[Move], footprint: Mapping[str, Sequence[tuple[int, int]]]) -> DataFrame:
+    """Every legal move of a piece: ``level_id, src_row, src_col, src_state, label, dst_row, dst_col, dst_state``.
 
-def bfs_distances(cells: DataFrame) -> DataFrame:
-    """``level_id, row, col, hops``: open cells reachable from the level's first ``S``."""
-    open_cells = cells.where("open").select("level_id", "row", "col", "marker")
-    return open_cells.groupBy("level_id").applyInPandas(_distances, "level_id long, row int, col int, hops int")
+    ``footprint`` gives the cells that each state covers, as row and column offsets from
+    the piece's place.  A move is legal if all cells covered before and after it are open.
+    """
+    places = piece_places(cells, footprint)
+    table = F.array(*[F.struct(*[F.lit(value).alias(name) for name, value in move._asdict().items()]) for move in moves])
+    tried = places.select("level_id", "row", "col", "state",
+                          F.explode(F.filter(table, lambda move: move["state"] == F.col("state"))).alias("move"))
+    tried = tried.select(
+        "level_id", F.col("row").alias("src_row"), F.col("col").alias("src_col"), F.col("state").alias("src_state"),
+        "move.label", (F.col("row") + F.col("move.rows")).alias("dst_row"),
+        (F.col("col") + F.col("move.cols")).alias("dst_col"), F.col("move.next_state").alias("dst_state"))
+    targets = places.toDF("level_id", "dst_row", "dst_col", "dst_state")
+    return tried.join(targets, ["level_id", "dst_row", "dst_col", "dst_state"], "left_semi").select(
+        "level_id", "src_row", "src_col", "src_state", "label", "dst_row", "dst_col", "dst_state")
 
 
-# Label order used to pick among equally short paths (string order of the labels).
-_LABEL_ORDER = sorted(UNIT_MOVES, key=lambda m: m[0])
+def _first_marked(cells: DataFrame, marker: str) -> DataFrame:
+    """``level_id, node`` of each level's first cell with the marker, by row, then column."""
+    return cells.where(F.col("marker") == marker).groupBy("level_id").agg(F.min(F.struct("row", "col")).alias("at")) \
+        .select("level_id", search.node(F.col("at.row"), F.col("at.col")).alias("node"))
 
 
-def _solve(pdf: pd.DataFrame) -> pd.DataFrame:
-    start, target = _first_marker(pdf, "S"), _first_marker(pdf, "T")
-    if start is None or target is None:
-        return _EMPTY_PATH
-    open_set = set(zip(pdf["row"].astype(int), pdf["col"].astype(int)))
-    to_target = _bfs(open_set, target)  # moves are symmetric: distances to T
-    if start not in to_target:
-        return _EMPTY_PATH
-    moves, here = [], start
-    while here != target:
-        need = to_target[here] - 1
-        for label, dr, dc in _LABEL_ORDER:
-            nxt = (here[0] + dr, here[1] + dc)
-            if to_target.get(nxt) == need:
-                moves.append(label)
-                here = nxt
-                break
-    return pd.DataFrame({"level_id": [pdf["level_id"].iloc[0]], "n_moves": [len(moves)], "moves": [moves]})
+def _coded(edges: DataFrame) -> DataFrame:
+    """Unit moves as edges between node numbers."""
+    return edges.select("level_id", search.node(F.col("src_row"), F.col("src_col")).alias("src"), "label",
+                        search.node(F.col("dst_row"), F.col("dst_col")).alias("dst"))
 
 
-_EMPTY_PATH = pd.DataFrame({"level_id": pd.Series([], dtype="int64"), "n_moves": pd.Series([], dtype="int32"),
-                            "moves": pd.Series([], dtype="object")})
+def bfs_distances(cells: DataFrame) -> DataFrame:
+    """``level_id, row, col, hops``: open cells reachable from the level's first ``S``."""
+    backwards = _coded(grid_edges(cells)).select("level_id", F.col("dst").alias("src"), "label", F.col("src").alias("dst"))
+    steps = search.steps_to(backwards, _first_marked(cells, "S"))
+    return steps.select("level_id", search.node_row(F.col("node")).alias("row"),
+                        search.node_col(F.col("node")).alias("col"), F.col("hops").cast("int").alias("hops"))
 
 
 def shortest_paths(cells: DataFrame) -> DataFrame:
     """``level_id, n_moves, moves``: a shortest move sequence from the first ``S`` to the
     first ``T``; among equally short ones, the smallest label list."""
-    open_cells = cells.where("open").select("level_id", "row", "col", "marker")
-    return open_cells.groupBy("level_id").applyInPandas(_solve, "level_id long, n_moves int, moves array<string>")
+    return search.ways_to(_coded(grid_edges(cells)), _first_marked(cells, "S"), _first_marked(cells, "T"))
+
+
+def piece_solutions(cells: DataFrame, moves: Sequence[Move], footprint: Mapping[str, Sequence[tuple[int, int]]],
+                    upright: str) -> DataFrame:
+    """As ``shortest_paths`` for a piece that has to begin and end in the state ``upright``.
+
+    The state must cover the piece's own place alone.
+    """
+    states = [upright, *sorted(footprint.keys() - {upright})]  # numbered from 0, as the marked cells' nodes are
+    number = F.create_map(*[F.lit(part) for at, state in enumerate(states) for part in (state, at)])
+    edges = piece_edges(cells, moves, footprint)
+    coded = edges.select(
+        "level_id", search.node(F.col("src_row"), F.col("src_col"), number[F.col("src_state")]).alias("src"), "label",
+        search.node(F.col("dst_row"), F.col("dst_col"), number[F.col("dst_state")]).alias("dst"))
+    return search.ways_to(coded, _first_marked(cells, "S"), _first_marked(cells, "T"))

@@ -1,5 +1,5 @@
-"""Puzzle-level jobs over ``level_rows``: cells, move graph, distances from the
-start and shortest solutions."""
+"""Puzzle-level jobs over ``level_rows``: cells, move graphs of a cell and of a rolling
+block, distances from the start and shortest solutions."""
 
 from __future__ import annotations
 
@@ -33,6 +33,16 @@ def level_shortest_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     return graph.shortest_paths(_cells(spark, data_dir))
 
 
+def level_block_moves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Legal moves of a rolling two-cell block on every level, with the state it has before and after."""
+    return graph.piece_edges(_cells(spark, data_dir), graph.BLOCK_MOVES, graph.BLOCK_FOOTPRINT)
+
+
+def level_block_solutions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A shortest way to roll the block from standing on the start to standing on the target."""
+    return graph.piece_solutions(_cells(spark, data_dir), graph.BLOCK_MOVES, graph.BLOCK_FOOTPRINT, "standing")
+
+
 # The same results as DuckDB SQL, used to check the jobs; queries over ``level_rows``.
 _CELLS_SQL = """
 lines AS (SELECT DISTINCT level_id, row_no, line FROM level_rows),
@@ -60,3 +70,29 @@ SELECT s.level_id, s.row AS src_row, s.col AS src_col, s.m.label AS label,
 FROM src s JOIN cells d ON d.level_id = s.level_id AND d.row = s.row + s.m.dr AND d.col = s.col + s.m.dc
 WHERE d.open
 """
+
+# Covered cells of each state, and the places where all of them are open.
+LEVEL_BLOCK_MOVES_SQL = f"""
+WITH {_CELLS_SQL},
+free AS (SELECT level_id, row, col FROM cells WHERE open),
+places AS (
+  SELECT level_id, row, col, 'standing' AS state FROM free
+  UNION ALL
+  SELECT a.level_id, a.row, a.col, 'across' FROM free a
+  JOIN free b ON b.level_id = a.level_id AND b.row = a.row AND b.col = a.col + 1
+  UNION ALL
+  SELECT a.level_id, a.row, a.col, 'along' FROM free a
+  JOIN free b ON b.level_id = a.level_id AND b.row = a.row + 1 AND b.col = a.col
+),
+moves(state, label, rows, cols, next_state) AS (VALUES
+  ('standing', 'Left', 0, -2, 'across'), ('standing', 'Right', 0, 1, 'across'),
+  ('standing', 'Up', -2, 0, 'along'), ('standing', 'Down', 1, 0, 'along'),
+  ('across', 'Left', 0, -1, 'standing'), ('across', 'Right', 0, 2, 'standing'),
+  ('across', 'Up', -1, 0, 'across'), ('across', 'Down', 1, 0, 'across'),
+  ('along', 'Up', -1, 0, 'standing'), ('along', 'Down', 2, 0, 'standing'),
+  ('along', 'Left', 0, -1, 'along'), ('along', 'Right', 0, 1, 'along'))
+SELECT s.level_id, s.row AS src_row, s.col AS src_col, s.state AS src_state, m.label,
+       d.row AS dst_row, d.col AS dst_col, d.state AS dst_state
+FROM places s JOIN moves m ON m.state = s.state
+JOIN places d ON d.level_id = s.level_id AND d.row = s.row + m.rows AND d.col = s.col + m.cols AND d.state = m.next_state
+"""

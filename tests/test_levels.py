@@ -1,4 +1,6 @@
-from kestrel.operators import graph
+import random
+
+from kestrel.operators import graph, search
 from kestrel.plans import levels
 from kestrel.sources import levels as src
 from tests.oracle import assert_same
@@ -46,6 +48,7 @@ def test_bfs_consistent_with_edges(spark, sf001):
 def test_jobs_match_duckdb(spark, sf001):
     assert_same(levels.parse_level_cells(spark, sf001), levels.PARSE_LEVEL_CELLS_SQL, sf001)
     assert_same(levels.level_grid_edges(spark, sf001), levels.LEVEL_GRID_EDGES_SQL, sf001)
+    assert_same(levels.level_block_moves(spark, sf001), levels.LEVEL_BLOCK_MOVES_SQL, sf001)
 
 
 def test_expand_frontier_matches_search(spark):
@@ -65,3 +68,68 @@ def test_expand_frontier_matches_search(spark):
         depth += 1
     bfs = {(r.row, r.col): r.hops for r in graph.bfs_distances(cells).collect()}
     assert hops == bfs
+
+
+def _block_ways(lines):
+    """Shortest ways of the rolling block by trying every move from every place reached."""
+    free = {(r, c) for r, line in enumerate(lines) for c, mark in enumerate(line) if mark != "-"}
+    marked = {mark: min((r, c) for r, c in free if lines[r][c] == mark) for mark in "ST"}
+    reached, ways = set(), {(*marked["S"], "standing"): []}
+    while ways:
+        if (*marked["T"], "standing") in ways:
+            return ways[*marked["T"], "standing"]
+        reached |= ways.keys()
+        further = {}
+        for (row, col, state), moves in ways.items():
+            for move in graph.BLOCK_MOVES:
+                place = (row + move.rows, col + move.cols, move.next_state)
+                covered = {(place[0] + r, place[1] + c) for r, c in graph.BLOCK_FOOTPRINT[move.next_state]}
+                if move.state == state and covered <= free and place not in reached:
+                    further[place] = min(further.get(place, ["~"]), moves + [move.label])
+        ways = further
+    return None
+
+
+def test_rolling_block(spark):
+    draw = random.Random(4)
+    grids = {}
+    for level in range(30):
+        rows, cols = draw.randint(3, 9), draw.randint(3, 12)
+        lines = [[draw.choice("oooooo-") for _ in range(cols)] for _ in range(rows)]
+        lines[draw.randrange(rows - 1)][0], lines[rows - 1][draw.randrange(cols)] = "S", "T"
+        grids[level] = ["".join(line) for line in lines]
+    cells = src.level_cells(_rows(spark, grids)).cache()
+    expected = {level: _block_ways(lines) for level, lines in grids.items()}
+    found = graph.piece_solutions(cells, graph.BLOCK_MOVES, graph.BLOCK_FOOTPRINT, "standing").collect()
+    assert {r.level_id: (r.n_moves, list(r.moves)) for r in found} == {
+        level: (len(way), way) for level, way in expected.items() if way}
+
+
+def test_any_move_table(spark):
+    # a knight, and a two-cell piece that only slides down
+    cells = src.level_cells(_rows(spark, {1: ["ooo", "ooo", "o-o"]}))
+    jumps = [graph.Move("on", f"{r},{c}", r, c, "on") for r in (-2, -1, 1, 2) for c in (-2, -1, 1, 2) if abs(r) != abs(c)]
+    edges = graph.piece_edges(cells, jumps, {"on": [(0, 0)]}).collect()
+    assert len(edges) == 12 and all((e.dst_row, e.dst_col) not in [(1, 1), (2, 1)] for e in edges)
+    slide = graph.piece_edges(cells, [graph.Move("flat", "Down", 1, 0, "flat")], {"flat": [(0, 0), (0, 1)]}).collect()
+    assert sorted((e.src_row, e.src_col) for e in slide) == [(0, 0), (0, 1)]
+
+
+def test_every_block_move_has_its_reverse(spark, sf001):
+    moves = {tuple(row) for row in levels.level_block_moves(spark, sf001).collect()}
+    back = {"Left": "Right", "Right": "Left", "Up": "Down", "Down": "Up"}
+    assert moves == {(m[0], *m[5:8], back[m[4]], *m[1:4]) for m in moves}
+
+
+def test_levels_larger_than_a_tile(spark):
+    draw = random.Random(8)
+    lines = [[draw.choice("oooo-") for _ in range(40)] for _ in range(30)]
+    lines[0][0], lines[29][39] = "S", "T"
+    cells = src.level_cells(_rows(spark, {1: ["".join(line) for line in lines], 2: ["SoT"]})).cache()
+    edges = graph._coded(graph.grid_edges(cells)).cache()
+    start, goal = graph._first_marked(cells, "S"), graph._first_marked(cells, "T")
+    whole, tiled = ({(r.level_id, r.node): (r.hops, r.label) for r in search.steps_to(edges, goal, size).collect()}
+                    for size in (512, 7))
+    assert whole == tiled and len(whole) > 500
+    ways = [sorted(map(str, search.ways_to(edges, start, goal, size).collect())) for size in (512, 7)]
+    assert ways[0] == ways[1] and len(ways[0]) == 2
