@@ -32,6 +32,18 @@ def global_rank(df: DataFrame, order: Sequence[Column], rank_col: str = "rank")
     return ranked.withColumn(rank_col, (F.col("_off") + local + 1).cast("long")).drop("_mid", "_pid", "_off")
 
 
+def running_total(df: DataFrame, order: Sequence[Column], value: str, total_col: str) -> DataFrame:
+    """Add ``total_col``, the sum of ``value`` up to and with each row in ``order``, a total order."""
+    numbered = materialize(df.orderBy(*order).withColumn("_mid", F.monotonically_increasing_id())) \
+        .withColumn("_pid", F.shiftright("_mid", _ROW_BITS))
+    before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = numbered.groupBy("_pid").agg(F.sum(value).alias("_n")) \
+        .select("_pid", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
+    within = Window.partitionBy("_pid").orderBy("_mid").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return numbered.join(F.broadcast(offsets), "_pid") \
+        .withColumn(total_col, F.col("_off") + F.sum(value).over(within)).drop("_mid", "_pid", "_off")
+
+
 def top_per_group(df: DataFrame, group: Sequence[str], order: Sequence[Column], payload: Sequence[str]) -> DataFrame:
     """One row per group, the first by ``order`` (ascending), via a map-side-combined min."""
     ordered = [o.alias(f"_o{i}") for i, o in enumerate(order)]

@@ -1,9 +1,11 @@
 import json
 
+import pytest
 from pyspark.sql import functions as F
 
 from kestrel.plans import feeds
 from kestrel.sources import feeds as src
+from kestrel.sources import stored
 from tests.oracle import assert_same
 
 
@@ -87,3 +89,48 @@ def test_stored_posts_are_merged_with_new_files(spark, sf001, tmp_path):
     feeds.feed_union_by_text(spark, str(tmp_path / "old"), str(tmp_path / "first"))
     merged = feeds.feed_union_by_text(spark, str(tmp_path / "new"), str(tmp_path / "second"), str(tmp_path / "first/store"))
     assert_same(merged, feeds.FEED_UNION_BY_TEXT_SQL, sf001)
+
+
+def test_post_store_loads(spark, sf001, tmp_path):
+    assert_same(feeds.feed_store_load(spark, sf001, out=str(tmp_path / "whole")), feeds.FEED_STORE_LOAD_SQL, sf001)
+    assert_same(stored.read(spark, str(tmp_path / "whole/store")), feeds.FEED_UNION_BY_TEXT_SQL, sf001)
+
+    # three loads leave the same table and, together, the same report
+    store, files = str(tmp_path / "store"), spark.read.parquet(f"{sf001}/feed_files.parquet")
+    stored.create(spark, store, feeds.POST_STORE, ["text"], buckets=5)
+    low, high = files.selectExpr("percentile_approx(file_id, array(0.3, 0.7))").first()[0]
+    reports = [feeds.load_posts(files.where(part), store, str(tmp_path / f"load-{n}"))
+               for n, part in enumerate([f"file_id <= {low}", f"file_id > {low} AND file_id <= {high}", f"file_id > {high}"])]
+    assert_same(reports[0].unionByName(reports[1]).unionByName(reports[2]), feeds.FEED_STORE_LOAD_SQL, sf001)
+    assert_same(stored.read(spark, store), feeds.FEED_UNION_BY_TEXT_SQL, sf001)
+    assert stored.read(spark, store, 0).count() == 0 < stored.read(spark, store, 1).count()
+    with pytest.raises(ValueError, match="not above"):
+        feeds.load_posts(files.where(f"file_id > {high}"), store, str(tmp_path / "again"))
+
+
+def test_failed_load_leaves_the_last_version(spark, tmp_path):
+    path = str(tmp_path / "store")
+    stored.create(spark, path, "name string, size long", ["name"], buckets=4)
+    rows = spark.createDataFrame([(f"n{i}", i) for i in range(50)], "name string, size long")
+    assert stored.load(rows, path, lambda old, new: old.unionByName(new), 1) == 1
+
+    def broken(old, new):
+        return old.unionByName(new).withColumn("size", F.when(F.col("size") == 49, F.raise_error(F.lit("made up"))).otherwise(1))
+
+    with pytest.raises(Exception, match="made up"):
+        stored.load(rows, path, broken, 2)
+    assert sorted(map(tuple, stored.read(spark, path).collect())) == sorted((f"n{i}", i) for i in range(50))
+    # one row touches one bucket; the others keep their folders
+    stored.load(spark.createDataFrame([("n7", 0)], rows.schema), path, lambda old, new: new, 2)
+    folders = {row.folder for row in stored._version(spark, path)}
+    assert len(folders) == 2 and stored.read(spark, path).where("name = 'n7'").first().size == 0
+
+
+def test_post_store_with_no_files(spark, tmp_path):
+    path = str(tmp_path / "store")
+    stored.create(spark, path, feeds.POST_STORE, ["text"])
+    empty = spark.createDataFrame([], "file_id long, feed string, body string")
+    assert feeds.load_posts(empty, path, str(tmp_path / "a")).collect() == []
+    made_up = spark.createDataFrame([(1, "f", "[]"), (2, "f", "no json")], empty.schema)
+    assert list(map(tuple, feeds.load_posts(made_up, path, str(tmp_path / "b")).collect())) == [(1, "f", 0, 0, 0)]
+    assert stored.newest_source(spark, path) == 2 and stored.read(spark, path).count() == 0
