@@ -7,7 +7,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kestrel.operators import keyed, ranking, scans
+from kestrel.operators import formulas, keyed, ranking, scans
 
 MICROS_PER_HOUR = 3_600_000_000
 
@@ -63,6 +63,16 @@ def sheet_active_hours(spark: SparkSession, data_dir: str) -> DataFrame:
                             F.concat(F.lit("{"), F.array_join("_hours", ","), F.lit("}")).alias("hours"))
 
 
+CELL_NAMES = tuple("abcdefghij")
+
+
+def sheet_cell_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Value of every cell of every sheet, from the latest text typed into it."""
+    edits = _updates(spark, data_dir).where(F.col("name").isin(*CELL_NAMES))
+    latest = edits.groupBy("sheet_id", "name").agg(F.max(F.struct("ts", "seq", "update_id", "text")).alias("last"))
+    return formulas.cell_values(latest.select("sheet_id", "name", "last.text"), "sheet_id", "name", "text")
+
+
 def sheet_bracket_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per sheet: final and lowest depth of the brackets typed across its edits in seq order.
 
@@ -199,3 +209,37 @@ WITH r AS (
 )
 SELECT profile_id, pos, height FROM r WHERE rank > 5
 """
+
+# Ten rounds reach every cell that can be evaluated, since a sheet has ten; the others stay null and become NaN.
+SHEET_CELL_VALUES_SQL = r"""
+WITH RECURSIVE latest AS (
+  SELECT sheet_id, name, arg_max(text, (ts, seq, update_id)) AS text FROM signal_updates
+  WHERE name IN ('a', 'b', 'c', 'd', 'e', 'f', 'g', 'h', 'i', 'j') GROUP BY sheet_id, name
+), split AS (
+  SELECT sheet_id, name, list_filter(list_transform(string_split(text, ' '), lambda p: trim(p, E' \t\n\r')), lambda p: p <> '') AS p
+  FROM latest
+), cells AS (
+  SELECT sheet_id, name, p[1] AS l, p[2] AS o, p[3] AS r,
+         (len(p) = 1 OR (len(p) = 3 AND p[2] IN ('+', '-', '*', '/')
+                         AND regexp_full_match(p[3], '[a-z]+|[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?')))
+         AND regexp_full_match(p[1], '[a-z]+|[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?') AS valid
+  FROM split
+), v AS (
+  SELECT sheet_id, name, NULL::DOUBLE AS value, 0 AS n FROM cells
+  UNION ALL
+  SELECT sheet_id, name,
+         CASE WHEN valid IS NOT TRUE THEN 'nan'::DOUBLE WHEN o IS NULL THEN x WHEN o = '+' THEN x + y WHEN o = '-' THEN x - y
+              WHEN o = '*' THEN x * y WHEN y <> 0 THEN x / y
+              WHEN y = 0 THEN x * CASE WHEN y::VARCHAR LIKE '-%' THEN '-inf'::DOUBLE ELSE 'inf'::DOUBLE END END, n + 1
+  FROM (
+    SELECT c.sheet_id, c.name, c.o, c.valid, s.n,
+           CASE WHEN regexp_full_match(c.l, '[a-z]+') THEN a.value ELSE try_cast(c.l AS DOUBLE) END AS x,
+           CASE WHEN regexp_full_match(c.r, '[a-z]+') THEN b.value ELSE try_cast(c.r AS DOUBLE) END AS y
+    FROM v s JOIN cells c ON c.sheet_id = s.sheet_id AND c.name = s.name
+    LEFT JOIN v a ON a.sheet_id = c.sheet_id AND a.name = c.l
+    LEFT JOIN v b ON b.sheet_id = c.sheet_id AND b.name = c.r
+    WHERE s.n < 10
+  )
+)
+SELECT sheet_id, name, coalesce(value, 'nan'::DOUBLE) AS value FROM v WHERE n = 10
+"""
