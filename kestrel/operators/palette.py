@@ -1,9 +1,9 @@
 """Per-image palette fitting: density seeds and k-means on colours, then repainting.
 
-Every image runs its own k-means, all images in the same Spark rounds.  Pixels
-are collapsed to distinct colours with a weight per image; each image's
-centroids (at most k) travel as one small array joined to its colours.  Images
-leave the loop in the round their centroids stop moving.
+Every image runs its own k-means on its distinct colours, weighted by pixels and kept
+in blocks of the colour cube.  Most images are fitted in one task each; the blocks of
+those with very many colours are dealt over all tasks, in rounds that images leave when
+their palette is final.
 
 Density seeds: the colour cube is cut into 8 x 8 x 8 cells of side 32/255; a cell
 holding m of an image's n pixels contributes ``c = 3km div n`` evenly spaced
@@ -13,13 +13,36 @@ counts, so no window ever spans more than one image column.
 
 from __future__ import annotations
 
+import functools
+import math
+import sys
+from collections.abc import Callable, Iterator
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.functions import arrow_udf
+
+from kestrel.session import job_dir, write_table
 
-from kestrel.session import materialize
+# Functions of this module run inside Python workers; ship them by value so executors
+# need no installed copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 PALETTE_SIZE = 32
 PALETTE_ETA = 0.001
+PARTS = 16  # tasks that may share an image in a join
+SLICE = 4096  # colours compared with the same palette entries
+WHOLE_IMAGE = 500_000  # colours of an image fitted in one task
+FITTED = "image_id long, palette array<double>, counts array<long>, ratio double"
+PAINTED = "image_id long, x int, y int, r int, g int, b int, a int"
+STRIP = 64  # columns repainted together
+_PAINTED_NAMES = [field.split()[0] for field in PAINTED.split(", ")]
+_FITTED_NAMES = [field.split()[0] for field in FITTED.split(", ")]
+_FITTED_TYPES = [pa.int64(), pa.list_(pa.float64()), pa.list_(pa.int64()), pa.float64()]
 
 
 def colour_cell(r: Column, g: Column, b: Column) -> Column:
@@ -46,8 +69,9 @@ def density_seeds(pixels: DataFrame, k: int = PALETTE_SIZE) -> DataFrame:
     cols = cols.withColumn("m", F.sum("n_col").over(Window.partitionBy("image_id", "cell")))
     cols = cols.join(n_img, "image_id").withColumn("c", F.expr(f"(3 * {k} * m) div n")).where("c >= 1") \
         .withColumn("step", F.expr("m div c"))
-    lo = F.expr("(before + step - 1) div step")
-    hi = F.least(F.col("c") - 1, F.expr("(before + n_col - 1) div step"))
+    # step 0, in images of under 3k pixels, takes the cell's first pixel c times
+    lo = F.coalesce(F.expr("(before + step - 1) div nullif(step, 0)"), F.when(F.col("before") == 0, 0).otherwise(F.col("c")))
+    hi = F.least(F.col("c") - 1, F.expr("(before + n_col - 1) div nullif(step, 0)"))
     targets = cols.select("image_id", "cell", "x", "before", "step",
                           F.explode(F.when(lo <= hi, F.sequence(lo, hi)).otherwise(F.array().cast("array<bigint>")))
                           .alias("j"))
@@ -66,83 +90,164 @@ def density_seeds(pixels: DataFrame, k: int = PALETTE_SIZE) -> DataFrame:
         "image_id", F.col("palette_index").cast("int").alias("palette_index"), "r", "g", "b")
 
 
-def _nearest_in_array(centroids: Column, k: int = PALETTE_SIZE) -> Column:
-    """Index of the nearest of an image's ``k`` centroids (lowest index on ties).
+def _nearest(colours: np.ndarray, palette: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Nearest palette entry of each colour (the lowest on ties), and its distance.
 
-    Written as ``least`` over the k array slots rather than a lambda, so it runs
-    in generated code; the expression does not depend on the centroid values and
-    is compiled once per query, not once per round.
+    Colours come in the order of the colour tree, so a slice of them fills a small box;
+    entries that cannot be the nearest anywhere in the box are left out for the slice.
     """
-    fr, fg, fb = (F.col(c) / F.lit(256.0) for c in ("r", "g", "b"))
-    cands = []
-    for i in range(k):
-        c = centroids.getItem(i)
-        dr, dg, db = fr - c["cr"], fg - c["cg"], fb - c["cb"]
-        cands.append(F.struct((dr * dr + dg * dg + db * db).alias("d"), c["idx"].alias("idx")))
-    return F.least(*cands)["idx"]
-
-
-def _as_arrays(cents: DataFrame) -> DataFrame:
-    # at most k entries per image
-    return cents.groupBy("image_id").agg(F.array_sort(F.collect_list(F.struct("idx", "cr", "cg", "cb"))).alias("cs"))
-
+    nearest, distance = np.empty(len(colours), np.int64), np.empty(len(colours))
+    for start in range(0, len(colours), SLICE):
+        own = colours[start:start + SLICE]
+        low, high = own.min(axis=0), own.max(axis=0)
+        closest = np.maximum(np.maximum(low - palette, palette - high), 0)
+        farthest = np.maximum(np.abs(palette - low), np.abs(palette - high))
+        within = (farthest ** 2).sum(axis=1).min() + 1e-9  # room for rounding
+        entries = np.flatnonzero((closest ** 2).sum(axis=1) <= within)
+        apart = [own[:, axis, None] - palette[entries, axis] for axis in range(3)]
+        squares = apart[0] * apart[0] + apart[1] * apart[1] + apart[2] * apart[2]
+        best = squares.argmin(axis=1)
+        nearest[start:start + SLICE] = entries[best]
+        distance[start:start + SLICE] = np.sqrt(squares[np.arange(len(own)), best])
+    return nearest, distance
+
+
+def _totals(packed: np.ndarray, weights: np.ndarray, palette: np.ndarray) -> np.ndarray:
+    """Pixels and colour sums (of 256ths) nearest to each entry, then the colours' total norm and distance."""
+    channels = np.stack([packed >> 16, packed >> 8 & 255, packed & 255], axis=1)
+    colours, size = channels / 256.0, len(palette)
+    nearest, distance = _nearest(colours, palette)
+    sums = [np.bincount(nearest, weights * channel, size) for channel in (np.ones(len(packed)), *channels.T)]
+    norm = np.sqrt((colours ** 2).sum(axis=1))
+    return np.concatenate([*sums, [(weights * norm).sum(), (weights * distance).sum()]])
+
+
+class _Rule(NamedTuple):
+    """When fitting ends: all entries moved less than ``least_move`` (squared), or the ratio is reached."""
+
+    least_move: float
+    ratio: float | None
+
+    def advance(self, palette: np.ndarray, moved: float, totals: np.ndarray) -> tuple[bool, np.ndarray, float, list, float | None]:
+        """Whether ``palette`` is final, the next one and its largest move, and pixels and ratio of this one."""
+        size = len(palette)
+        counts, sums, (norm, distance) = totals[:size], totals[size:4 * size].reshape(3, size).T, totals[4 * size:]
+        ratio = None if distance == 0 else norm / distance
+        final = moved < self.least_move or (
+            self.ratio is not None and moved < math.inf and (ratio is None or ratio >= self.ratio))
+        following = np.where(counts[:, None] > 0, sums / np.maximum(counts, 1)[:, None] / 256.0, palette)
+        return final, following, float(((following - palette) ** 2).sum(axis=1).max()), counts.astype(np.int64).tolist(), ratio
+
+
+def _fit_whole(rule: _Rule) -> Callable[[pa.Table, pa.Table], pa.Table]:
+    def fit(blocks: pa.Table, seeds: pa.Table) -> pa.Table:
+        """Fit the palette of one image in this task."""
+        if not len(blocks) or not len(seeds):
+            return pa.table([pa.array([], kind) for kind in _FITTED_TYPES], names=_FITTED_NAMES)
+        packed, weights = (blocks[name].combine_chunks().flatten().to_numpy() for name in ("colours", "weights"))
+        palette, moved, final = seeds["palette"].combine_chunks().flatten().to_numpy().reshape(-1, 3), math.inf, False
+        while not final:
+            fitted = palette
+            final, palette, moved, counts, ratio = rule.advance(palette, moved, _totals(packed, weights, palette))
+        row = [blocks["image_id"][0].as_py(), fitted.ravel().tolist(), counts, ratio]
+        return pa.table([pa.array([value], kind) for value, kind in zip(row, _FITTED_TYPES)], names=_FITTED_NAMES)
+
+    return fit
+
+
+def _block_totals(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+    for colours, weights, palettes in batches:
+        yield pa.array([_totals(c.values.to_numpy(), w.values.to_numpy(), p.values.to_numpy().reshape(-1, 3))
+                        for c, w, p in zip(colours, weights, palettes)], pa.list_(pa.float64()))
+
+
+def _advance(rule: _Rule) -> Callable[[Iterator[tuple]], Iterator[pa.Array]]:
+    def run(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        for palettes, moves, totals in batches:
+            rows = []
+            for palette, moved, total in zip(palettes, moves.to_pylist(), totals):
+                final, following, move, counts, ratio = rule.advance(
+                    palette.values.to_numpy().reshape(-1, 3), moved, total.values.to_numpy())
+                rows.append({"final": final, "following": following.ravel(), "move": move, "counts": counts, "ratio": ratio})
+            yield pa.array(rows, pa.struct([("final", pa.bool_()), ("following", pa.list_(pa.float64())),
+                                            ("move", pa.float64()), ("counts", pa.list_(pa.int64())), ("ratio", pa.float64())]))
+
+    return run
+
+
+def _fit_in_rounds(blocks: DataFrame, seeds: DataFrame, rule: _Rule) -> DataFrame:
+    """Fit the palettes of large images, each round dealing their blocks over all tasks."""
+    state = seeds.select("image_id", "palette", F.lit(math.inf).alias("moved"))
+    folder, fitted, turn = job_dir(blocks.sparkSession, "palettes"), [], 0
+    kind = "final boolean, following array<double>, move double, counts array<long>, ratio double"
+    advance, totals = arrow_udf(_advance(rule), kind), arrow_udf(_block_totals, "array<double>")
+    while True:
+        palettes = state.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1))))
+        # a palette's totals are a few numbers for each of its entries
+        summed = blocks.join(palettes, ["image_id", "part"]) \
+            .select("image_id", F.posexplode(totals("colours", "weights", "palette")).alias("place", "total")) \
+            .groupBy("image_id", "place").agg(F.sum("total").alias("total")) \
+            .groupBy("image_id").agg(F.array_sort(F.collect_list(F.struct("place", "total")))["total"].alias("totals"))
+        step = write_table(state.join(summed, "image_id").select(
+            "image_id", "palette", advance("palette", "moved", "totals").alias("step")), f"{folder}/{turn}")
+        fitted.append(step.where("step.final").select("image_id", "palette", F.col("step.counts").alias("counts"),
+                                                      F.col("step.ratio").alias("ratio")))
+        state = step.where("NOT step.final").select("image_id", F.col("step.following").alias("palette"),
+                                                    F.col("step.move").alias("moved"))
+        turn += 1
+        if state.isEmpty():
+            return functools.reduce(DataFrame.unionByName, fitted)
 
-def _move2(a: Column, b: Column) -> Column:
-    return (a["cr"] - b["cr"]) ** 2 + (a["cg"] - b["cg"]) ** 2 + (a["cb"] - b["cb"]) ** 2
 
+def fit_palettes(pixels: DataFrame, seeds: DataFrame, least_move: float = PALETTE_ETA, ratio: float | None = None,
+                 whole_image: int = WHOLE_IMAGE) -> DataFrame:
+    """Per-image k-means from ``seeds`` until every entry's squared move is below ``least_move``.
 
-def fit_palettes(pixels: DataFrame, seeds: DataFrame, eta: float = PALETTE_ETA) -> DataFrame:
-    """Per-image k-means from ``seeds`` until every centroid's squared move is below ``eta``.
+    With ``ratio``, fitting also ends after the round in which the colours' total norm is
+    at least that many times their total distance to the palette, or that distance is 0.
+    Returns ``image_id, palette, counts, ratio``: the entries' channels as fractions end to
+    end, the pixels nearest to each, and the ratio reached (null for no distance).  An
+    entry without pixels keeps its colour.
 
-    Returns ``image_id, cs``: the centroids after the converging round, as an
-    array of ``struct(idx, cr, cg, cb)`` (fractions) sorted by ``idx``.  The loop
-    state is one row per image still moving; an entry without pixels keeps its
-    colour.
+    Pixels are counted by colour, in blocks of the colour cube that hold at most 32,768
+    colours.  Images of up to ``whole_image`` colours are fitted in one task each.
     """
-    points = materialize(pixels.groupBy("image_id", "r", "g", "b").agg(F.count(F.lit(1)).alias("w")))
-    state = materialize(_as_arrays(seeds.select(
-        "image_id", F.col("palette_index").alias("idx"), (F.col("r") / 256.0).alias("cr"),
-        (F.col("g") / 256.0).alias("cg"), (F.col("b") / 256.0).alias("cb"))))
-    finished = []
-    while True:
-        assigned = points.join(state, "image_id").select(
-            "image_id", "w", "r", "g", "b", _nearest_in_array(F.col("cs")).alias("idx"))
-        means = assigned.groupBy("image_id", "idx").agg(
-            (F.sum(F.col("w") * F.col("r") / 256.0) / F.sum("w")).alias("cr"),
-            (F.sum(F.col("w") * F.col("g") / 256.0) / F.sum("w")).alias("cg"),
-            (F.sum(F.col("w") * F.col("b") / 256.0) / F.sum("w")).alias("cb"))
-        moved = means.groupBy("image_id").agg(F.collect_list(F.struct("idx", "cr", "cg", "cb")).alias("ms"))
-
-        def updated(c: Column) -> Column:
-            hit = F.filter(F.col("ms"), lambda m: m["idx"] == c["idx"])
-            return F.when(F.size(hit) > 0, hit[0]).otherwise(c)
-
-        step = state.join(moved, "image_id", "left").select(
-            "image_id", "cs", F.transform("cs", updated).alias("ns"))
-        step = materialize(step.select(
-            "image_id", F.col("ns").alias("cs"),
-            F.forall(F.arrays_zip("cs", "ns"), lambda z: _move2(z["cs"], z["ns"]) < eta).alias("done")))
-        finished.append(step.where("done").select("image_id", "cs"))
-        state = step.where("NOT done").select("image_id", "cs")
-        if state.isEmpty():
-            break
-    result = finished[0]
-    for part in finished[1:]:
-        result = result.unionByName(part)
-    return result
+    rule = _Rule(least_move, ratio)
+    node = F.shiftright("r", 5) * 64 + F.shiftright("g", 5) * 8 + F.shiftright("b", 5)
+    colour = F.col("r") * 65536 + F.col("g") * 256 + F.col("b")
+    entries = pixels.groupBy("image_id", node.alias("node"), colour.alias("colour")).agg(F.count("*").alias("weight")) \
+        .groupBy("image_id", "node").agg(F.array_sort(F.collect_list(F.struct("colour", "weight"))).alias("entries"))
+    blocks = write_table(entries.select(
+        "image_id", (F.col("node") % PARTS).alias("part"), F.col("entries.colour").cast("array<long>").alias("colours"),
+        F.col("entries.weight").alias("weights")), job_dir(pixels.sparkSession, "colour_blocks"))
+    palettes = seeds.groupBy("image_id").agg(
+        F.array_sort(F.collect_list(F.struct("palette_index", "r", "g", "b"))).alias("seeds")).select(
+        "image_id", F.flatten(F.transform("seeds", lambda seed: F.array(
+            *[seed[channel] / F.lit(256.0) for channel in "rgb"]))).alias("palette"))
+    sizes = blocks.groupBy("image_id").agg(F.sum(F.size("colours")).alias("n_colours"))
+    palettes = write_table(palettes.join(sizes, "image_id"), job_dir(pixels.sparkSession, "seed_palettes"))
+    large, small = palettes.where(F.col("n_colours") > whole_image), palettes.where(F.col("n_colours") <= whole_image)
+    some = blocks.join(small.select("image_id"), "image_id", "left_semi") if not large.isEmpty() else blocks
+    fitted = some.groupBy("image_id").cogroup(small.groupBy("image_id")).applyInArrow(_fit_whole(rule), FITTED)
+    return fitted if large.isEmpty() else fitted.unionByName(_fit_in_rounds(blocks, large.drop("n_colours"), rule))
+
+
+def _repaint_strip(pixels: pa.Table, palettes: pa.Table) -> pa.Table:
+    if not len(palettes):  # no palette was fitted
+        return pa.table([pa.array([], pa.int64()), *[pa.array([], pa.int32())] * 6], names=_PAINTED_NAMES)
+    palette = palettes["palette"].combine_chunks().flatten().to_numpy().reshape(-1, 3)
+    nearest, _ = _nearest(np.stack([pixels[name].to_numpy() for name in "rgb"], axis=1) / 256.0, palette)
+    painted = np.minimum(np.floor(256.0 * palette), 255).astype(np.int32)[nearest]
+    return pa.table([*(pixels[name] for name in ("image_id", "x", "y")), *(pa.array(painted[:, at]) for at in range(3)),
+                     pa.array(np.full(len(pixels), 255, np.int32))], names=_PAINTED_NAMES)
 
 
 def repaint(pixels: DataFrame, palettes: DataFrame) -> DataFrame:
     """Every pixel replaced by its nearest palette colour (``min(255, trunc(256 c))``), alpha 255.
 
-    ``palettes`` holds ``image_id, cs`` as returned by ``fit_palettes``.
+    ``palettes`` is as returned by ``fit_palettes``.  Images are dealt over tasks in
+    strips of columns.
     """
-    joined = pixels.join(palettes, "image_id")
-    pick = joined.select("image_id", "x", "y", "cs", _nearest_in_array(F.col("cs")).alias("idx"))
-    chosen = pick.select("image_id", "x", "y", F.get(F.col("cs"), F.col("idx")).alias("c"))
-
-    def byte(v: Column) -> Column:
-        return F.least(F.floor(F.lit(256.0) * v), F.lit(255)).cast("int")
-
-    return chosen.select("image_id", "x", "y", byte(F.col("c.cr")).alias("r"), byte(F.col("c.cg")).alias("g"),
-                         byte(F.col("c.cb")).alias("b"), F.lit(255).alias("a"))
+    dealt = pixels.select("image_id", "x", "y", "r", "g", "b", F.floor(F.col("x") / STRIP).alias("strip"))
+    strips = dealt.select(*[F.col(name).alias(name) for name in ("image_id", "strip")]).distinct().join(palettes.select("image_id", "palette"), "image_id")
+    return dealt.groupBy("image_id", "strip").cogroup(strips.groupBy("image_id", "strip")).applyInArrow(_repaint_strip, PAINTED)

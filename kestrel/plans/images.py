@@ -78,14 +78,30 @@ def image_color_quantize(spark: SparkSession, data_dir: str, k: int = raster.PAL
     per image from density seeds until the centroids stop moving, repaint every pixel
     and write the repainted table."""
     out = out or job_dir(spark, "image_color_quantize")
+    pixels, seeds = _pixels_and_seeds(spark, data_dir, k, out)
+    fitted = write_table(palette.fit_palettes(pixels, seeds), f"{out}/palettes")
+    return write_table(palette.repaint(pixels, fitted), f"{out}/repainted")
+
+
+def _pixels_and_seeds(spark: SparkSession, data_dir: str, k: int, out: str) -> tuple[DataFrame, DataFrame]:
+    """Decoded pixels and density seeds; truncated frames and images without seeds are set aside under ``out``."""
     decoded = write_table(src.decode_frames(_frames(spark, data_dir)), f"{out}/decoded", partition_by=["kind"])
     pixels = decoded.where(F.col("kind") == "pixel").select(*src.PIXEL_COLUMNS)
     seeds = write_table(palette.density_seeds(pixels, k), f"{out}/seeds")
-    # images whose colour cells yield no seed candidate cannot be fitted: set them aside
     unfit = pixels.select("image_id").distinct().join(seeds.select("image_id").distinct(), "image_id", "left_anti")
     write_table(unfit.withColumn("reason", F.lit("no density seed candidates")), f"{out}/unfit")
-    fitted = write_table(palette.fit_palettes(pixels, seeds), f"{out}/palettes")
-    return write_table(palette.repaint(pixels, fitted), f"{out}/repainted")
+    return pixels, seeds
+
+
+def image_palette_to_ratio(spark: SparkSession, data_dir: str, ratio: float = 40.0, k: int = raster.PALETTE_SIZE,
+                           out: str | None = None) -> DataFrame:
+    """Refine a k-colour palette per image until its signal-to-noise ratio reaches ``ratio`` or it stops moving."""
+    out = out or job_dir(spark, "image_palette_to_ratio")
+    fitted = palette.fit_palettes(*_pixels_and_seeds(spark, data_dir, k, out), least_move=1 / 256 ** 2, ratio=ratio)
+    entries = fitted.select("image_id", "palette", F.posexplode("counts").alias("palette_index", "n_pixels"), "ratio")
+    channels = [F.get("palette", F.col("palette_index") * 3 + at).alias(name) for at, name in enumerate("rgb")]
+    return entries.select("image_id", "palette_index", *channels, "n_pixels", F.col("ratio").alias("snr"),
+                          F.coalesce(F.col("ratio") >= ratio, F.lit(True)).alias("reached"))
 
 
 # The same results as DuckDB SQL, used to check the jobs; queries over ``image_frames``; bytes are read from the hex text.

@@ -1,3 +1,6 @@
+import math
+
+import pytest
 from pyspark.sql import functions as F
 
 from kestrel.operators import raster
@@ -51,8 +54,8 @@ def test_jobs_match_duckdb(spark, sf001):
         assert_same(getattr(images, name)(spark, sf001), getattr(images, name.upper() + "_SQL"), sf001, digits=6)
 
 
-def _brute_quantize(pix, k=32, eta=0.001):
-    """Straight transcription of the palette rules for one image (pixels in x-then-y order)."""
+def _brute_palette(pix, k=32, eta=0.001, ratio=None):
+    """Palette of one image by the rules alone, its pixels per entry and its ratio."""
     pts = [(r / 256, g / 256, b / 256) for _, _, r, g, b in sorted(pix)]
     n = len(pts)
     cands = []
@@ -74,8 +77,15 @@ def _brute_quantize(pix, k=32, eta=0.001):
         new = [tuple(sum(v) / len(groups[i]) for v in zip(*groups[i])) if i in groups else means[i] for i in range(k)]
         moves = [sum((a - b) ** 2 for a, b in zip(o, m)) for o, m in zip(means, new)]
         means = new
-        if all(mv < eta for mv in moves):
-            break
+        nearest = [min((sum((a - b) ** 2 for a, b in zip(p, m)), i) for i, m in enumerate(means)) for p in pts]
+        noise = sum(math.sqrt(d) for d, _ in nearest)
+        reached = sum(math.hypot(*p) for p in pts) / noise if noise else None
+        if all(mv < eta for mv in moves) or (ratio and (reached is None or reached >= ratio)):
+            return means, [sum(i == at for _, i in nearest) for at in range(k)], reached
+
+
+def _brute_quantize(pix, k=32):
+    means, _, _ = _brute_palette(pix, k)
     out = {}
     for x, y, r, g, b in pix:
         p = (r / 256, g / 256, b / 256)
@@ -95,3 +105,31 @@ def test_quantize_matches_brute_force(spark):
     fitted = palette.fit_palettes(df, seeds)
     got = {(r.x, r.y): (r.r, r.g, r.b) for r in palette.repaint(df, fitted).collect()}
     assert got == _brute_quantize(pix)
+
+
+@pytest.mark.parametrize("whole_image", [10**6, 0])
+def test_palette_to_ratio(spark, whole_image):
+    import random
+    from kestrel.operators import palette
+    rnd = random.Random(9)
+    images = {
+        1: [(x, y, rnd.randrange(256), rnd.randrange(256), 7 * y) for x in range(20) for y in range(20)],
+        2: [(x, y, 16 * x, 200, 30) for x in range(6) for y in range(8)],  # fewer colours than entries
+        3: [(x, y, rnd.choice([20, 25, 200]), 90, rnd.randrange(60)) for x in range(30) for y in range(9)],
+    }
+    rows = [(i, x, y, r, g, b, 255) for i, pix in images.items() for x, y, r, g, b in pix]
+    df = spark.createDataFrame(rows, "image_id long, x int, y int, r int, g int, b int, a int")
+    for ratio in (40, 12):
+        fitted = palette.fit_palettes(df, palette.density_seeds(df), 1 / 65536, ratio, whole_image).collect()
+        assert len(fitted) == 3
+        for row in fitted:
+            means, counts, reached = _brute_palette(images[row.image_id], eta=1 / 65536, ratio=ratio)
+            assert row.palette == pytest.approx([v for m in means for v in m]) and row.counts == counts
+            assert row.ratio == (reached and pytest.approx(reached))
+
+
+def test_palette_job_covers_every_pixel(spark, sf001):
+    entries = images.image_palette_to_ratio(spark, sf001).toPandas()
+    pixels = images.decode_image_pixels(spark, sf001).groupBy("image_id").count().toPandas()
+    assert (entries.groupby("image_id").size() == 32).all()
+    assert entries.groupby("image_id").n_pixels.sum().to_dict() == dict(zip(pixels["image_id"], pixels["count"]))
