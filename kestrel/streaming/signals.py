@@ -5,8 +5,9 @@
 * ``latest_inputs``: one state row per sheet holding the newest value of each
   input (newest by ``(ts, seq)``, so late rows only win when they are newer);
   changed sheets are emitted as upserts.
-* ``changed_values``: one state row per cell holding the last text seen; an
-  edit passes only when its text differs from the previous one.
+* ``follow_changes``: one row per cell in a stored table, holding its last edit; an
+  edit passes only when its text differs from the previous one.  Edits that arrive
+  after later ones are listed, and their cells settled afterwards.
 
 All three write through checkpointed sinks, so a restarted query resumes from
 its checkpoint without losing or repeating rows.  Each has a batch form that
@@ -15,22 +16,12 @@ gives the same final result on the whole table, used to check the stream.
 
 from __future__ import annotations
 
-import sys
-
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from kestrel.functions import text as textfn
-from kestrel.session import job_dir
-
-# Functions of this module run inside Python workers (grouped maps); ship them by
-# value so executors need no installed copy of the package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+from kestrel.session import job_dir, write_table
+from kestrel.sources import stored
 
 UPDATE_SCHEMA = ("update_id long, sheet_id long, name string, ts timestamp, seq long, "
                  "value double, text string")
@@ -129,33 +120,12 @@ def current_upserts(spark: SparkSession, folder: str) -> DataFrame:
     return newest.select("sheet_id", "r.a", "r.b", "r.c", "r.delta", "r.updated_ts")
 
 
-# ---- arbitrary state: pass changed values only ------------------------------------------
+# ---- stored state: pass changed values only ------------------------------------------
 
+CHANGE_COLUMNS = ["update_id", "sheet_id", "name", "ts", "seq", "text"]
 CHANGE_SCHEMA = "update_id long, sheet_id long, name string, ts timestamp, seq long, text string"
-CHANGE_STATE = "last_seq long, last_text string"
-
-
-def _emit_changes(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    rows = pd.concat(list(batches), ignore_index=True).drop_duplicates("update_id")
-    rows = rows.sort_values(["seq", "update_id"], kind="stable")
-    last_text = None
-    if state.exists:
-        last_seq, last_text = state.get
-        rows = rows[rows["seq"] > last_seq]  # redelivered rows were already seen
-    if rows.empty:
-        return
-    texts = rows["text"]
-    changed = texts.ne(texts.shift(1))
-    changed.iloc[0] = (not state.exists) or texts.iloc[0] != last_text
-    state.update((int(rows["seq"].iloc[-1]), texts.iloc[-1]))
-    yield rows.loc[changed, ["update_id", "sheet_id", "name", "ts", "seq", "text"]]
-
-
-def changed_values_stream(updates: DataFrame) -> DataFrame:
-    """Streaming form: per cell ``(sheet_id, name)``, keep the last text as state."""
-    return updates.select("update_id", "sheet_id", "name", "ts", "seq", "text") \
-        .groupBy("sheet_id", "name").applyInPandasWithState(
-            _emit_changes, CHANGE_SCHEMA, CHANGE_STATE, "append", GroupStateTimeout.NoTimeout)
+LAST_EDIT = "sheet_id long, name string, seq long, update_id long, text string"
+CELL = ["sheet_id", "name"]
 
 
 def changed_values(updates: DataFrame) -> DataFrame:
@@ -168,15 +138,62 @@ def changed_values(updates: DataFrame) -> DataFrame:
     return marked.where(keep).drop("_prev", "_first")
 
 
+def split_changes(edits: DataFrame, last: DataFrame) -> DataFrame:
+    """Compare new edits with the ones before them; adds ``kind``: ``change``, ``same`` or ``late``.
+
+    ``last`` holds the last edit of each cell so far.  Edits at or before it are late,
+    be they new or delivered again.
+    """
+    before = last.select(*CELL, F.struct("seq", "update_id").alias("_place"), F.col("text").alias("_text"))
+    edits = edits.select(*CHANGE_COLUMNS).dropDuplicates(["update_id"]).join(before, CELL, "left")
+    late = F.coalesce(F.struct("seq", "update_id") <= F.col("_place"), F.lit(False))
+    order = Window.partitionBy(*CELL, "_late").orderBy("seq", "update_id")
+    placed = edits.withColumn("_late", late).withColumn("_first", F.row_number().over(order) == 1) \
+        .withColumn("_previous", F.when(F.col("_first"), F.col("_text")).otherwise(F.lag("text").over(order)))
+    opens = F.col("_first") & F.col("_place").isNull()
+    return placed.select(*CHANGE_COLUMNS, F.when(F.col("_late"), "late").when(
+        opens | ~F.col("text").eqNullSafe(F.col("_previous")), "change").otherwise("same").alias("kind"))
+
+
+def follow_changes(updates: DataFrame, out: str) -> None:
+    """Run the change filter over all input that ``updates`` has at present, going on where the last run stopped.
+
+    Each micro-batch writes its changes and late edits to ``edits/batch=<id>`` under ``out``
+    and then moves the last edit of its cells, kept in a stored table, in one step.  A
+    batch that is run again after a stop therefore finds the state it began with.
+    """
+    state = f"{out}/last_edits"
+    stored.create(updates.sparkSession, state, LAST_EDIT, CELL, if_missing=True)
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        if (stored.newest_source(batch.sparkSession, state) or 0) > batch_id:
+            return  # the stop came after the batch's last step
+        batch = write_table(split_changes(batch, stored.read(batch.sparkSession, state)), f"{out}/edits/batch={batch_id}")
+        last = batch.where("kind != 'late'").groupBy(*CELL).agg(F.max(F.struct("seq", "update_id", "text")).alias("last"))
+        stored.load(last.select(*CELL, "last.*"), state,
+                    lambda old, new: old.join(new, CELL, "left_anti").unionByName(new), batch_id + 1)
+
+    query = (updates.writeStream.foreachBatch(write_batch).option("checkpointLocation", f"{out}/checkpoint")
+             .trigger(availableNow=True).start())
+    run_to_end(query)
+
+
+def settled_changes(updates: DataFrame, out: str) -> DataFrame:
+    """The changes that ``follow_changes`` found, with cells that had late edits compared again.
+
+    ``updates`` is the whole log; only the cells in question are read from it.
+    """
+    edits = updates.sparkSession.read.schema(f"{CHANGE_SCHEMA}, kind string").parquet(f"{out}/edits")
+    late = edits.where("kind = 'late'").select(*CELL).distinct()
+    again = changed_values(updates.join(late, CELL, "left_semi"))
+    return edits.where("kind = 'change'").join(late, CELL, "left_anti").select(*CHANGE_COLUMNS).unionByName(again)
+
+
 def stream_changed_values(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Emit only edits that change a cell's text, to an append-only Parquet sink."""
+    """Pass only edits that change a cell's text, whatever the order in which files bring them."""
     out = out or job_dir(spark, "stream_changed_values")
-    query = (changed_values_stream(read_update_stream(spark, data_dir))
-             .writeStream.format("parquet").outputMode("append")
-             .option("checkpointLocation", f"{out}/checkpoint")
-             .trigger(availableNow=True).start(f"{out}/sink"))
-    run_to_end(query)
-    return spark.read.schema(CHANGE_SCHEMA).parquet(f"{out}/sink")
+    follow_changes(read_update_stream(spark, data_dir), out)
+    return settled_changes(spark.read.schema(UPDATE_SCHEMA).parquet(f"{data_dir}/signal_updates*.parquet"), out)
 
 
 # The same results as DuckDB SQL, used to check the jobs; queries for the final result of each stream over the whole table.

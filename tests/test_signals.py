@@ -1,3 +1,4 @@
+import datetime
 import os
 import tempfile
 
@@ -83,14 +84,12 @@ def test_streams_over_batches_and_restart(spark, sf001, tmp_path):
                 os.link(os.path.join(path, f), landing / f"signal_updates-{i}.parquet")
         if i == 0:
             continue
-        for name, build in [("changes", streams.changed_values_stream), ("budget", streams.draft_length_budget)]:
-            q = (build(streams.read_update_stream(spark, str(landing), max_files_per_trigger=1))
-                 .writeStream.format("parquet").outputMode("append")
-                 .option("checkpointLocation", f"{out}/{name}/ckpt")
-                 .trigger(availableNow=True).start(f"{out}/{name}/sink"))
-            streams.run_to_end(q)
-    changes = spark.read.schema(streams.CHANGE_SCHEMA).parquet(f"{out}/changes/sink")
-    assert _collect(changes) == _collect(streams.changed_values(updates))
+        stream = streams.read_update_stream(spark, str(landing), max_files_per_trigger=1)
+        streams.follow_changes(stream, f"{out}/changes")
+        q = (streams.draft_length_budget(stream).writeStream.format("parquet").outputMode("append")
+             .option("checkpointLocation", f"{out}/budget/ckpt").trigger(availableNow=True).start(f"{out}/budget/sink"))
+        streams.run_to_end(q)
+    assert _collect(streams.settled_changes(updates, f"{out}/changes")) == _collect(streams.changed_values(updates))
     budget = spark.read.parquet(f"{out}/budget/sink")
     assert _collect(budget) == _collect(streams.draft_length_budget(updates))
 
@@ -99,3 +98,30 @@ def test_streams_match_duckdb(spark, sf001):
     assert_same(streams.stream_draft_length_budget(spark, sf001), streams.STREAM_DRAFT_LENGTH_BUDGET_SQL, sf001)
     assert_same(streams.stream_polynomial_delta(spark, sf001), streams.STREAM_POLYNOMIAL_DELTA_SQL, sf001)
     assert_same(streams.stream_changed_values(spark, sf001), streams.STREAM_CHANGED_VALUES_SQL, sf001)
+
+
+def test_late_and_repeated_edits(spark, tmp_path):
+    # made-up edits; the second file brings earlier ones, and some again
+    def edits(rows):
+        return [(i, 1, name, datetime.datetime(2026, 5, 1), seq, None, text) for i, name, seq, text in rows]
+
+    files = [[(1, "a", 10, "x"), (2, "a", 11, "x"), (3, "a", 14, "y"), (4, "b", 12, "x"), (8, "c", 13, "q")],
+             [(5, "a", 12, "z"), (3, "a", 14, "y"), (6, "a", 15, "y"), (4, "b", 12, "x"), (7, "b", 16, "X"), (9, "c", 17, "q")]]
+    for number, rows in enumerate(files):
+        spark.createDataFrame(edits(rows), streams.UPDATE_SCHEMA).coalesce(1).write.parquet(
+            str(tmp_path / f"signal_updates-{number}.parquet"))
+        streams.follow_changes(streams.read_update_stream(spark, str(tmp_path)), str(tmp_path / "out"))
+    log = spark.read.parquet(str(tmp_path / "signal_updates*"))
+    found = streams.settled_changes(log, str(tmp_path / "out"))
+    assert sorted(row.update_id for row in found.collect()) == [1, 3, 4, 5, 7, 8]
+    kinds = spark.read.parquet(str(tmp_path / "out/edits")).where("batch = 1").select("update_id", "kind").collect()
+    assert dict(kinds) == {5: "late", 3: "late", 6: "same", 4: "late", 7: "change", 9: "same"}
+
+
+def test_every_order_of_files_gives_the_same_changes(spark, sf001, tmp_path):
+    folder, paths = _split_updates(spark, sf001, 3)
+    for number, path in enumerate(reversed(paths)):  # latest edits first
+        os.rename(path, os.path.join(folder, f"signal_updates-{number}.parquet"))
+        streams.follow_changes(streams.read_update_stream(spark, folder), str(tmp_path / "out"))
+    found = streams.settled_changes(spark.read.parquet(f"{folder}/signal_updates*"), str(tmp_path / "out"))
+    assert_same(found, streams.STREAM_CHANGED_VALUES_SQL, sf001)
