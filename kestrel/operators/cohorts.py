@@ -98,27 +98,31 @@ def activity_hours(survey: DataFrame, id_col: str = "tucaseid") -> DataFrame:
         F.when(F.col("r.of.n") > 0, F.col("r.of.participants") / 60 / F.col("r.of.n")).alias("participant_hours"))
 
 
+# Mean hours to one decimal, from whole millionths of minutes: no sum or quotient is rounded on the way.
+_MEAN_HOURS = "sign(sum({0})) * ((10 * abs({1}) + 30000000 * count({0})) div (60000000 * count({0}))) / 10"
+_MILLIONTHS = "sum(cast(round({0} * 60000000) AS decimal(20, 0)))"
+_FAMILIES = ("primaryNeeds", "work", "other")
+
+
+def _mean_hours(family: str) -> str:
+    return _MEAN_HOURS.format(family, _MILLIONTHS.format(family)) + f" AS {family}"
+
+
 def cohort_averages(summary: DataFrame) -> DataFrame:
     """Mean hours per (working, sex, age), rounded half up to one decimal, sorted by the keys.
 
-    Whole minutes are summed and divided once, so a half-way mean does not depend on the
-    order of summation.
+    Sums are exact, so a half-way mean does not depend on the order of summation.
     """
     keys = ["working", "sex", "age"]
-    return summary.groupBy(*keys).agg(
-        *[F.round(F.sum(F.round(F.col(c) * 60)) / (60 * F.count(c)), 1).alias(c) for c in ("primaryNeeds", "work", "other")]
-    ).orderBy(*keys)
+    return summary.groupBy(*keys).agg(*[F.expr(_mean_hours(family)) for family in _FAMILIES]).orderBy(*keys)
 
 
 def cohort_averages_sql(summary: DataFrame) -> DataFrame:
     """``cohort_averages`` written as SQL text over the summary."""
     return summary.sparkSession.sql(
-        """
-        SELECT working, sex, age,
-               ROUND(SUM(ROUND(primaryNeeds * 60)) / (60 * COUNT(primaryNeeds)), 1) AS primaryNeeds,
-               ROUND(SUM(ROUND(work * 60)) / (60 * COUNT(work)), 1) AS work,
-               ROUND(SUM(ROUND(other * 60)) / (60 * COUNT(other)), 1) AS other
-        FROM {summary}
+        f"""
+        SELECT working, sex, age, {", ".join(map(_mean_hours, _FAMILIES))}
+        FROM {{summary}}
         GROUP BY working, sex, age
         ORDER BY working, sex, age
         """,

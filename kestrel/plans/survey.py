@@ -38,6 +38,11 @@ def survey_cohort_averages(spark: SparkSession, data_dir: str, out: str | None =
     return written.orderBy("working", "sex", "age")
 
 
+def cohort_averages_of_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Cohort averages of a survey delivered as headed CSV files, through the SQL route."""
+    return cohorts.cohort_averages_sql(cohorts.respondent_summary(src.read_wide_csv(spark, path)).drop("tucaseid"))
+
+
 def survey_activity_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many working and non-working respondents take part in each activity, and for how long."""
     return cohorts.activity_hours(_survey(spark, data_dir))
@@ -69,11 +74,14 @@ SELECT tucaseid, working, sex, age, primaryNeeds, work, other FROM respondents
 """
 
 SURVEY_COHORT_AVERAGES_SQL = f"""
-WITH {_RESPONDENTS_SQL}
-SELECT working, sex, age,
-       round(sum(round(primaryNeeds * 60)) / (60 * count(primaryNeeds)), 1) AS primaryNeeds, round(sum(round(work * 60)) / (60 * count(work)), 1) AS work,
-       round(sum(round(other * 60)) / (60 * count(other)), 1) AS other
-FROM respondents GROUP BY working, sex, age
+WITH {_RESPONDENTS_SQL}, long AS (
+  UNPIVOT respondents ON primaryNeeds, work, other INTO NAME family VALUE hours
+), means AS (
+  SELECT working, sex, age, family, sum(round(hours * 60000000)::HUGEINT)::HUGEINT AS s, count(*)::HUGEINT AS n
+  FROM long GROUP BY ALL
+)
+PIVOT (SELECT working, sex, age, family, sign(s) * ((10 * abs(s) + 30000000 * n) // (60000000 * n)) / 10 AS hours FROM means)
+ON family IN ('primaryNeeds', 'work', 'other') USING first(hours)
 """
 
 SURVEY_ACTIVITY_HOURS_SQL = """

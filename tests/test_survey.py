@@ -42,6 +42,16 @@ def test_half_way_mean_does_not_depend_on_partitioning(spark, parts):
     assert [r.other for r in cohorts.cohort_averages(summary).collect()] == [5.8]
 
 
+@pytest.mark.parametrize("minutes, hours", [([2.6], 0.0), ([2.9, 3.1], 0.1), ([2.999999], 0.0), ([3.0], 0.1), ([0.1] * 10, 0.0)])
+def test_parts_of_minutes_count(spark, minutes, hours):
+    rows = [(str(i), 1.0, 1.0, 30.0, m) for i, m in enumerate(minutes)]
+    df = spark.createDataFrame(rows, "tucaseid string, telfs double, tesex double, teage double, t020101 double")
+    summary = cohorts.respondent_summary(df).drop("tucaseid")
+    for parts in (1, 4):
+        for route in (cohorts.cohort_averages, cohorts.cohort_averages_sql):
+            assert [r.other for r in route(summary.repartition(parts)).collect()] == [hours]
+
+
 def test_routes_agree(spark):
     rows = [("1", 1.0, 1.0, 30.0, 60.0, 30.0, 0.0), ("1", 1.0, 1.0, 30.0, 60.0, 30.0, 0.0),
             ("2", 4.0, 2.0, 60.0, 0.0, 0.0, 90.0), ("3", 5.0, 1.0, 20.0, 10.0, 10.0, 10.0),
@@ -73,6 +83,8 @@ def test_read_wide_csv(spark, tmp_path):
     assert [f.dataType.simpleString() for f in df.schema.fields] == ["string"] + ["double"] * 5
     rows = cohorts.respondent_summary(df).collect()
     assert [(r.tucaseid, r.primaryNeeds, r.work) for r in rows] == [("1", 1.0, 2.0)]
+    assert [tuple(r) for r in survey.cohort_averages_of_csv(spark, str(path)).collect()] == \
+        [("working", "male", "active", 1.0, 2.0, 0.0)]
     bad = tmp_path / "bad.csv"
     bad.write_text("tucaseid,telfs\n1,abc\n")
     with pytest.raises(Exception):
