@@ -2,31 +2,53 @@
 
 Points are first collapsed to distinct coordinates with a weight, which keeps
 every round a small aggregation no matter how many duplicates the data holds.
-Centroids (k rows) are the only thing that travels to the driver each round;
-they go back to the executors as a literal array inside the assignment
-expression, so assignment is a narrow, codegen-friendly projection.
+Points are kept in sorted order, so a slice of them covers a small box and is compared
+with few of the centroids.  Only sums per cluster travel to the driver each round.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+import sys
+from collections.abc import Callable, Iterator, Sequence
 from itertools import count
 
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kestrel.session import materialize
 
+# Functions of this module run inside Python workers; ship them by value so executors
+# need no installed copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 Centroid = tuple[float, ...]
+SLICE = 4096  # points compared with the same centroids
+
 
+def nearest_rows(points: np.ndarray, centroids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Index of the nearest centroid of each point (the lowest on ties), and its squared distance.
 
-def squared_distance(a: Sequence[Column], b: Sequence[Column]) -> Column:
-    """Sum of squared coordinate differences, in doubles (no square root)."""
-    total = None
-    for x, c in zip(a, b):
-        d = x.cast("double") - c.cast("double")
-        total = d * d if total is None else total + d * d
-    return total
+    Points should come in an order that keeps neighbours together.  Each slice of them
+    fills a box; centroids that cannot be the nearest anywhere in it are left out.
+    """
+    nearest, distance = np.empty(len(points), np.int64), np.empty(len(points))
+    for start in range(0, len(points), SLICE):
+        own = points[start:start + SLICE]
+        low, high = own.min(axis=0), own.max(axis=0)
+        closest = (np.maximum(np.maximum(low - centroids, centroids - high), 0) ** 2).sum(axis=1)
+        farthest = (np.maximum(np.abs(centroids - low), np.abs(centroids - high)) ** 2).sum(axis=1)
+        candidates = np.flatnonzero(closest <= farthest.min() * (1 + 1e-9) + 1e-9)  # room for rounding
+        squares = np.zeros((len(own), len(candidates)))
+        for axis in range(points.shape[1]):
+            apart = own[:, axis, None] - centroids[candidates, axis]
+            squares += apart * apart
+        best = squares.argmin(axis=1)
+        nearest[start:start + SLICE] = candidates[best]
+        distance[start:start + SLICE] = squares[np.arange(len(own)), best]
+    return nearest, distance
 
 
 def nearest(features: Sequence[str], centroids: Sequence[Centroid]) -> Column:
@@ -63,24 +85,44 @@ def _truncated_mean(total: int, n: int) -> int:
     return q if total >= 0 else -q
 
 
+def _cluster_sums(means: np.ndarray, integer: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Weight and weighted coordinate sums of each cluster, one row per cluster and batch."""
+    kind = np.int64 if integer else np.float64
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            *features, weight = (column.to_numpy(zero_copy_only=False) for column in batch.columns)
+            nearest, _ = nearest_rows(np.stack(features, axis=1).astype(float), means)
+            order = np.argsort(nearest, kind="stable")
+            clusters, first = np.unique(nearest[order], return_index=True)
+            sums = [np.add.reduceat((column.astype(kind) * weight)[order], first) for column in features]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(clusters), pa.array(np.add.reduceat(weight[order], first)), *map(pa.array, sums)],
+                names=["cid", "n", *(f"s{i}" for i in range(len(sums)))])
+
+    return run
+
+
 def lloyd(points: DataFrame, features: Sequence[str], seeds: Sequence[Centroid],
           stop: Callable[[list[Centroid], list[Centroid], int], bool],
           max_rounds: int | None = None, integer_means: bool = False, weight: str = "w") -> tuple[list[Centroid], int]:
     """Run Lloyd rounds from ``seeds`` until ``stop(old, new, round)`` or, if given, ``max_rounds``.
 
-    ``points`` holds distinct coordinates and a weight column.  An empty
+    ``points`` holds distinct coordinates and a weight column, best in an order that
+    keeps neighbours together (see ``nearest_rows``).  An empty
     cluster keeps its centroid.  ``integer_means`` truncates means toward zero
     (with exact integer sums).  Returns the newest centroids and the number of
     rounds run.
     """
     means = [tuple(c) for c in seeds]
-    sums_type = "long" if integer_means else "double"
+    sums = [f"s{i}" for i in range(len(features))]
+    schema = ", ".join(["cid long", "n long", *[f"{name} {'long' if integer_means else 'double'}" for name in sums]])
     for rnd in count(1) if max_rounds is None else range(1, max_rounds + 1):
-        assigned = points.select(*features, weight, nearest(features, means)["cluster_id"].alias("cid"))
-        stats = assigned.groupBy("cid").agg(
-            F.sum(weight).alias("n"),
-            *[F.sum(F.col(c).cast(sums_type) * F.col(weight)).alias(f"s{i}") for i, c in enumerate(features)],
-        ).collect()
+        parts = points.select(*features, F.col(weight).cast("long")).mapInArrow(
+            _cluster_sums(np.array(means, float), integer_means), schema)
+        stats = parts.groupBy("cid").agg(F.sum("n").alias("n"), *[F.sum(name).alias(name) for name in sums]).collect()
         new = list(means)
         for r in stats:
             n = int(r["n"])
@@ -134,9 +176,9 @@ def uniform_sample(df: DataFrame, id_col: str, k: int, seed: int) -> DataFrame:
     return df.orderBy(sample_key(seed, id_col), F.col(id_col)).limit(k)
 
 
-def cache_points(points: DataFrame) -> DataFrame:
-    """Checkpoint the loop input (lineage cut, survives lost executors) and keep it in
+def cache_points(points: DataFrame, features: Sequence[str]) -> DataFrame:
+    """Sort and checkpoint the loop input (lineage cut, survives lost executors) and keep it in
     memory for the rounds; a lost cached block is re-read from the checkpoint."""
-    kept = materialize(points).cache()
+    kept = materialize(points.orderBy(*features)).cache()
     kept.count()
     return kept

@@ -26,6 +26,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
+from kestrel.operators.kmeans import nearest_rows
 from kestrel.session import job_dir, write_table
 
 # Functions of this module run inside Python workers; ship them by value so executors
@@ -35,7 +36,6 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 PALETTE_SIZE = 32
 PALETTE_ETA = 0.001
 PARTS = 16  # tasks that may share an image in a join
-SLICE = 4096  # colours compared with the same palette entries
 WHOLE_IMAGE = 500_000  # colours of an image fitted in one task
 FITTED = "image_id long, palette array<double>, counts array<long>, ratio double"
 PAINTED = "image_id long, x int, y int, r int, g int, b int, a int"
@@ -90,36 +90,14 @@ def density_seeds(pixels: DataFrame, k: int = PALETTE_SIZE) -> DataFrame:
         "image_id", F.col("palette_index").cast("int").alias("palette_index"), "r", "g", "b")
 
 
-def _nearest(colours: np.ndarray, palette: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Nearest palette entry of each colour (the lowest on ties), and its distance.
-
-    Colours come in the order of the colour tree, so a slice of them fills a small box;
-    entries that cannot be the nearest anywhere in the box are left out for the slice.
-    """
-    nearest, distance = np.empty(len(colours), np.int64), np.empty(len(colours))
-    for start in range(0, len(colours), SLICE):
-        own = colours[start:start + SLICE]
-        low, high = own.min(axis=0), own.max(axis=0)
-        closest = np.maximum(np.maximum(low - palette, palette - high), 0)
-        farthest = np.maximum(np.abs(palette - low), np.abs(palette - high))
-        within = (farthest ** 2).sum(axis=1).min() + 1e-9  # room for rounding
-        entries = np.flatnonzero((closest ** 2).sum(axis=1) <= within)
-        apart = [own[:, axis, None] - palette[entries, axis] for axis in range(3)]
-        squares = apart[0] * apart[0] + apart[1] * apart[1] + apart[2] * apart[2]
-        best = squares.argmin(axis=1)
-        nearest[start:start + SLICE] = entries[best]
-        distance[start:start + SLICE] = np.sqrt(squares[np.arange(len(own)), best])
-    return nearest, distance
-
-
 def _totals(packed: np.ndarray, weights: np.ndarray, palette: np.ndarray) -> np.ndarray:
     """Pixels and colour sums (of 256ths) nearest to each entry, then the colours' total norm and distance."""
     channels = np.stack([packed >> 16, packed >> 8 & 255, packed & 255], axis=1)
     colours, size = channels / 256.0, len(palette)
-    nearest, distance = _nearest(colours, palette)
+    nearest, squares = nearest_rows(colours, palette)  # sorted colours: neighbours lie together
     sums = [np.bincount(nearest, weights * channel, size) for channel in (np.ones(len(packed)), *channels.T)]
     norm = np.sqrt((colours ** 2).sum(axis=1))
-    return np.concatenate([*sums, [(weights * norm).sum(), (weights * distance).sum()]])
+    return np.concatenate([*sums, [(weights * norm).sum(), (weights * np.sqrt(squares)).sum()]])
 
 
 class _Rule(NamedTuple):
@@ -236,7 +214,7 @@ def _repaint_strip(pixels: pa.Table, palettes: pa.Table) -> pa.Table:
     if not len(palettes):  # no palette was fitted
         return pa.table([pa.array([], pa.int64()), *[pa.array([], pa.int32())] * 6], names=_PAINTED_NAMES)
     palette = palettes["palette"].combine_chunks().flatten().to_numpy().reshape(-1, 3)
-    nearest, _ = _nearest(np.stack([pixels[name].to_numpy() for name in "rgb"], axis=1) / 256.0, palette)
+    nearest, _ = nearest_rows(np.stack([pixels[name].to_numpy() for name in "rgb"], axis=1) / 256.0, palette)
     painted = np.minimum(np.floor(256.0 * palette), 255).astype(np.int32)[nearest]
     return pa.table([*(pixels[name] for name in ("image_id", "x", "y")), *(pa.array(painted[:, at]) for at in range(3)),
                      pa.array(np.full(len(pixels), 255, np.int32))], names=_PAINTED_NAMES)

@@ -28,7 +28,7 @@ def cluster_points(points: DataFrame, features: list[str], k: int = POINT_K, eta
     """K-means from seeds drawn with replacement until every centroid moves less than ``eta``
     (squared), however many rounds that takes.  Returns ``cluster_id, <features>, size, rounds, converged``."""
     spark = points.sparkSession
-    pts = materialize(points.select("id", *features, F.lit(1).cast("long").alias("w")))
+    pts = materialize(points.select("id", *features, F.lit(1).cast("long").alias("w")).orderBy(*features))
     seeds = seeds_with_replacement(pts, features, k, seed)
     stop = kmeans.every_move_below(eta)
     means, rounds = kmeans.lloyd(pts, features, seeds, stop)

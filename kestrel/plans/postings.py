@@ -122,7 +122,7 @@ def tag_quantifiers(spark: SparkSession, data_dir: str) -> DataFrame:
 def cluster_vectors(spark: SparkSession, vectors: DataFrame, seeds: list[tuple[int, int]],
                     eta: float = KMEANS_ETA, max_rounds: int = KMEANS_MAX_ROUNDS):
     """Integer k-means over score vectors; returns (weighted points, centroids, rounds)."""
-    points = kmeans.cache_points(kmeans.weighted_points(vectors, ["x", "y"]))
+    points = kmeans.cache_points(kmeans.weighted_points(vectors, ["x", "y"]), ["x", "y"])
     means, rounds = kmeans.lloyd(points, ["x", "y"], seeds, kmeans.total_move_below(eta),
                                  max_rounds, integer_means=True)
     return points, means, rounds
