@@ -42,6 +42,7 @@ FARTHEST = 40  # words between matches of one chain
 REACH = 48  # words that an alignment may extend a chain by
 BITS = 64  # words before a place, and from it on, that a seed carries one bit of each
 DOCUMENTS_AT_ONCE = 8  # held as Python objects with all their chains
+CHAINS_AT_ONCE = 1024
 WORD = re.compile(rb"\S+")
 
 
@@ -146,31 +147,43 @@ def chains(here: list[int], there: list[int]) -> list[list[int]]:
     return found
 
 
-def aligned(here: np.ndarray, there: np.ndarray, matches: list[tuple[int, int]]) -> tuple[int, int, int]:
-    """First word, end and number of equal words of ``here`` when aligned with ``there`` along a chain.
+def aligned(here: np.ndarray, found: list[tuple[np.ndarray, list[tuple[int, int]]]]) -> list[tuple[int, int, int]]:
+    """First word, end and number of equal words of ``here`` along each chain, aligned with the chain's source.
 
     Between two matches the texts may shift against each other once, where most words
     stay equal.  Beyond the ends, the alignment goes on while four of five words agree.
     """
-    (first, first_there), (last, last_there) = matches[0], matches[-1]
-    equal = 0
-    for (a, b), (c, d) in zip(matches, matches[1:]):
-        size, other = c - a, d - b
-        both = min(size, other)
-        left = np.append(0, np.cumsum(here[a:a + both] == there[b:b + both]))
-        right = np.append(0, np.cumsum((here[c - both:c] == there[d - both:d])[::-1]))[::-1]
-        equal += int((left + right).max()) if size != other else int(left[-1])
-    forward = _extent(here[last:], there[last_there:])
-    backward = _extent(here[:first][::-1], there[:first_there][::-1])
-    return first - backward[0], last + forward[0], equal + forward[1] + backward[1]
-
-
-def _extent(here: np.ndarray, there: np.ndarray) -> tuple[int, int]:
-    size = min(len(here), len(there), REACH + SEED_WORDS)
-    same = here[:size] == there[:size]
-    balance = np.append(0, np.cumsum(np.where(same, 1, -4)))
-    best = len(balance) - 1 - int(balance[::-1].argmax())
-    return best, int(same[:best].sum())
+    between = []
+    for there, matches in found:
+        equal = 0
+        for (a, b), (c, d) in zip(matches, matches[1:]):
+            size, other = c - a, d - b
+            both = min(size, other)
+            left = np.append(0, np.cumsum(here[a:a + both] == there[b:b + both]))
+            right = np.append(0, np.cumsum((here[c - both:c] == there[d - both:d])[::-1]))[::-1]
+            equal += int((left + right).max()) if size != other else int(left[-1])
+        between.append(equal)
+    # all ends at once: the sources lie in one array, apart from each other
+    edge = np.full(REACH + SEED_WORDS, -1, np.int64)
+    sources = np.concatenate([edge, *(part for there, _ in found for part in (there, edge))])
+    starts = np.cumsum([len(edge), *(len(there) + len(edge) for there, _ in found)])[:-1]
+    own = np.concatenate([edge - 1, here, edge - 1])
+    first, first_there, last, last_there = np.array([(*matches[0], *matches[-1]) for _, matches in found]).T
+    onward, back = np.arange(len(edge)), -1 - np.arange(len(edge))
+    forward = _extents(own, sources, last + len(edge), starts + last_there, onward)
+    backward = _extents(own, sources, first + len(edge), starts + first_there, back)
+    return list(zip((first - backward[0]).tolist(), (last + forward[0]).tolist(),
+                    (np.array(between) + forward[1] + backward[1]).tolist()))
+
+
+def _extents(own: np.ndarray, sources: np.ndarray, here: np.ndarray, there: np.ndarray,
+             steps: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """How far both texts agree from each pair of places, and in how many words."""
+    same = own[here[:, None] + steps] == sources[there[:, None] + steps]
+    none = np.zeros((len(same), 1), np.int64)
+    balance = np.concatenate([none, np.cumsum(np.where(same, 1, -4), axis=1)], axis=1)
+    best = balance.shape[1] - 1 - balance[:, ::-1].argmax(axis=1)
+    return best, np.concatenate([none, np.cumsum(same, axis=1)], axis=1)[np.arange(len(best)), best]
 
 
 def _seed_table(documents: DataFrame, bitmap: np.ndarray | None) -> DataFrame:
@@ -233,17 +246,18 @@ def _chain_table(matches: DataFrame) -> DataFrame:
         .mapInArrow(join_up, "doc_id long, source_id long, here array<long>, there array<long>")
 
 
-def _source_words(text: Column, there: Column) -> Column:
-    """Checksums of the source's words along a chain and a little beyond, and where they begin.
-
-    Cut out by Spark, so that a long source of many chains is not sent to Python with each.
-    """
+def _checksums(text: Column) -> Column:
+    """Checksum of every word of a text, as the seeds are made of."""
     blanks = " \t\n\x0b\f\r"
     plain = F.translate(F.ltrim(text.cast("string"), F.lit(blanks)), ascii_uppercase, ascii_lowercase)
+    return F.transform(F.split(plain, f"[{blanks}]+"), lambda word: F.crc32(word.cast("binary")))
+
+
+def _along(words: Column, there: Column) -> Column:
+    """The source's words along a chain and a little beyond, and where they begin."""
     begin = F.greatest(there[0] - REACH, F.lit(0)).cast("int")
     length = (F.element_at(there, -1) + SEED_WORDS + REACH - begin).cast("int")
-    words = F.transform(F.slice(F.split(plain, f"[{blanks}]+"), begin + 1, length), lambda word: F.crc32(word.cast("binary")))
-    return F.struct(words.alias("words"), begin.alias("begin"))
+    return F.struct(F.slice(words, begin + 1, length).alias("words"), begin.alias("begin"))
 
 
 def _passages_in(least_words: int):
@@ -256,16 +270,16 @@ def _passages_in(least_words: int):
 
     def repeats(text: bytes, found: list[dict]) -> tuple[list[int], ...]:
         spots = [match.span() for match in WORD.finditer(text)]
-        words = np.fromiter(map(crc32, text.lower().split()), np.uint32)
+        words = np.fromiter(map(crc32, text.lower().split()), np.int64)
+        # other chains belong to another row with the same id
+        found = [chain for chain in found if chain["here"][-1] < len(words)]
         spans = []
-        for chain in found:
-            source = np.array(chain["words"], np.uint32)
-            pairs = [(a, b - chain["begin"]) for a, b in zip(chain["here"], chain["there"])]
-            if pairs[-1][0] >= len(words):
-                continue  # another row with the same id holds this chain
-            start, end, equal = aligned(words, source, pairs)
-            if end > start and equal >= LEAST_SIMILARITY * (end - start):
-                spans.append((start, end, equal, chain["source_id"]))
+        for begin in range(0, len(found), CHAINS_AT_ONCE):
+            part = found[begin:begin + CHAINS_AT_ONCE]
+            extents = aligned(words, [(np.array(chain["words"], np.int64),
+                                       [(a, b - chain["begin"]) for a, b in zip(chain["here"], chain["there"])]) for chain in part])
+            spans += [(start, end, equal, chain["source_id"]) for chain, (start, end, equal) in zip(part, extents)
+                      if end > start and equal >= LEAST_SIMILARITY * (end - start)]
         united: list[list[int]] = []
         for start, end, equal, source in sorted(spans):
             if united and start <= united[-1][1]:
@@ -307,8 +321,10 @@ def repeated_passages(documents: DataFrame, least_words: int = LEAST_WORDS, id_c
         .select("doc_id", "source_id", "here", "there", F.col("before").bitwiseXOR(F.col("before_there")).alias("before"),
                 F.col("after").bitwiseXOR(F.col("after_there")).alias("after"))
     found = write_table(_chain_table(matches), f"{folder}/chains")
-    sources = texts.where(may_be_in(found.select("source_id"), F.col("doc_id"))).withColumnRenamed("doc_id", "source_id")
-    covered = found.join(sources, "source_id").withColumn("source", _source_words(F.col("text"), F.col("there"))) \
+    # a source is split once, however many chains lead to it
+    sources = texts.where(may_be_in(found.select("source_id"), F.col("doc_id"))) \
+        .select(F.col("doc_id").alias("source_id"), _checksums(F.col("text")).alias("words"))
+    covered = found.join(sources, "source_id").withColumn("source", _along(F.col("words"), F.col("there"))) \
         .select("doc_id", F.struct("source_id", "here", "there", "source.words", "source.begin").alias("chain")) \
         .groupBy("doc_id").agg(F.collect_list("chain").alias("chains"))  # as many as the document has seeds, at most
     own = texts.where(may_be_in(found.select("doc_id"), F.col("doc_id")))
