@@ -108,9 +108,13 @@ def keep_recognised(documents: DataFrame, least_score: float = LEAST_SCORE) -> D
     """The documents in which some language is recognised, all columns kept.
 
     Learns from the rows' own ``lang``.  A document goes if it has no letters or if
-    every language's machine speaks clearly against it.
+    every language's machine speaks clearly against it.  Without any ``lang`` to learn
+    from, every row stays; repeated rows stay or go together.
     """
-    found = language_of(documents.sparkSession, fit_languages(documents))(F.col("text"))
+    model = fit_languages(documents)
+    if not model[0]:
+        return documents
+    found = language_of(documents.sparkSession, model)(F.col("text"))
     return documents.where((found["lang_pred"] != UNKNOWN) & (found["score"] >= least_score))
 
 

@@ -307,6 +307,12 @@ def repeated_passages(documents: DataFrame, least_words: int = LEAST_WORDS, id_c
     either case.  The first document to hold a passage is not listed for it.  Rows
     without id or text take no part; rows that share an id count as one document.
     """
+    return _passages(documents, least_words, id_col, text_col).drop("text_key")
+
+
+def _passages(documents: DataFrame, least_words: int = LEAST_WORDS, id_col: str = "doc_id",
+              text_col: str = "text") -> DataFrame:
+    """The repeated passages, each with a hash of the text it stands in as ``text_key``."""
     folder = job_dir(documents.sparkSession, "passages")
     texts = documents.select(F.col(id_col).cast("long").alias("doc_id"), whole_text(text_col).cast("binary").alias("text")) \
         .where("doc_id is not null")
@@ -328,22 +334,23 @@ def repeated_passages(documents: DataFrame, least_words: int = LEAST_WORDS, id_c
         .select("doc_id", F.struct("source_id", "here", "there", "source.words", "source.begin").alias("chain")) \
         .groupBy("doc_id").agg(F.collect_list("chain").alias("chains"))  # as many as the document has seeds, at most
     own = texts.where(may_be_in(found.select("doc_id"), F.col("doc_id")))
-    spans = own.join(covered, "doc_id").select("doc_id", _passages_in(least_words)(F.struct("text", "chains")).alias("found"))
+    spans = own.join(covered, "doc_id").select("doc_id", F.xxhash64("text").alias("text_key"), _passages_in(least_words)(F.struct("text", "chains")).alias("found"))
     names = ["word_starts", "word_ends", "sources", "byte_starts", "byte_ends"]
     return write_table(
-        spans.select("doc_id", F.explode(F.arrays_zip(*[F.col(f"found.{name}").alias(name) for name in names])).alias("span"))
-        .select("doc_id", *[F.col(f"span.{name}").alias(name.removesuffix("s")) for name in names])
+        spans.select("doc_id", "text_key", F.explode(F.arrays_zip(*[F.col(f"found.{name}").alias(name) for name in names])).alias("span"))
+        .select("doc_id", "text_key", *[F.col(f"span.{name}").alias(name.removesuffix("s")) for name in names])
         .withColumnRenamed("source", "source_id"), f"{folder}/passages")
 
 
 def cut_repeated_passages(documents: DataFrame) -> DataFrame:
-    """The documents without the passages that earlier ones hold; ``n_chars`` follows the text.
+    """The documents without the passages that earlier ones hold; ``n_chars``, if there is one, follows the text.
 
     Each passage stays where it stands first.  No row is dropped, even if nothing of its
-    text remains.
+    text remains.  Of different texts that share an id, each loses its own passages only;
+    repeated rows lose the same.  All other columns stay as they are.
     """
-    spans = repeated_passages(documents).groupBy("doc_id").agg(
-        F.sort_array(F.collect_set(F.struct("byte_start", "byte_end"))).alias("spans"))
+    key = ["doc_id", "text_key"]
+    spans = _passages(documents).groupBy(*key).agg(F.sort_array(F.collect_set(F.struct("byte_start", "byte_end"))).alias("spans"))
 
     def make():
         def cut(rows):
@@ -358,16 +365,18 @@ def cut_repeated_passages(documents: DataFrame) -> DataFrame:
 
         return cut
 
-    names = documents.columns
-    touched = may_be_in(spans.select("doc_id"), F.col("doc_id"))
-    marked = documents.withColumn("_touched", F.coalesce(touched, F.lit(False)))
-    rest = marked.where("not _touched").select(names)
-    shorter = text_function(make, "text string")(F.struct(F.col("text").cast("binary").alias("text"), "spans"))["text"]
-    joined = marked.where("_touched").join(spans, "doc_id", "left")
-    changed = joined.withColumn("text", F.when(F.col("spans").isNull() | F.col("text").isNull(), F.col("text")).otherwise(shorter))
-    changed = changed.withColumn("n_chars", F.when(F.col("spans").isNull(), F.col("n_chars"))
-                                 .otherwise(F.length("text").cast("long")))
-    return rest.unionByName(changed.select(names))
+    touched = F.coalesce(may_be_in(spans.select("doc_id"), F.col("doc_id")), F.lit(False))
+    marked = documents.select(F.struct("*").alias("row"), touched.alias("touched"))
+    rows = marked.where("touched").select(
+        "row", F.col("row.doc_id").cast("long").alias("doc_id"), F.xxhash64(F.col("row.text").cast("binary")).alias("text_key"))
+    shorter = text_function(make, "text string")(F.struct(F.col("row.text").cast("binary").alias("text"), "spans"))["text"]
+    joined = rows.join(spans, key, "left").withColumn("shorter", F.when(F.col("spans").isNotNull(), shorter))
+    changed = {"text": F.coalesce("shorter", "row.text")}
+    if "n_chars" in documents.columns:
+        length = F.length("shorter").cast(documents.schema["n_chars"].dataType)
+        changed["n_chars"] = F.when(F.col("spans").isNotNull(), length).otherwise(F.col("row.n_chars"))
+    cut_rows = joined.select(*[changed.get(name, F.col("row").getField(name)).alias(name) for name in documents.columns])
+    return marked.where("not touched").select("row.*").unionByName(cut_rows)
 
 
 def document_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:

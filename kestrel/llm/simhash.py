@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from kestrel.llm.columns import read_table, text_function, whole_text
 from kestrel.llm.components import connected_components, local_roots
+from kestrel.operators.ranking import global_rank
 from kestrel.session import job_dir, write_table
 
 SHINGLE_WORDS = 3
@@ -190,15 +191,19 @@ def near_duplicates(documents: DataFrame, words_per_shingle: int = SHINGLE_WORDS
 def keep_first_of_near_duplicates(documents: DataFrame) -> DataFrame:
     """One document of each group of near-duplicates, the one with the smallest id; all columns stay.
 
-    Rows without an id always stay; of rows that repeat an id one stays.
+    Rows without an id always stay.  Rows that share an id are compared like any others,
+    so different texts under one id both stay.
     """
-    found = near_duplicates(documents)
-    kept = documents.join(found.where("doc_id != component_id").select("doc_id").distinct(), "doc_id", "left_anti")
-    named = documents.where("doc_id is not null").select("doc_id")
+    named = documents.where("doc_id is not null")
     if named.groupBy("doc_id").count().where("count > 1").isEmpty():
-        return kept.select(documents.columns)
-    once = kept.where("doc_id is not null").dropDuplicates(["doc_id"])
-    return once.unionByName(kept.where("doc_id is null")).select(documents.columns)
+        found = near_duplicates(documents)
+        return documents.join(found.where("doc_id != component_id").select("doc_id"), "doc_id", "left_anti") \
+            .select(documents.columns)
+    # numbers in the order of the ids take their place
+    rows = global_rank(named.select("doc_id", "text", F.struct("*").alias("row")), [F.col("doc_id"), F.col("text")], "number")
+    found = near_duplicates(rows, id_col="number")
+    kept = rows.join(found.where("doc_id != component_id").select(F.col("doc_id").alias("number")), "number", "left_anti")
+    return kept.select("row.*").unionByName(documents.where("doc_id is null"))
 
 
 def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
