@@ -247,17 +247,18 @@ def _chain_table(matches: DataFrame) -> DataFrame:
 
 
 def _checksums(text: Column) -> Column:
-    """Checksum of every word of a text, as the seeds are made of."""
+    """Checksum of every word of a text, as the seeds are made of, in four bytes each."""
     blanks = " \t\n\x0b\f\r"
     plain = F.translate(F.ltrim(text.cast("string"), F.lit(blanks)), ascii_uppercase, ascii_lowercase)
-    return F.transform(F.split(plain, f"[{blanks}]+"), lambda word: F.crc32(word.cast("binary")))
+    words = F.transform(F.split(plain, f"[{blanks}]+"), lambda word: F.lpad(F.hex(F.crc32(word.cast("binary"))), 8, "0"))
+    return F.unhex(F.array_join(words, ""))
 
 
 def _along(words: Column, there: Column) -> Column:
     """The source's words along a chain and a little beyond, and where they begin."""
     begin = F.greatest(there[0] - REACH, F.lit(0)).cast("int")
     length = (F.element_at(there, -1) + SEED_WORDS + REACH - begin).cast("int")
-    return F.struct(F.slice(words, begin + 1, length).alias("words"), begin.alias("begin"))
+    return F.struct(F.substring(words, begin * 4 + 1, length * 4).alias("words"), begin.alias("begin"))
 
 
 def _passages_in(least_words: int):
@@ -276,7 +277,7 @@ def _passages_in(least_words: int):
         spans = []
         for begin in range(0, len(found), CHAINS_AT_ONCE):
             part = found[begin:begin + CHAINS_AT_ONCE]
-            extents = aligned(words, [(np.array(chain["words"], np.int64),
+            extents = aligned(words, [(np.frombuffer(chain["words"], ">u4").astype(np.int64),
                                        [(a, b - chain["begin"]) for a, b in zip(chain["here"], chain["there"])]) for chain in part])
             spans += [(start, end, equal, chain["source_id"]) for chain, (start, end, equal) in zip(part, extents)
                       if end > start and equal >= LEAST_SIMILARITY * (end - start)]
