@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
-from kestrel.llm.columns import read_table, whole_text
+from kestrel.llm.columns import ROWS_AT_ONCE, read_table, whole_text
 from kestrel.session import job_dir, write_table
 
 LEAST_LENGTH = 20  # characters of a key
@@ -169,10 +169,18 @@ def _changed_index(spark: SparkSession, index: LineIndex, change: DataFrame) ->
     return index._replace(changes=(*index.changes, f"{folder}/references"), filters=f"{folder}/filters")
 
 
+def _in_slices(function: Callable[..., pa.Array], *columns: pa.Array) -> pa.Array:
+    """The function's result over a batch, computed a few rows at a time so that long texts do not pile up."""
+    parts = [function(*(column.slice(start, ROWS_AT_ONCE) for column in columns))
+             for start in range(0, max(len(columns[0]), 1), ROWS_AT_ONCE)]
+    return pa.concat_arrays(parts)
+
+
 def _distinct_keys(column: Column) -> Column:
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            yield pa.array([list({*keys} - {None}) for keys in line_keys(texts)], pa.list_(pa.binary()))
+            yield _in_slices(lambda part: pa.array([list({*keys} - {None}) for keys in line_keys(part)],
+                                                   pa.list_(pa.binary())), texts)
 
     return arrow_udf(run, "array<binary>")(column)
 
@@ -218,23 +226,26 @@ def _may_be_common(spark: SparkSession, index: LineIndex) -> Callable[[Column],
 def _without_keys(texts: Column, dropped: Column) -> Column:
     """``text, n_lines, n_dropped`` after dropping the lines with the given keys."""
 
+    def cut(text: pa.Array, gone: pa.Array) -> pa.Array:
+        rows = []
+        some = np.flatnonzero(gone.is_valid().to_numpy(zero_copy_only=False))
+        keys = dict(zip(some.tolist(), line_keys(text.take(pa.array(some)))))
+        for number, (own, keys_gone) in enumerate(zip(text.to_pylist(), gone.to_pylist())):
+            lines = own.split("\n")
+            if number in keys:
+                keys_gone = {*keys_gone}
+                kept = [line for line, key in zip(lines, keys[number]) if key not in keys_gone]
+                rows.append(("\n".join(kept), len(lines), len(lines) - len(kept)))
+            else:
+                rows.append((own, len(lines), 0))
+        columns = list(zip(*rows)) or [(), (), ()]
+        return pa.StructArray.from_arrays(
+            [pa.array(values, kind) for values, kind in zip(columns, (pa.string(), pa.int64(), pa.int64()))],
+            names=["text", "n_lines", "n_dropped"])
+
     def run(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         for text, gone in batches:
-            rows = []
-            some = np.flatnonzero(gone.is_valid().to_numpy(zero_copy_only=False))
-            keys = dict(zip(some.tolist(), line_keys(text.take(pa.array(some)))))
-            for number, (own, keys_gone) in enumerate(zip(text.to_pylist(), gone.to_pylist())):
-                lines = own.split("\n")
-                if number in keys:
-                    keys_gone = {*keys_gone}
-                    kept = [line for line, key in zip(lines, keys[number]) if key not in keys_gone]
-                    rows.append(("\n".join(kept), len(lines), len(lines) - len(kept)))
-                else:
-                    rows.append((own, len(lines), 0))
-            columns = list(zip(*rows)) or [(), (), ()]
-            yield pa.StructArray.from_arrays(
-                [pa.array(values, kind) for values, kind in zip(columns, (pa.string(), pa.int64(), pa.int64()))],
-                names=["text", "n_lines", "n_dropped"])
+            yield _in_slices(cut, text, gone)
 
     return arrow_udf(run, "text string, n_lines long, n_dropped long")(texts, dropped)
 
@@ -248,8 +259,8 @@ def drop_common_lines(documents: DataFrame, index: LineIndex, id_col: str = "doc
     and lose the same lines.  Ids missing from the index are cleaned like the others.
     """
     spark = documents.sparkSession
-    rows = documents.select(F.col(id_col).cast("long").alias("doc_id"), whole_text(text_col).alias("text"),
-                            F.struct("*").alias("row"))
+    rows = documents.select(F.col(id_col).cast("long").alias("doc_id"), F.struct("*").alias("row"))
+    text = whole_text(F.col("row").getField(text_col))
     if index.changes:
         passing = _may_be_common(spark, index)
         counted = _references(spark, index.changes).where(F.size(passing(F.array("key"))) > 0) \
@@ -258,14 +269,14 @@ def drop_common_lines(documents: DataFrame, index: LineIndex, id_col: str = "doc
             .where(F.col("n_docs") >= index.least_documents)
         # a key that most documents hold is dealt over several tasks
         counted = counted.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-        dropped = rows.select("doc_id", F.explode(passing(_distinct_keys(F.col("text")))).alias("key")) \
+        dropped = rows.select("doc_id", F.explode(passing(_distinct_keys(text))).alias("key")) \
             .withColumn("salt", F.pmod(F.xxhash64("doc_id"), F.lit(SALTS)).cast("int")) \
             .join(counted, ["key", "salt"]).where("doc_id != last_doc") \
             .groupBy("doc_id").agg(F.collect_set("key").alias("dropped"))
         rows = rows.join(dropped, "doc_id", "left")
     else:
         rows = rows.withColumn("dropped", F.lit(None).cast("array<binary>"))
-    return rows.select("row", _without_keys(F.col("text"), F.col("dropped")).alias("left")).select("row", "left.*")
+    return rows.select("row", _without_keys(text, F.col("dropped")).alias("left")).select("row", "left.*")
 
 
 def document_common_lines(spark: SparkSession, data_dir: str) -> DataFrame:
