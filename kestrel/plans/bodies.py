@@ -1,11 +1,11 @@
 """Jobs over n-body snapshots (``bodies``): bounding boxes, grid cells, quadtree
-rollups and escaping bodies per star system."""
+rollups, escaping bodies and accelerations per star system."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kestrel.operators import spatial
+from kestrel.operators import gravity, spatial
 from kestrel.session import materialize
 
 
@@ -43,6 +43,12 @@ def escaping_bodies(spark: SparkSession, data_dir: str) -> DataFrame:
     return spatial.escaping_points(bodies, spatial.group_stats(bodies))
 
 
+def body_accelerations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pull on every body by the others of its system, as a vector and as the sum of strengths."""
+    bodies = _bodies_for_two_passes(spark, data_dir)
+    return gravity.accelerations(bodies, spatial.group_stats(bodies))
+
+
 # The same results as DuckDB SQL, used to check the jobs; queries over ``bodies``.
 _STATS_SQL = """
 b AS (SELECT DISTINCT * FROM bodies),
@@ -106,3 +112,16 @@ FROM k
 WHERE d > 0 AND (gx IN (0, 7) OR gy IN (0, 7)) AND d > 0.5 * size
   AND ((x - cx) * vx + (y - cy) * vy) / d > 2 * sqrt(2 * 100 * m / d)
 """
+
+# Exact values from all pairs; the job's may differ by 5 % of ``pull``.
+BODY_ACCELERATIONS_SQL = """
+WITH b AS (SELECT DISTINCT * FROM bodies),
+p AS (
+  SELECT a.body_id, o.x - a.x AS dx, o.y - a.y AS dy, o.mass AS m, sqrt(pow(o.x - a.x, 2) + pow(o.y - a.y, 2)) AS d
+  FROM b a JOIN b o ON a.system_id = o.system_id AND a.body_id <> o.body_id
+  WHERE sqrt(pow(o.x - a.x, 2) + pow(o.y - a.y, 2)) > 1
+),
+t AS (SELECT body_id, sum(100 * m * dx / pow(d, 3)) AS ax, sum(100 * m * dy / pow(d, 3)) AS ay, sum(100 * m / pow(d, 2)) AS pull
+      FROM p GROUP BY body_id)
+SELECT system_id, body_id, coalesce(ax, 0) AS ax, coalesce(ay, 0) AS ay, coalesce(pull, 0) AS pull FROM b LEFT JOIN t USING (body_id)
+"""

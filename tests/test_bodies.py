@@ -1,6 +1,6 @@
 from kestrel.operators import spatial
 from kestrel.plans import bodies
-from tests.oracle import assert_same
+from tests.oracle import assert_same, duckdb_rows
 
 
 def test_centre_of_mass_and_cells(spark):
@@ -29,3 +29,32 @@ def test_zero_size_and_massless(spark):
 def test_jobs_match_duckdb(spark, sf001):
     for name in ["system_bounding_box", "body_grid_cells", "system_spatial_rollup", "escaping_bodies"]:
         assert_same(getattr(bodies, name)(spark, sf001), getattr(bodies, name.upper() + "_SQL"), sf001, digits=4)
+
+
+def assert_near_exact(found, exact):
+    wanted = {row[1]: row for row in exact}
+    assert len(found) == len(wanted) and {row.body_id for row in found} == set(wanted)
+    for row in found:
+        system, _, ax, ay, pull = wanted[row.body_id]
+        assert row.system_id == system
+        assert max(abs(row.ax - ax), abs(row.ay - ay), abs(row.pull - pull)) <= 0.03 * pull
+
+
+def test_accelerations_are_near_the_sums_over_all_pairs(spark, sf001):
+    assert_near_exact(bodies.body_accelerations(spark, sf001).collect(), duckdb_rows(bodies.BODY_ACCELERATIONS_SQL, sf001))
+
+
+def test_accelerations_of_dense_distant_and_lonely_bodies(spark, tmp_path):
+    import random
+
+    draw = random.Random(4)
+    rows = [(n, 1, draw.random() * 9, draw.gauss(0, 2), draw.gauss(0, 2), 0.0, 0.0) for n in range(600)]
+    rows += [(1000 + n, 1, 5.0, 1e6, -1e6, 0.0, 0.0) for n in range(200)]  # all at one place
+    rows += [(2000, 1, 0.0, 1e6, -1e6 + 1.0000001, 0.0, 0.0), (3000, 2, 7.0, 3.0, 3.0, 0.0, 0.0)]
+    rows += [(4000, 3, 7.0, 0.0, 0.0, 0.0, 0.0), (4001, 3, 0.0, 1.0, 0.0, 0.0, 0.0), (4002, 3, 0.0, 2.0, 0.0, 0.0, 0.0)]
+    table = spark.createDataFrame(rows, "body_id long, system_id long, mass double, x double, y double, vx double, vy double")
+    table.union(table.limit(5)).write.parquet(str(tmp_path / "bodies.parquet"))
+    found = bodies.body_accelerations(spark, str(tmp_path)).collect()
+    assert_near_exact(found, duckdb_rows(bodies.BODY_ACCELERATIONS_SQL, str(tmp_path)))
+    own = {row.body_id: row[2:] for row in found}
+    assert own[3000] == own[4000] == own[4001] == (0, 0, 0) and own[4002] == (-175, 0, 175)
