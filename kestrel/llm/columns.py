@@ -1,8 +1,11 @@
 """Small building blocks shared by the text operators."""
 
+import pickle
 from collections.abc import Callable, Iterator
+from typing import Any
 
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
@@ -19,6 +22,15 @@ def whole_text(column: str | Column = "text") -> Column:
     return F.coalesce(F.col(column) if isinstance(column, str) else column, F.lit(""))
 
 
+def sent(spark: SparkSession, value: Any) -> Callable[[], Any]:
+    """Broadcast a value with the code of its classes; workers get it by calling the result.
+
+    A plain broadcast names the classes only, which workers without this package cannot load.
+    """
+    shared = spark.sparkContext.broadcast(cloudpickle.dumps(value))
+    return lambda: pickle.loads(shared.value)
+
+
 def text_function(make: Callable[[], Callable[[list], list[tuple]]], schema: str,
                   rows_at_once: int = ROWS_AT_ONCE) -> Callable[[Column], Column]:
     """A column function over texts whose worker code is built once per task.

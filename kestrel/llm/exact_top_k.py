@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from kestrel.llm.columns import read_table
+from kestrel.llm.columns import read_table, sent
 from kestrel.session import job_dir, write_table
 
 SCALE = 1024
@@ -67,10 +67,10 @@ def _batches(source: Iterator[pa.RecordBatch], width: int):
 
 def _histograms(vectors: DataFrame, width: int, block: QueryBlock, open_queries: np.ndarray, k: int) -> DataFrame:
     """Global count of scores by query and bucket, down to each task's own k-th highest bucket."""
-    shared = vectors.sparkSession.sparkContext.broadcast((block, open_queries))
+    shared = sent(vectors.sparkSession, (block, open_queries))
 
     def count(source):
-        block, open_queries = shared.value
+        block, open_queries = shared()
         total = np.zeros((len(block.ids), BUCKETS), np.int64)
         for ids, matrix in _batches(source, width):
             scores, counts = block.scores(ids, matrix)
@@ -110,10 +110,10 @@ def _narrow(vectors: DataFrame, width: int, block: QueryBlock, k: int) -> None:
 
 def _survivors(vectors: DataFrame, width: int, block: QueryBlock, k: int) -> DataFrame:
     """Scores at or above each query's lower end, at most ``k`` of each batch of vectors."""
-    shared = vectors.sparkSession.sparkContext.broadcast(block)
+    shared = sent(vectors.sparkSession, block)
 
     def keep(source):
-        block = shared.value
+        block = shared()
         for ids, matrix in _batches(source, width):
             scores, counts = block.scores(ids, matrix)
             query, at = np.nonzero(counts & (scores >= block.low[:, None]))

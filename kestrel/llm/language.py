@@ -24,7 +24,7 @@ LANDMARKS = 192
 RIDGE = 1e-3
 TEXTS_AT_ONCE = 64
 UNKNOWN = "und"
-LEAST_SCORE = 0.3  # under it, every machine clearly speaks against its language
+LEAST_LIKENESS = 0.6
 
 
 def spectrum(texts: list[str]) -> np.ndarray:
@@ -47,8 +47,8 @@ def _scaled(rows: np.ndarray) -> np.ndarray:
 
 
 def fit_languages(documents: DataFrame, lang_col: str = "lang", id_col: str = "doc_id", text_col: str = "text",
-                  per_language: int = SAMPLE_PER_LANGUAGE) -> tuple[list[str], np.ndarray]:
-    """Language names and one weight per n-gram place and language.
+                  per_language: int = SAMPLE_PER_LANGUAGE) -> tuple[list[str], np.ndarray, np.ndarray]:
+    """Language names, one weight per n-gram place and language, and how much each place speaks for likeness.
 
     At most ``per_language`` rows of each language are used; there are no languages
     if no row has one.
@@ -61,7 +61,7 @@ def fit_languages(documents: DataFrame, lang_col: str = "lang", id_col: str = "d
     rows = sample.select("label", text_function(packed, "bits binary")(F.col("text"))["bits"].alias("bits")).collect()
     names = sorted({row.label for row in rows})
     if not names:
-        return names, np.zeros((PLACES, 0), np.float32)
+        return names, np.zeros((PLACES, 0), np.float32), np.zeros((PLACES, 0), np.float32)
     bits = np.stack([np.frombuffer(row.bits, np.uint8) for row in rows])
     target = np.array([[1.0 if row.label == name else -1.0 for name in names] for row in rows])
     landmarks = _scaled(np.unpackbits(bits[:LANDMARKS], axis=1).astype(np.float32))
@@ -70,52 +70,63 @@ def fit_languages(documents: DataFrame, lang_col: str = "lang", id_col: str = "d
     own = kernel[: len(landmarks)]
     penalty = RIDGE * len(rows) * own + 1e-6 * np.eye(len(own))
     coefficients = np.linalg.solve(kernel.T @ kernel + penalty, kernel.T @ target)
-    return names, landmarks.T @ coefficients.astype(np.float32)
+    likeness = [_likeness_weights(np.unpackbits(bits[target[:, at] > 0], axis=1)) for at in range(len(names))]
+    return names, landmarks.T @ coefficients.astype(np.float32), np.stack(likeness, axis=1)
 
 
-def language_of(spark: SparkSession, model: tuple[list[str], np.ndarray]):
-    """A column function giving ``lang_pred`` and ``score`` of a text.
+def _likeness_weights(rows: np.ndarray) -> np.ndarray:
+    """For each place that texts of a language fill, one over the share that such a text usually has in common with the others."""
+    times = rows.sum(axis=0, dtype=np.int64)
+    common = (rows @ (times > 1).astype(np.float32)) / np.maximum(rows.sum(axis=1), 1)
+    return ((times > 0) / max(np.median(common), 0.01)).astype(np.float32)
 
-    The score is the winning machine's output, moved from -1..1 to 0..1.  Texts that
-    are null or hold no letter are ``und`` with score 0.
+
+def language_of(spark: SparkSession, model: tuple[list[str], np.ndarray, np.ndarray]):
+    """A column function giving ``lang_pred``, ``score`` and ``likeness`` of a text.
+
+    The score is the winning machine's output, moved from -1..1 to 0..1; the likeness is
+    the share of the text's n-grams known from that language, up to 1 for what its texts
+    usually have in common.  Texts that are null or hold no letter are ``und`` with zeros.
     """
     shared = spark.sparkContext.broadcast(model)
 
     def make():
-        names, weights = shared.value
+        names, weights, known = shared.value
 
-        def classify(texts: list[str]) -> list[tuple[str, float]]:
+        def classify(texts: list[str]) -> list[tuple[str, float, float]]:
             found = []
             for start in range(0, len(texts), TEXTS_AT_ONCE):
-                outputs = _scaled(spectrum(texts[start:start + TEXTS_AT_ONCE])) @ weights
+                rows = spectrum(texts[start:start + TEXTS_AT_ONCE])
+                outputs = _scaled(rows) @ weights
                 best = outputs.argmax(axis=1)
+                alike = np.minimum((rows @ known)[np.arange(len(best)), best] / np.maximum(rows.sum(axis=1), 1), 1)
                 scores = np.clip((outputs[np.arange(len(best)), best] + 1) / 2, 0, 1)
-                found += [(names[winner], score) for winner, score in zip(best.tolist(), scores.tolist())]
+                found += [(names[winner], score, share) for winner, score, share in zip(best.tolist(), scores.tolist(), alike.tolist())]
             return found
 
-        return classify if names else lambda texts: [(UNKNOWN, 0.0)] * len(texts)
+        return classify if names else lambda texts: [(UNKNOWN, 0.0, 0.0)] * len(texts)
 
-    function = text_function(make, "lang_pred string, score double")
+    function = text_function(make, "lang_pred string, score double, likeness double")
 
     def column(text: Column) -> Column:
-        unknown = F.struct(F.lit(UNKNOWN).alias("lang_pred"), F.lit(0.0).alias("score"))
+        unknown = F.struct(F.lit(UNKNOWN).alias("lang_pred"), F.lit(0.0).alias("score"), F.lit(0.0).alias("likeness"))
         return F.when(whole_text(text).rlike(r"\p{L}"), function(whole_text(text))).otherwise(unknown)
 
     return column
 
 
-def keep_recognised(documents: DataFrame, least_score: float = LEAST_SCORE) -> DataFrame:
+def keep_recognised(documents: DataFrame, least_likeness: float = LEAST_LIKENESS) -> DataFrame:
     """The documents in which some language is recognised, all columns kept.
 
-    Learns from the rows' own ``lang``.  A document goes if it has no letters or if
-    every language's machine speaks clearly against it.  Without any ``lang`` to learn
+    Learns from the rows' own ``lang``.  A document goes if it has no letters or is
+    unlike the texts of the language that suits it best.  Without any ``lang`` to learn
     from, every row stays; repeated rows stay or go together.
     """
     model = fit_languages(documents)
     if not model[0]:
         return documents
     found = language_of(documents.sparkSession, model)(F.col("text"))
-    return documents.where((found["lang_pred"] != UNKNOWN) & (found["score"] >= least_score))
+    return documents.where((found["lang_pred"] != UNKNOWN) & (found["likeness"] >= least_likeness))
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:

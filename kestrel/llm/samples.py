@@ -8,11 +8,20 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, per_label: int) ->
     """``label`` and ``text`` of at most ``per_label`` rows of each non-null label.
 
     ``documents`` has the columns id and text, ``labels`` id and label.  Rows are
-    chosen by a hash of their id, so the choice does not depend on partitioning.  Only
-    the labels are ranked; the texts of the chosen rows are looked up afterwards.
+    chosen by a hash of their id, so the choice does not depend on partitioning.  Of a
+    frequent label only the lowest hashes are ranked, about twice as many as are wanted;
+    the texts of the chosen rows are looked up afterwards.  An id with several labels
+    counts under the smallest of them.
     """
     order = Window.partitionBy("label").orderBy(F.xxhash64("id"), "id")
-    chosen = labels.where("label is not null and id is not null").dropDuplicates(["id"]) \
+    given = labels.where("label is not null and id is not null")
+    enough = 2 * per_label + 100
+    sizes = given.groupBy("label").agg(F.approx_count_distinct("id").alias("n")).where(F.col("n") > enough).collect()
+    share = F.lit(1.0)
+    for label, size in sizes:  # one row for each frequent label value
+        share = F.when(F.col("label") == label, enough / size).otherwise(share)
+    low = F.xxhash64("id") <= -(2.0 ** 63) + share * 2.0 ** 64
+    chosen = given.where(low).groupBy("id").agg(F.min("label").alias("label")) \
         .withColumn("place", F.row_number().over(order)).where(F.col("place") <= per_label)
     # at most ``per_label`` ids for each label value are sent out
     return documents.withColumn("text", F.coalesce("text", F.lit(""))).join(F.broadcast(chosen), "id") \

@@ -5,26 +5,30 @@ spelling (the word, its first and last letters); a 2 x 2 table weighs neighbouri
 tags.  The field is fitted on labelled words: in documents marked toxic, the words
 whose spelling is found almost only in toxic documents.
 
-Forward-backward passes over chains of up to 64 words give each word's probability
-of being toxic.  A logistic curve over their maximum, sum and share of all words
+Forward-backward passes over the whole text give each word's probability of being toxic.
+Texts are laid out in stretches of 64 words, which are worked through side by side and hand
+on what they know to their neighbours.  A logistic curve over their maximum, sum and share of all words
 scores the document; runs of probable words are the offending spans.
 """
 
 import re
-from collections import Counter
+from collections.abc import Iterator
 from zlib import crc32
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kestrel.llm.columns import read_table, remembered, text_function, whole_text
+from kestrel.llm.columns import read_table, remembered, sent, text_function, whole_text
 from kestrel.llm.samples import id_remainder, labelled_sample
+from kestrel.session import job_dir, write_table
 
 WORD = re.compile(r"\w+")
 PLACES = 1 << 18
-CHAIN = 64
+STRETCH = 64
 SAMPLE_PER_LABEL = 1500
+TOXIC_STRETCHES = 2000  # the field is fitted on at most so many, and three times as many clean ones
 STEPS = 60
 CACHED_WORDS = 400_000
 
@@ -44,18 +48,27 @@ def places(words: list[str]) -> np.ndarray:
     return found
 
 
-def marginals(evidence: np.ndarray, real: np.ndarray, links: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Probability of the toxic tag by chain and position, and expected counts of neighbouring tags.
+def _emissions(evidence: np.ndarray) -> np.ndarray:
+    """Weight of both tags by position and stretch."""
+    emit = np.ones((*evidence.T.shape, 2))
+    emit[:, :, 1] = np.exp(np.clip(evidence, -30, 30)).T
+    return emit
+
 
-    ``evidence`` holds a row for each chain; ``real`` marks the positions that hold a word.
+def marginals(evidence: np.ndarray, real: np.ndarray, links: np.ndarray, before: np.ndarray | float = 1.0,
+              after: np.ndarray | float = 1.0) -> tuple[np.ndarray, np.ndarray]:
+    """Probability of the toxic tag by stretch and position, and expected counts of neighbouring tags.
+
+    ``evidence`` holds a row for each stretch; ``real`` marks the positions that hold a word.
+    ``before`` and ``after`` weigh the tags of its first and last word by the text around it.
     """
-    chains, length = evidence.shape
-    weight = np.exp(links)
-    emit = np.ones((length, chains, 2))
-    emit[:, :, 1] = np.exp(np.clip(evidence, -30, 30)).T
+    weight, emit = np.exp(links), _emissions(evidence)
+    length = len(emit)
     forward = np.empty_like(emit)
     backward = np.ones_like(emit)
-    forward[0] = emit[0] / emit[0].sum(axis=1, keepdims=True)
+    backward[-1] *= after
+    forward[0] = emit[0] * before
+    forward[0] /= forward[0].sum(axis=1, keepdims=True)
     for at in range(1, length):
         step = (forward[at - 1] @ weight) * emit[at]
         step /= step.sum(axis=1, keepdims=True)
@@ -71,29 +84,89 @@ def marginals(evidence: np.ndarray, real: np.ndarray, links: np.ndarray) -> tupl
     return np.where(real, both[:, :, 1].T, 0), (pairs * real.T[1:, :, None, None]).sum(axis=(0, 1))
 
 
-def toxic_spellings(documents: list[tuple[int, set[str]]]) -> set[str]:
-    """Spellings that several toxic documents hold, over twenty times as often as clean ones do."""
-    counts = {0: Counter(), 1: Counter()}
-    totals = Counter(label for label, _ in documents)
-    for label, words in documents:
-        counts[label].update({part for word in words for part in spellings(word)})
-    return {part for part, seen in counts[1].items() if len(part) >= 4 and part[0] != "-" and seen >= 5
-            and seen / totals[1] > 20 * (counts[0][part] + 0.5) / max(totals[0], 1)}
-
-
-def _chains(sizes: list[int]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Row and column of every word when each text's words fill rows of ``CHAIN``, and the text of each word."""
+def messages(evidence: np.ndarray, real: np.ndarray, links: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Weights of each stretch's first and last tag by the rest of its text; ``rows`` counts each text's stretches."""
+    weight, emit = np.exp(links), _emissions(evidence)
+    before, after = np.ones((2, len(evidence), 2))
+    if rows.max(initial=0) < 2:
+        return before, after
+    whole = emit[0][:, :, None] * np.eye(2)  # from the first word's tag to the last word's
+    for at in range(1, len(emit)):
+        step = (whole @ weight) * emit[at][:, None, :]
+        step /= step.sum(axis=(1, 2), keepdims=True)
+        whole = np.where(real[:, at, None, None], step, whole)
+    first = np.cumsum(rows) - rows
+    for number in range(1, rows.max()):
+        longer = rows > number
+        own = first[longer] + number
+        step = (before[own - 1, None] @ whole[own - 1])[:, 0] @ weight
+        before[own] = step / step.sum(axis=1, keepdims=True)
+        own = (first + rows - 1)[longer] - number
+        step = (whole[own + 1] @ after[own + 1, :, None])[:, :, 0] @ weight.T
+        after[own] = step / step.sum(axis=1, keepdims=True)
+    return before, after
+
+
+def whole_text_marginals(evidence: list[float], sizes: list[int], links: np.ndarray) -> list[np.ndarray]:
+    """Toxic probability of every word, for texts of ``sizes`` words whose evidence lies end to end."""
     lengths = np.array(sizes, np.int64)
-    rows = -(-lengths // CHAIN)
-    text = np.repeat(np.arange(len(lengths)), lengths)
-    inside = np.arange(len(text)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
-    return np.repeat(np.cumsum(rows) - rows, lengths) + inside // CHAIN, inside % CHAIN, text
+    if not lengths.sum():
+        return [np.zeros(0)] * len(sizes)
+    rows = -(-lengths // STRETCH)
+    inside = np.arange(lengths.sum()) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+    row, column = np.repeat(np.cumsum(rows) - rows, lengths) + inside // STRETCH, inside % STRETCH
+    laid, real = np.zeros((rows.sum(), STRETCH)), np.zeros((rows.sum(), STRETCH), bool)
+    laid[row, column], real[row, column] = evidence, True
+    found, _ = marginals(laid, real, links, *messages(laid, real, links, rows))
+    return np.split(found[row, column], np.cumsum(lengths)[:-1])
+
+
+def toxic_spellings(sample: DataFrame) -> set[str]:
+    """Spellings that several toxic texts hold, over twenty times as often as clean ones do."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: dict[str, list[int]] = {}
+        for batch in batches:
+            for label, text in zip(*(column.to_pylist() for column in batch.columns)):
+                for part in {part for word in set(WORD.findall(text)) for part in spellings(word)}:
+                    seen.setdefault(part, [0, 0])[label] += 1
+        clean, toxic = zip(*seen.values()) if seen else ((), ())
+        yield pa.RecordBatch.from_arrays([pa.array(list(seen), pa.string()), pa.array(clean, pa.int64()), pa.array(toxic, pa.int64())],
+                                         ["part", "clean", "toxic"])
+
+    texts, marked = sample.agg(F.count(F.lit(1)), F.count_if(F.col("label") == 1)).first()
+    counts = sample.select("label", "text").mapInArrow(count, "part string, clean long, toxic long") \
+        .groupBy("part").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
+    found = counts.where((F.length("part") >= 4) & ~F.startswith("part", F.lit("-")) & (F.col("toxic") >= 5)
+                         & (F.col("toxic") * max(texts - marked, 1) > 20 * marked * (F.col("clean") + 0.5)))
+    return {row.part for row in found.select("part").collect()}  # no more than the sample's words
+
+
+def _stretches(sample: DataFrame, marks: set[str]) -> DataFrame:
+    """Stretches of the sample's texts: each word's places and tag, and whether any tag is toxic."""
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        cache: dict[str, bytes] = {}
+        for batch in batches:
+            for label, text, place in zip(*(column.to_pylist() for column in batch.columns)):
+                words = WORD.findall(text)
+                remembered(cache, set(words), lambda new: [own.tobytes() for own in places(new).astype("<i4")], CACHED_WORDS)
+                tags = bytes(label == 1 and not marks.isdisjoint(spellings(word)) for word in words)
+                starts = range(0, len(words), STRETCH)
+                own = [tags[start:start + STRETCH] for start in starts]
+                yield pa.RecordBatch.from_arrays([
+                    pa.array([place] * len(own), pa.int32()), pa.array(starts, pa.int64()), pa.array([1 in part for part in own], pa.bool_()),
+                    pa.array([b"".join(map(cache.__getitem__, words[start:start + STRETCH])) for start in starts], pa.binary()),
+                    pa.array(own, pa.binary())], ["place", "start", "toxic", "places", "tags"])
+
+    return sample.select("label", "text", "place").mapInArrow(cut, "place int, start long, toxic boolean, places binary, tags binary")
 
 
 def summary(found: np.ndarray) -> np.ndarray:
-    """What the document score rests on: a constant, and the words' highest, total and average probability."""
+    """What the document score rests on: a constant, and the words' highest, total and average probability.
+
+    Short texts count as ``STRETCH`` words, or a single unknown word would make a high average.
+    """
     total = found.sum()
-    return np.array([1, found.max(initial=0), np.log1p(total), np.log1p(1000 * total / max(len(found), 1))])
+    return np.array([1, found.max(initial=0), np.log1p(total), np.log1p(1000 * total / max(len(found), STRETCH))])
 
 
 class SpanTagger:
@@ -101,39 +174,24 @@ class SpanTagger:
 
     def __init__(self):
         self.weights = np.zeros(PLACES)
+        self.prior = 0.0  # evidence of a word whose spelling says nothing
         self.links = np.zeros((2, 2))
         self.curve = np.array([-4.0, 0.0, 0.0, 0.0])
 
-    def fit(self, sample: list[tuple[int, str]]) -> "SpanTagger":
-        """Learn from (0 or 1, text) pairs; without toxic examples every score stays low."""
-        texts = [(label, WORD.findall(text)) for label, text in sample]
-        marks = toxic_spellings([(label, set(words)) for label, words in texts])
-        vocabulary: dict[str, int] = {}
-        numbers = [[vocabulary.setdefault(word, len(vocabulary)) for word in words] for _, words in texts]
-        if not marks or not vocabulary:
-            return self
-        toxic = np.array([not marks.isdisjoint(spellings(word)) for word in vocabulary])
-        of_word = places(list(vocabulary))
-        row, column, text = _chains([len(own) for own in numbers])
-        words = np.full((row.max() + 1, CHAIN), -1)
-        words[row, column] = np.concatenate([np.array(own, np.int64) for own in numbers])
-        labels = np.zeros(words.shape)
-        labels[row, column] = toxic[words[row, column]] & np.array([label for label, _ in texts], bool)[text]
-        # all chains with toxic words, and three times as many without
-        order = np.argsort(~labels.any(axis=1), kind="stable")
-        keep = order[: 4 * int(labels.any(axis=1).sum())]
-        self._climb(words[keep], labels[keep], of_word)
-        self._fit_curve(np.array([label for label, _ in sample], float), self._evidence_sums([t for _, t in sample]))
-        return self
-
-    def _climb(self, words, labels, of_word):
-        real, own = words >= 0, of_word[np.maximum(words, 0)]
+    def fit_field(self, stretches: list[tuple[bytes, bytes]]) -> None:
+        """Learn the weights from stretches of words, given as their places and tags."""
+        own, labels = np.zeros((len(stretches), STRETCH, 6), np.int64), np.zeros((len(stretches), STRETCH))
+        real = np.zeros(labels.shape, bool)
+        for row, (found, tags) in enumerate(stretches):
+            own[row, :len(tags)] = np.frombuffer(found, "<i4").reshape(-1, 6)
+            labels[row, :len(tags)], real[row, :len(tags)] = np.frombuffer(tags, np.uint8), True
+        self.prior = float(np.log((labels.sum() + 0.5) / (real.sum() - labels.sum() + 0.5)))
         wanted = np.zeros((2, 2))
         tags, together = labels.astype(int), real[:, 1:]
         np.add.at(wanted, (tags[:, :-1][together], tags[:, 1:][together]), 1)
         squares, link_squares = np.full(PLACES, 1e-8), np.full((2, 2), 1e-8)
         for _ in range(STEPS):  # gradient steps, each weight with its own pace
-            found, pairs = marginals(self.weights[own].sum(axis=2), real, self.links)
+            found, pairs = marginals(self.prior + self.weights[own].sum(axis=2), real, self.links)
             miss = np.where(real, labels - found, 0)
             slope = np.bincount(own.ravel(), np.repeat(miss.ravel(), own.shape[2]), PLACES) - 0.01 * self.weights
             slope[0] = 0
@@ -143,12 +201,8 @@ class SpanTagger:
             link_squares += link_slope**2
             self.links += 0.2 * link_slope / np.sqrt(link_squares)
 
-    def _evidence_sums(self, texts):
-        tag = self.tagger()
-        return np.array([summary(found) for start in range(0, len(texts), 256)
-                         for found in tag(texts[start:start + 256])])
-
-    def _fit_curve(self, target, inputs):
+    def fit_curve(self, target: np.ndarray, inputs: np.ndarray) -> None:
+        """Learn the document score from each text's label and ``summary``."""
         curve = np.zeros(inputs.shape[1])
         for _ in range(25):  # Newton steps of a lightly penalized logistic regression
             chance = 1 / (1 + np.exp(-inputs @ curve))
@@ -161,20 +215,13 @@ class SpanTagger:
         cache: dict[str, float] = {}
 
         def weigh(words: list[str]) -> list[float]:
-            return self.weights[places(words)].sum(axis=1).tolist()
+            return (self.prior + self.weights[places(words)].sum(axis=1)).tolist()
 
         def tag(texts: list[str]) -> list[np.ndarray]:
             words = [WORD.findall(text) for text in texts]
             remembered(cache, set().union(*words), weigh, CACHED_WORDS)
-            sizes = [len(own) for own in words]
-            if not sum(sizes):
-                return [np.zeros(0)] * len(texts)
-            row, column, _ = _chains(sizes)
-            evidence, real = np.zeros((row[-1] + 1, CHAIN)), np.zeros((row[-1] + 1, CHAIN), bool)
-            evidence[row, column] = [cache[word] for own in words for word in own]
-            real[row, column] = True
-            found, _ = marginals(evidence, real, self.links)
-            return np.split(found[row, column], np.cumsum(sizes)[:-1])
+            evidence = [cache[word] for own in words for word in own]
+            return whole_text_marginals(evidence, [len(own) for own in words], self.links)
 
         return tag
 
@@ -199,11 +246,12 @@ def toxic_spans(text: str, found: np.ndarray) -> tuple[list[int], list[int]]:
 
 def toxicity_of(spark: SparkSession, tagger: SpanTagger):
     """A column function giving ``score`` and the offsets (``span_starts``, ``span_ends``) of a text."""
-    shared = spark.sparkContext.broadcast(tagger)
+    shared = sent(spark, tagger)
 
     def make():
-        tag = shared.value.tagger()
-        return lambda texts: [(shared.value.score(found), *toxic_spans(text, found))
+        tagger = shared()
+        tag = tagger.tagger()
+        return lambda texts: [(tagger.score(found), *toxic_spans(text, found))
                               for text, found in zip(texts, tag(texts))]
 
     function = text_function(make, "score double, span_starts array<int>, span_ends array<int>")
@@ -211,14 +259,41 @@ def toxicity_of(spark: SparkSession, tagger: SpanTagger):
 
 
 def fit_toxicity(documents: DataFrame, labels: DataFrame, per_label: int = SAMPLE_PER_LABEL) -> SpanTagger:
-    """Fit on at most ``per_label`` documents of each label; null labels and unmatched ids are ignored."""
-    sample = labelled_sample(documents.select(F.col("doc_id").alias("id"), "text"),
-                             labels.select(F.col("doc_id").alias("id"), F.col("toxic").alias("label")), per_label)
-    return SpanTagger().fit([(row.label, row.text) for row in sample.collect()])
+    """Fit on at most ``per_label`` documents of each label (1: toxic, 0: clean).
+
+    Null labels and unmatched ids are ignored.  Without toxic examples every score stays
+    low.  The driver gets counts and hashed stretches of the sample, no texts.
+    """
+    spark, tagger = documents.sparkSession, SpanTagger()
+    sample = write_table(labelled_sample(
+        documents.select(F.col("doc_id").alias("id"), "text"),
+        labels.select(F.col("doc_id").alias("id"), F.col("toxic").cast("int").alias("label")).where("label in (0, 1)"), per_label),
+        job_dir(spark, "toxicity"))
+    marks = toxic_spellings(sample)
+    if not marks:
+        return tagger
+    stretches, order = _stretches(sample, marks), [F.xxhash64("place", "start"), "place", "start", "places"]
+    toxic = stretches.where("toxic").orderBy(*order).limit(TOXIC_STRETCHES).select("places", "tags").collect()
+    clean = stretches.where("not toxic").orderBy(*order).limit(3 * len(toxic)).select("places", "tags").collect()
+    tagger.fit_field([*toxic, *clean])
+    shared = sent(spark, tagger)
+
+    def make():
+        tag = shared().tagger()
+        return lambda texts: [(summary(found).tolist(),) for found in tag(texts)]
+
+    inputs = sample.select("label", text_function(make, "inputs array<double>")(F.col("text"))["inputs"].alias("inputs")).collect()
+    if inputs:
+        inputs.sort()
+        tagger.fit_curve(np.array([row.label for row in inputs], float), np.array([row.inputs for row in inputs]))
+    return tagger
 
 
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Toxicity of every document, learned from four fifths of the labelled ones."""
+    """Toxicity of every document, learned from four fifths of the labelled ones.
+
+    Null and empty texts have no spans and the score of a text without words.  Repeated rows stay.
+    """
     documents, labels = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels")
     fold = id_remainder("doc_id", 5)
     tagger = fit_toxicity(documents, labels.where(fold != 0))

@@ -16,7 +16,7 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kestrel.llm.columns import read_table, remembered, text_function, whole_text
+from kestrel.llm.columns import read_table, remembered, sent, text_function, whole_text
 from kestrel.llm.ragged_merges import PairTable, merge_all
 
 CACHED_WORDS = 250_000
@@ -33,6 +33,42 @@ def byte_letters() -> list[str]:
     return [chr(byte if byte in plain else next(others)) for byte in range(256)]
 
 
+class NewerCharacters:
+    """What the tokenizers library makes of characters that Python's Unicode tables do not know yet.
+
+    Each such character that ``regex`` knows is put to the library: its lower case, and
+    whether it can be part of a word.
+    """
+
+    def __init__(self, path: str, pattern: str):
+        from tokenizers import Regex, Tokenizer
+        from tokenizers.pre_tokenizers import Split
+
+        every = "".join(map(chr, [*range(0x80, 0xD800), *range(0xE000, 0x110000)]))
+        newer = [letter for letter in regex.findall(r"\P{Cn}", every) if unicodedata.category(letter) == "Cn"]
+        lower = Tokenizer.from_file(path).normalizer.normalize_str
+        self.lowered = {ord(letter): low for letter in newer if (low := lower(letter)) != letter}
+        # a mark takes up a neighbouring character only if that is a mark too
+        pieces = Split(Regex(pattern), "removed", invert=True).pre_tokenize_str("".join(f" !{letter}" for letter in newer))
+        self.marks = {ord(piece[1]): "!" for piece, _ in pieces if len(piece) == 2}
+        self.known = {*self.lowered, *self.marks}
+
+    def splitter(self, pattern: str):
+        """A function from a normalized text to its words, split as the library does."""
+        find, spans = regex.compile(pattern).findall, regex.compile(pattern).finditer
+        starts = sorted(code for code in self.known if code - 1 not in self.known)
+        ends = sorted(code for code in self.known if code + 1 not in self.known)
+        present = regex.compile("[" + "".join(f"{chr(a)}-{chr(b)}" for a, b in zip(starts, ends)) + "]").search if starts else None
+
+        def split(text: str) -> list[str]:
+            if text.isascii() or not present or not present(text):
+                return find(text)
+            text = text.translate(self.lowered)
+            return [text[slice(*word.span())] for word in spans(text.translate(self.marks))]
+
+        return split
+
+
 class WordVocabulary:
     """A tokenizer file's vocabulary, merges and special tokens.
 
@@ -53,6 +89,7 @@ class WordVocabulary:
         self.ids: dict[str, int] = model["vocab"]
         self.merges = [tuple(pair) if isinstance(pair, list) else tuple(pair.split(" ")) for pair in model["merges"]]
         self.special = {token["content"]: token["id"] for token in content["added_tokens"]}
+        self.newer = NewerCharacters(path, self.pattern)
 
     def token_texts(self) -> list[str]:
         texts = [""] * (1 + max([*self.ids.values(), *self.special.values()]))
@@ -124,7 +161,7 @@ def word_encoder(vocabulary: WordVocabulary):
 def text_encoder(vocabulary: WordVocabulary):
     """A function from texts to their ids as bytes; special tokens inside a text keep their own id."""
     encode = word_encoder(vocabulary)
-    split = regex.compile(vocabulary.pattern).findall
+    split = vocabulary.newer.splitter(vocabulary.pattern)
     special = {token: np.array([number], "<u4").tobytes() for token, number in vocabulary.special.items()}
     parts_of = regex.compile("(" + "|".join(map(regex.escape, special)) + ")").split
     cache: dict[str, bytes] = {}
@@ -157,10 +194,10 @@ def decode(ids: bytes, texts: list[str]) -> str:
 
 def encoded_ids(spark: SparkSession, path: str):
     """A column function giving a text's token ids (null: none)."""
-    shared = spark.sparkContext.broadcast(WordVocabulary(path))
+    shared = sent(spark, WordVocabulary(path))
 
     def make():
-        encode = text_encoder(shared.value)
+        encode = text_encoder(shared())
         return lambda texts: [(np.frombuffer(ids, "<u4").astype(np.int32),) for ids in encode(texts)]
 
     function = text_function(make, "ids array<int>")
@@ -169,10 +206,10 @@ def encoded_ids(spark: SparkSession, path: str):
 
 def decoded_text(spark: SparkSession, path: str):
     """A column function giving the text of an array of token ids (null: empty)."""
-    shared = spark.sparkContext.broadcast(WordVocabulary(path).token_texts())
+    shared = sent(spark, WordVocabulary(path).token_texts())
 
     def make():
-        texts = shared.value
+        texts = shared()
         return lambda rows: [(decode(np.array(ids or [], "<u4").tobytes(), texts),) for ids in rows]
 
     return lambda column: text_function(make, "text string")(column)["text"]
@@ -183,10 +220,11 @@ def coded_text(spark: SparkSession, path: str):
 
     Both come from one worker, which holds the vocabulary once.  A null text has no ids.
     """
-    shared = spark.sparkContext.broadcast(WordVocabulary(path))
+    shared = sent(spark, WordVocabulary(path))
 
     def make():
-        encode, texts = text_encoder(shared.value), shared.value.token_texts()
+        vocabulary = shared()
+        encode, texts = text_encoder(vocabulary), vocabulary.token_texts()
         return lambda rows: [(np.frombuffer(ids, "<i4"), decode(ids, texts)) for ids in encode(rows)]
 
     function = text_function(make, "ids array<int>, decoded string")
@@ -198,10 +236,11 @@ def round_trip(spark: SparkSession, path: str):
 
     Both happen in one task, so the ids of long texts never leave the worker.
     """
-    shared = spark.sparkContext.broadcast(WordVocabulary(path))
+    shared = sent(spark, WordVocabulary(path))
 
     def make():
-        encode, texts = text_encoder(shared.value), shared.value.token_texts()
+        vocabulary = shared()
+        encode, texts = text_encoder(vocabulary), vocabulary.token_texts()
 
         def digest(ids: bytes) -> tuple[int, str, str]:
             return (len(ids) // 4, hashlib.sha256(ids).hexdigest(),

@@ -8,9 +8,10 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from kestrel.llm import decontamination, exact_top_k, language, passages, pitman_yor, shards, simhash, token_counts, word_bpe
-from kestrel.llm.toxicity import SpanTagger, toxic_spans
+from kestrel.llm.toxicity import SpanTagger, fit_toxicity, toxic_spans, toxicity_of, whole_text_marginals
 
 ODD = [None, "", " \n\t ", "A", "a" * 5000, "İstanbul Σ ΑΣ ß ﬁ\x00 漢字🙂", "x <|endoftext|> y <s> </s>", "same text", "same text"]
 
@@ -39,8 +40,6 @@ def test_token_counts_equal_the_library(odd, tokenizer_dir):
 
 def test_word_ids_and_decoding_equal_the_library(odd, tokenizer_dir):
     import tokenizers
-    from pyspark.sql import functions as F
-
     path = os.path.join(tokenizer_dir, "word_bpe_49k.json")
     library = tokenizers.Tokenizer.from_file(path)
     decode = word_bpe.decoded_text(odd.sparkSession, path)
@@ -121,8 +120,6 @@ def test_a_passage_with_a_single_seed_left_is_found(documents):
 
 
 def test_documents_without_passages_stay_whole_where_the_filter_lets_them_through(documents, odd, monkeypatch):
-    from pyspark.sql import functions as F
-
     monkeypatch.setattr(passages, "may_be_in", lambda members, column: F.lit(True))
     shared = words(99, 60)
     table = odd.unionByName(documents([(101, shared), (102, shared), (103, words(4, 200))]))
@@ -170,19 +167,78 @@ def test_languages_are_told_apart_on_unseen_texts(spark, documents):
     assert language.fit_languages(table.limit(0))[0] == []
 
 
-def test_toxic_words_are_tagged_and_scored():
-    sample = [(i % 2, words(i, 30) + (" nastyword " if i % 2 else " fine ") + words(i + 500, 30)) for i in range(200)]
-    tagger = SpanTagger().fit(sample)
+def test_texts_unlike_every_learned_language_are_rejected(documents):
+    stock = ["the", "weather", "in", "town", "was", "fine", "and", "people", "went", "out", "to", "walk"]
+    rows = [(i, " ".join(random.Random(i).choices(stock, k=30))) for i in range(40)] + [(100, "Сегодня в городе хорошая погода")]
+    table = documents(rows).withColumn("lang", F.when(F.col("doc_id") < 30, "en"))
+    assert {row.doc_id for row in language.keep_recognised(table).collect()} == set(range(40))
+    few = documents([(1, "one text only"), (2, "quite another")]).withColumn("lang", F.when(F.col("doc_id") == 1, "en"))
+    assert language.keep_recognised(few).count() == 2  # too little is known to call a text unlike
+
+
+def test_toxic_words_are_tagged_and_scored(spark, documents, odd):
+    sample = documents([(i, words(i, 30) + (" nastyword " if i % 2 else " fine ") + words(i + 500, 30)) for i in range(200)])
+    labels = spark.createDataFrame([(i, i % 2) for i in range(200)] + [(5, 1), (7, None), (None, 1), (999, 1)], "doc_id long, toxic int")
+    tagger = fit_toxicity(sample, labels)
     text = words(900, 20) + " nastyword " + words(901, 10)
     toxic, clean, empty = tagger.tagger()([text, words(902, 40), ""])
     assert tagger.score(toxic) > 0.5 > tagger.score(clean) and tagger.score(empty) < 0.5
     assert [text[a:b] for a, b in zip(*toxic_spans(text, toxic))] == ["nastyword"]
-    assert SpanTagger().fit([]).score(np.zeros(0)) < 0.5
+    assert SpanTagger().score(np.zeros(0)) < 0.5 and fit_toxicity(sample, labels.limit(0)).score(np.zeros(0)) < 0.5
+    scored = odd.select(toxicity_of(spark, tagger)(odd.text).alias("found")).select("found.*").collect()
+    assert len(scored) == len(ODD) + 2 and all(0 <= row.score < 0.5 and row.span_starts == [] for row in scored)
 
 
-def test_language_model_beats_word_frequencies_on_unseen_texts(documents, odd):
-    from pyspark.sql import functions as F
+def test_tag_probabilities_equal_enumeration_also_across_stretches(monkeypatch):
+    from itertools import product
+
+    from kestrel.llm import toxicity
+
+    monkeypatch.setattr(toxicity, "STRETCH", 3)
+    random_state = np.random.default_rng(5)
+    links, sizes = random_state.normal(size=(2, 2)), [0, 1, 3, 4, 9, 0, 11, 7]
+    evidence = random_state.normal(size=sum(sizes)) * 2
+    found, start = whole_text_marginals(evidence.tolist(), sizes, links), 0
+    for size, own in zip(sizes, found):
+        total, toxic = 0.0, np.zeros(size)
+        for tags in product((0, 1), repeat=size):
+            weight = np.exp(evidence[start:start + size] @ np.array(tags, float) + sum(links[a, b] for a, b in zip(tags, tags[1:])))
+            total, toxic = total + weight, toxic + weight * np.array(tags, float)
+        assert np.allclose(own, toxic / total)
+        start += size
+
+
+def test_frequent_labels_are_sampled_as_if_all_ids_were_ranked(spark):
+    from kestrel.llm.samples import labelled_sample
+
+    rows = spark.range(5000).select("id", F.lit("text").alias("text"), F.when(F.col("id") % 50 == 0, "rare").otherwise("common").alias("label"))
+    found = labelled_sample(rows.select("id", F.col("id").cast("string").alias("text")), rows.select("id", "label"), 60).collect()
+    order = [(row.label, str(row.id)) for row in rows.orderBy(F.xxhash64("id")).collect()]
+    wanted = {pair for label in ("rare", "common") for pair in [pair for pair in order if pair[0] == label][:60]}
+    assert {(row.label, row.text) for row in found} == wanted and len(found) == 120
+
 
+def test_short_benchmark_items_are_found_anywhere(spark, documents):
+    benchmark = spark.createDataFrame([(1, "one two three four five six seven"), (2, "the end")], "item_id long, text string")
+    table = documents([(1, words(1, 40) + " one two three four five six seven " + words(2, 40)), (2, "the end"),
+                       (3, words(3, 9) + " one two three four five six other " + words(4, 9)), (4, "one two three four"),
+                       (5, words(5, 20) + " One, two: three four five six seven.")])
+    assert {r.doc_id for r in decontamination.contaminated_passages(table, benchmark).collect()} >= {1, 5}
+    assert {r.doc_id for r in decontamination.contaminated_passages(table, benchmark).collect()} <= {1, 3, 5}
+
+
+def test_word_ids_equal_the_library_for_every_character(tokenizer_dir):
+    import tokenizers
+
+    path = os.path.join(tokenizer_dir, "word_bpe_49k.json")
+    library, encode = tokenizers.Tokenizer.from_file(path), word_bpe.text_encoder(word_bpe.WordVocabulary(path))
+    codes = [*range(0xD800), *range(0xE000, 0x32000), *range(0xE0000, 0xE0200)]
+    texts = ["".join(f"{chr(code)}a{chr(code)}! " for code in codes[start:start + 100]) for start in range(0, len(codes), 100)]
+    for text, found in zip(texts, encode(texts)):
+        assert np.frombuffer(found, "<u4").tolist() == library.encode(text, add_special_tokens=False).ids, hex(ord(text[0]))
+
+
+def test_language_model_beats_word_frequencies_on_unseen_texts(documents, odd):
     rows = [(i, words(i, 60, 3000)) for i in range(300)]
     table = documents(rows).withColumn("held_out", F.col("doc_id") % 5 == 1)
     found = pitman_yor.score_documents(table).where("held_out").agg(F.sum("score"), F.sum("base_score")).first()
@@ -193,8 +249,6 @@ def test_language_model_beats_word_frequencies_on_unseen_texts(documents, odd):
 
 
 def test_words_of_odd_spelling_make_a_text_less_probable(documents):
-    from pyspark.sql import functions as F
-
     # the garbled texts are made up for the test
     rows = [(i, words(i, 60, 500)) for i in range(100)] + [(101, words(101, 20, 500)), (102, "Жщ#{}~ " * 20), (103, "x%Q" * 2000)]
     table = documents(rows).withColumn("held_out", F.col("doc_id") > 100)
@@ -204,8 +258,6 @@ def test_words_of_odd_spelling_make_a_text_less_probable(documents):
 
 
 def test_language_model_beats_word_frequencies_where_unseen_words_are_one_event(documents):
-    from pyspark.sql import functions as F
-
     table = documents([(i, words(i, 60, 3000)) for i in range(300)]).withColumn("held_out", F.col("doc_id") % 5 == 1)
     found = pitman_yor.score_documents(table).where("held_out").agg(F.sum("unseen_event_score"), F.sum("base_score")).first()
     assert found[0] > found[1]
