@@ -1,16 +1,17 @@
 """Move graphs over grid cells, and searches on them.
 
-An edge table is a Spark join of the places a piece can take with a move table, which
-is plain data: unit moves of a single cell, or moves of pieces that have several states
+An edge table holds the moves of a move table at every place where they are legal.  The
+move table is plain data: unit moves of a single cell, or moves of pieces that have several states
 and cover several cells.  Searches on these tables are in ``search``.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kestrel.operators import search
@@ -41,21 +42,40 @@ BLOCK_MOVES = [
 ]
 
 
+def _legal_moves(cells: DataFrame, moves: Sequence[tuple[dict, set[tuple[int, int]]]]) -> DataFrame:
+    """``level_id, row, col, move``: each move wherever all cells that it needs are open.
+
+    A move is its own columns and the cells it needs, as offsets from the piece's place.  Each
+    open cell sets its bit in all places that may need it, so that places meet their cells in
+    one aggregation: cells are many more than the lines they were cut from, and joining them
+    would gather them on the driver whenever Spark takes them for as small as the lines.
+    """
+    offsets = sorted(set().union(*[needed for _, needed in moves]))
+    bits = {offset: (at // 63, 1 << at % 63) for at, offset in enumerate(offsets)}
+    parts = range(1 + (len(offsets) - 1) // 63)
+
+    def mask(needed, part: int) -> int:
+        return sum(bits[offset][1] for offset in needed if bits[offset][0] == part)
+
+    votes = F.array(*[F.struct(F.lit(rows).alias("rows"), F.lit(cols).alias("cols"), *[
+        F.lit(mask([(rows, cols)], part)).cast("long").alias(f"open_{part}") for part in parts]) for rows, cols in offsets])
+    places = cells.where("open").select("level_id", "row", "col", F.explode(votes).alias("vote")).groupBy(
+        "level_id", (F.col("row") - F.col("vote.rows")).alias("row"), (F.col("col") - F.col("vote.cols")).alias("col")
+    ).agg(*[F.bit_or(f"vote.open_{part}").alias(f"open_{part}") for part in parts])
+    table = F.array(*[F.struct(*[F.lit(value).alias(name) for name, value in move.items()], *[
+        F.lit(mask(needed, part)).cast("long").alias(f"needs_{part}") for part in parts]) for move, needed in moves])
+    legal = reduce(Column.__and__, [F.expr(f"open_{part} & move.needs_{part} = move.needs_{part}") for part in parts])
+    return places.withColumn("move", F.explode(table)).where(legal).select("level_id", "row", "col", "move")
+
+
 def grid_edges(cells: DataFrame, moves=UNIT_MOVES) -> DataFrame:
     """``level_id, src_row, src_col, label, dst_row, dst_col`` for every legal move:
     both cells open and inside the level."""
-    open_cells = cells.where("open").select("level_id", "row", "col")
-    move_array = F.array(*[F.struct(F.lit(n).alias("label"), F.lit(dr).alias("dr"), F.lit(dc).alias("dc"))
-                           for n, dr, dc in moves])
-    cand = open_cells.select(
-        "level_id", F.col("row").alias("src_row"), F.col("col").alias("src_col"),
-        F.explode(move_array).alias("m"))
-    cand = cand.select("level_id", "src_row", "src_col", F.col("m.label").alias("label"),
-                       (F.col("src_row") + F.col("m.dr")).alias("dst_row"),
-                       (F.col("src_col") + F.col("m.dc")).alias("dst_col"))
-    targets = open_cells.select("level_id", F.col("row").alias("dst_row"), F.col("col").alias("dst_col"))
-    return cand.join(targets, ["level_id", "dst_row", "dst_col"], "left_semi") \
-        .select("level_id", "src_row", "src_col", "label", "dst_row", "dst_col")
+    legal = _legal_moves(cells, [({"label": label, "rows": rows, "cols": cols}, {(0, 0), (rows, cols)})
+                                 for label, rows, cols in moves])
+    return legal.select("level_id", F.col("row").alias("src_row"), F.col("col").alias("src_col"), "move.label",
+                        (F.col("row") + F.col("move.rows")).alias("dst_row"),
+                        (F.col("col") + F.col("move.cols")).alias("dst_col"))
 
 
 def expand_frontier(frontier: DataFrame, edges: DataFrame, visited: DataFrame) -> DataFrame:
@@ -73,38 +93,18 @@ def expand_frontier(frontier: DataFrame, edges: DataFrame, visited: DataFrame) -
     return fresh.groupBy("level_id", "row", "col").agg(F.min("path").alias("path"))
 
 
-def piece_places(cells: DataFrame, footprint: Mapping[str, Sequence[tuple[int, int]]]) -> DataFrame:
-    """``level_id, row, col, state`` of every place where all cells that the piece covers are open.
-
-    Each open cell votes for the places that would cover it; a place needs all its votes.
-    """
-    covering = F.array(*[F.struct(F.lit(state).alias("state"), F.lit(rows).alias("rows"), F.lit(cols).alias("cols"),
-                                  F.lit(len(set(covered))).alias("size"))
-                         for state, covered in footprint.items() for rows, cols in sorted(set(covered))])
-    votes = cells.where("open").select("level_id", "row", "col", F.explode(covering).alias("part")).select(
-        "level_id", (F.col("row") - F.col("part.rows")).alias("row"), (F.col("col") - F.col("part.cols")).alias("col"),
-        "part.state", "part.size")
-    return votes.groupBy("level_id", "row", "col", "state", "size").agg(F.count("*").alias("votes")) \
-        .where("votes = size").select("level_id", "row", "col", "state")
-
-
 def piece_edges(cells: DataFrame, moves: Sequence[Move], footprint: Mapping[str, Sequence[tuple[int, int]]]) -> DataFrame:
     """Every legal move of a piece: ``level_id, src_row, src_col, src_state, label, dst_row, dst_col, dst_state``.
 
     ``footprint`` gives the cells that each state covers, as row and column offsets from
     the piece's place.  A move is legal if all cells covered before and after it are open.
     """
-    places = piece_places(cells, footprint)
-    table = F.array(*[F.struct(*[F.lit(value).alias(name) for name, value in move._asdict().items()]) for move in moves])
-    tried = places.select("level_id", "row", "col", "state",
-                          F.explode(F.filter(table, lambda move: move["state"] == F.col("state"))).alias("move"))
-    tried = tried.select(
-        "level_id", F.col("row").alias("src_row"), F.col("col").alias("src_col"), F.col("state").alias("src_state"),
+    legal = _legal_moves(cells, [(move._asdict(), {*footprint[move.state]} | {
+        (move.rows + rows, move.cols + cols) for rows, cols in footprint[move.next_state]}) for move in moves])
+    return legal.select(
+        "level_id", F.col("row").alias("src_row"), F.col("col").alias("src_col"), F.col("move.state").alias("src_state"),
         "move.label", (F.col("row") + F.col("move.rows")).alias("dst_row"),
         (F.col("col") + F.col("move.cols")).alias("dst_col"), F.col("move.next_state").alias("dst_state"))
-    targets = places.toDF("level_id", "dst_row", "dst_col", "dst_state")
-    return tried.join(targets, ["level_id", "dst_row", "dst_col", "dst_state"], "left_semi").select(
-        "level_id", "src_row", "src_col", "src_state", "label", "dst_row", "dst_col", "dst_state")
 
 
 def _first_marked(cells: DataFrame, marker: str) -> DataFrame:

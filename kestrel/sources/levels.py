@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 MARKERS = ("S", "T")
 CLOSED = "-"
+BAND = 64  # lines that stay together, since moves lead to near cells
 
 
 def read_level_rows(spark: SparkSession, path: str) -> DataFrame:
@@ -25,6 +26,9 @@ def level_cells(rows: DataFrame) -> DataFrame:
         (F.max("row_no") + 1).alias("height"), F.max(F.char_length("line")).alias("width"))
     all_rows = sizes.select("level_id", "width", F.explode(F.sequence(F.lit(0), F.col("height") - 1)).alias("row"))
     with_lines = all_rows.join(lines.withColumnRenamed("row_no", "row"), ["level_id", "row"], "left")
+    # few lines make many cells: deal bands of lines to as many tasks as the cells need
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    with_lines = with_lines.repartition(tasks, "level_id", F.floor(F.col("row") / BAND))
     cols = F.when(F.col("width") > 0, F.sequence(F.lit(0), F.col("width") - 1)).otherwise(F.array().cast("array<int>"))
     cells = with_lines.select("level_id", "row", "line", F.explode(cols).alias("col"))
     ch = F.substring(F.coalesce(F.col("line"), F.lit("")), F.col("col") + 1, 1)

@@ -133,3 +133,18 @@ def test_levels_larger_than_a_tile(spark):
     assert whole == tiled and len(whole) > 500
     ways = [sorted(map(str, search.ways_to(edges, start, goal, size).collect())) for size in (512, 7)]
     assert ways[0] == ways[1] and len(ways[0]) == 2
+
+
+def test_moves_of_many_levels_are_not_gathered_on_the_driver(spark, tmp_path):
+    _rows(spark, {1: ["Soo", "ooT"]}).write.parquet(str(tmp_path / "level_rows.parquet"))
+    cells = src.level_cells(src.read_level_rows(spark, str(tmp_path / "level_rows.parquet"))).select("level_id", "row", "col", "open")
+    lines_joined = cells._jdf.queryExecution().executedPlan().toString().count("BroadcastExchange")
+    for edges in (graph.grid_edges(cells), graph.piece_edges(cells, graph.BLOCK_MOVES, graph.BLOCK_FOOTPRINT)):
+        assert edges._jdf.queryExecution().executedPlan().toString().count("BroadcastExchange") <= lines_joined
+
+
+def test_moves_that_need_more_cells_than_a_number_has_bits(spark):
+    cells = src.level_cells(_rows(spark, {1: ["o" * 41] * 2, 2: ["o" * 40 + "-"] * 2}))
+    flat = {"flat": [(r, c) for r in (0, 1) for c in range(40)]}
+    edges = graph.piece_edges(cells, [graph.Move("flat", "Right", 0, 1, "flat")], flat).collect()
+    assert [(e.level_id, e.src_row, e.src_col) for e in edges] == [(1, 0, 0)]
