@@ -150,7 +150,8 @@ def _settled_borders(edges: DataFrame, entries: DataFrame, folder: str, size: in
         sent = edges.join(touched, ["level_id", "tile"], "left_semi").groupBy("level_id", "tile").cogroup(
             entries.join(touched, ["level_id", "tile"], "left_semi").groupBy("level_id", "tile")
         ).applyInArrow(_messages(size), ENTRY)
-        known = entries.select(*move, F.col("hops").alias("known"))
+        # tables of borders are far larger than their files, by which Spark would gather them on the driver
+        known = entries.select(*move, F.col("hops").alias("known")).hint("merge")
         fresh = write_table(sent.join(known, move, "left").where("known IS NULL OR hops < known").drop("known"),
                             f"{folder}/fresh-{turn}")
         entries = write_table(entries.unionByName(fresh).groupBy(*move).agg(F.min("hops").alias("hops")),
