@@ -1,4 +1,4 @@
-from kestrel.operators import spatial
+from kestrel.operators import gravity, spatial
 from kestrel.plans import bodies
 from tests.oracle import assert_same, duckdb_rows
 
@@ -58,3 +58,13 @@ def test_accelerations_of_dense_distant_and_lonely_bodies(spark, tmp_path):
     assert_near_exact(found, duckdb_rows(bodies.BODY_ACCELERATIONS_SQL, str(tmp_path)))
     own = {row.body_id: row[2:] for row in found}
     assert own[3000] == own[4000] == own[4001] == (0, 0, 0) and own[4002] == (-175, 0, 175)
+
+
+def test_neighbouring_bodies_share_the_list_of_what_pulls_them(spark, tmp_path):
+    points = spark.range(2000).selectExpr(
+        "id as body_id", "1L as system_id", "1.0D as mass", "(id * 377 % 2000) * 1.0D as x", "id * 1.0D as y")
+    placed = gravity._placed(points, spatial.group_stats(points)).cache()
+    tree, last = gravity.cell_tree(placed, str(tmp_path))
+    assert last < gravity.DEPTH / 2
+    pulling = gravity._pulling_cells(tree, gravity._targets(tree), str(tmp_path))
+    assert 0 < pulling.count() < 2 * 2000
