@@ -248,6 +248,42 @@ def test_language_model_beats_word_frequencies_on_unseen_texts(documents, odd):
     assert pitman_yor.score_documents(table.limit(0)).count() == 0
 
 
+def ordered_texts(count, length=40, stock=300):
+    """Made-up texts in which each word has only three possible followers."""
+    chosen, texts = random.Random(5), []
+    for _ in range(count):
+        text = [chosen.randrange(stock)]
+        while len(text) < length:
+            text.append((text[-1] * 7 + chosen.randrange(3)) % stock)
+        texts.append([f"w{word}" for word in text])
+    return texts
+
+
+def test_words_are_more_probable_after_words_they_often_follow(documents):
+    texts = ordered_texts(400)
+    shuffled = [random.Random(number).sample(text, len(text)) for number, text in enumerate(texts[300:])]
+    table = documents([(i, " ".join(text)) for i, text in enumerate(texts + shuffled)]).withColumn("held_out", F.col("doc_id") >= 300)
+    found = {r.doc_id: r for r in pitman_yor.score_documents(table).where("held_out").collect()}
+    assert all(found[i].score > found[i + 100].score + 20 for i in range(300, 400))
+    assert all(found[i].score > found[i].base_score + 20 for i in range(300, 400))
+    assert all(found[i].base_score == pytest.approx(found[i + 100].base_score) for i in range(300, 400))
+
+
+def test_language_model_is_the_same_for_texts_kept_in_many_blocks(documents, monkeypatch):
+    rows = [(i, " ".join(text)) for i, text in enumerate(ordered_texts(200))] + [(200, None), (201, "unseen w1")]
+    table = documents(rows).withColumn("held_out", F.col("doc_id") % 5 == 1).coalesce(1)
+    whole = {r.doc_id: r for r in pitman_yor.score_documents(table).collect()}
+    monkeypatch.setattr(pitman_yor, "BLOCK_TOKENS", 900)
+    monkeypatch.setattr(pitman_yor, "SHARD_ITEMS", 500)
+    parts = {r.doc_id: r for r in pitman_yor.score_documents(table).collect()}
+    assert whole.keys() == parts.keys() == {i for i, _ in rows}
+    for i, row in whole.items():
+        assert (row.n_tokens, row.n_known, row.train_tokens) == (parts[i].n_tokens, parts[i].n_known, parts[i].train_tokens)
+        assert row.base_score == pytest.approx(parts[i].base_score)
+    # other seats are drawn
+    assert sum(r.score for r in whole.values()) == pytest.approx(sum(r.score for r in parts.values()), rel=0.02)
+
+
 def test_words_of_odd_spelling_make_a_text_less_probable(documents):
     # the garbled texts are made up for the test
     rows = [(i, words(i, 60, 500)) for i in range(100)] + [(101, words(101, 20, 500)), (102, "Жщ#{}~ " * 20), (103, "x%Q" * 2000)]
